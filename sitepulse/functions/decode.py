@@ -70,7 +70,10 @@ def _decode_element(elem: Column) -> Column:
     reason: Column = F.lit(None).cast("string")
     for failed, message in reversed(failures):
         reason = F.when(failed, F.lit(message)).otherwise(reason)
-    return F.struct(reason.alias("reason"), *[values[f].alias(f) for f in EVENT_FIELDS])
+    return F.struct(
+        reason.alias("reason"), *[values[f].alias(f) for f in EVENT_FIELDS],
+        text.alias("timestamp_text"),
+    )
 
 
 def record_elements(value: Column) -> tuple[Column, Column]:
@@ -111,8 +114,13 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     return df.withColumn(DECODED, decode_column(F.col(value_col)))
 
 
-def explode_events(decoded: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """One row per event of each good record, with ``element_index`` and the 17 fields."""
+def explode_events(decoded: DataFrame, keep: list[str] | tuple[str, ...] = (),
+                   with_timestamp_text: bool = False) -> DataFrame:
+    """One row per event of each good record, with ``element_index`` and the 17 fields.
+
+    ``with_timestamp_text`` adds the event time text as sent, for jobs that
+    need the instant rather than the day.
+    """
     good = decoded.where(F.col(f"{DECODED}.reason").isNull())
     rows = good.select(
         *keep, F.posexplode(F.col(f"{DECODED}.events")).alias("element_index", "_e")
@@ -121,6 +129,7 @@ def explode_events(decoded: DataFrame, keep: list[str] | tuple[str, ...] = ()) -
         *keep,
         F.col("element_index").cast("int").alias("element_index"),
         *[F.col(f"_e.{f}").alias(f) for f in EVENT_FIELDS],
+        *([F.col("_e.timestamp_text")] if with_timestamp_text else []),
     )
 
 
