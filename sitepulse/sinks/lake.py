@@ -131,7 +131,9 @@ def stage_run(rows: DataFrame, batch_ids: DataFrame, lake_root: str, run_id: str
     picked = rows.join(batch_ids, "batch_id", "left_semi").select(*rows.columns)
     staged = picked.withColumns(partitions)
     cols = list(partitions)
-    (staged.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols)
+    # A fresh folder per run, written with the plain commit protocol, which
+    # leaves the _SUCCESS marker recovery relies on.
+    (staged.hint("rebalance", *cols).write.mode("errorifexists").partitionBy(*cols)
         .parquet(f"{lake_root.rstrip('/')}/_staging/{run_id}"))
 
 
