@@ -9,32 +9,37 @@ from sitepulse.functions.ids import parse_int_id
 from sitepulse.sources import tables
 
 
-def daily_unique_visitors(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null uuids per site and day (HyperLogLog++).
-
-    Each task keeps one fixed-size sketch per group and sketches merge after
-    the shuffle, so a hot site costs the same memory as any other. With
-    ``rsd`` 0.01 the relative error stays well inside 5%.
+def daily_unique_visitors(events: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct non-null uuids per site and day.
+
+    By default the count is exact: Spark plans a distinct count as two
+    aggregations, first on (site, day, uuid) with map-side combining, then a
+    count per (site, day), so no group's uuids are ever held together and a
+    hot site only spreads over more shuffle partitions. That keeps every
+    row's error at zero, which a sketch cannot promise for small groups.
+    With ``rsd`` set, HyperLogLog++ sketches are used instead: one fixed-size
+    sketch per group and task, for dashboards over very large groups.
     """
-    return events.groupBy(parse_int_id("site").alias("site_id"), F.col("timestamp").alias("traffic_date")).agg(
-        F.approx_count_distinct("uuid", rsd).cast("double").alias("visitors")
-    )
+    keys = [parse_int_id("site").alias("site_id"), F.col("timestamp").alias("traffic_date")]
+    if rsd is None:
+        value = F.count_distinct("uuid")
+    else:
+        value = F.approx_count_distinct("uuid", rsd)
+    return events.groupBy(*keys).agg(value.cast("double").alias("visitors"))
 
 
 def top_referers(events: DataFrame, share: float = 0.01) -> DataFrame:
     """Referers carrying at least ``share`` of the rows that have a referer.
 
     Counts are exact: per-referer partial counts combine map-side, so the
-    shuffle carries one row per distinct referer and task. The total is a
-    single-row aggregate joined by broadcast (its size is one row).
+    shuffle carries one row per distinct referer and task. The total number
+    of referred rows is one aggregated value, passed on as a literal.
     """
     referred = events.where(F.col("referer").isNotNull()).select("referer")
+    total = referred.count()
     counts = referred.groupBy("referer").agg(F.count(F.lit(1)).alias("n"))
-    total = referred.agg(F.count(F.lit(1)).alias("total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("n") >= F.lit(share) * F.col("total"))
-        .select("referer", F.col("n").cast("double").alias("est_rows"))
+    return counts.where(F.col("n") >= F.lit(share * total)).select(
+        "referer", F.col("n").cast("double").alias("est_rows")
     )
 
 
