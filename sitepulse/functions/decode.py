@@ -40,78 +40,88 @@ def _is_absent_or_null(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
-def _decode_element(elem: Column) -> Column:
-    """Decode one JSON element into a struct of the 17 fields plus a reason."""
-    values: dict[str, Column] = {}
-    failures: list[tuple[Column, str]] = [
-        (~F.startswith(F.schema_of_variant(elem), F.lit("OBJECT")),
-         "array element is not a JSON object"),
-    ]
-    for name in EVENT_STRING_FIELDS:
-        values[name] = F.try_variant_get(elem, f"$.{name}", "string")
-    for name in EVENT_INT_FIELDS:
-        fv = _field(elem, name)
-        kind = F.schema_of_variant(fv)
-        as_int = F.when(kind.isin(*_INTEGRAL_TYPES), F.try_variant_get(fv, "$", "int"))
-        values[name] = as_int
-        failures.append(
-            (~_is_absent_or_null(fv) & as_int.isNull(),
-             f"{name} is not a JSON integer within INT range"),
-        )
-    tv = _field(elem, "timestamp")
-    is_text = F.schema_of_variant(tv) == F.lit("STRING")
-    text = F.when(is_text, F.try_variant_get(tv, "$", "string"))
-    day = iso_text_to_utc_date(text)
-    values["timestamp"] = day
-    failures.append((~_is_absent_or_null(tv) & ~is_text, "timestamp is not a JSON string"))
-    failures.append(
-        (is_text & day.isNull(), "timestamp is not a date or an ISO-8601 date-time with offset"),
-    )
-    reason: Column = F.lit(None).cast("string")
-    for failed, message in reversed(failures):
-        reason = F.when(failed, F.lit(message)).otherwise(reason)
+_TYPED = EVENT_INT_FIELDS + ("timestamp",)
+
+
+def _extract(elem: Column) -> Column:
+    """Step 1 per element: each field read once from the variant."""
     return F.struct(
-        reason.alias("reason"), *[values[f].alias(f) for f in EVENT_FIELDS],
-        text.alias("timestamp_text"),
+        F.startswith(F.schema_of_variant(elem), F.lit("OBJECT")).alias("is_object"),
+        *[F.try_variant_get(elem, f"$.{n}", "string").alias(n) for n in EVENT_STRING_FIELDS],
+        *[_field(elem, n).alias(f"{n}_v") for n in _TYPED],
     )
 
 
-def record_elements(value: Column) -> tuple[Column, Column]:
-    """Split a record text into (top-level reason, array of element variants)."""
-    trimmed = strip_space(value)
-    parsed = F.try_parse_json(trimmed)
-    first = F.substring(trimmed, 1, 1)
-    elements = (
-        F.when(parsed.isNull(), F.lit(None))
-        .when(first == F.lit("{"), F.array(parsed))
-        .when(first == F.lit("["), F.try_variant_get(parsed, "$", "array<variant>"))
-    )
-    reason = (
-        F.when(value.isNull() | (trimmed == F.lit("")), F.lit("empty record"))
-        .when(parsed.isNull(), F.lit("not valid JSON"))
-        .when(elements.isNull(), F.lit("not a JSON object or array of objects"))
+def _classify(s: Column) -> Column:
+    """Step 2 per element: the JSON type of the typed fields, and their values."""
+    kinds = {n: F.schema_of_variant(s[f"{n}_v"]) for n in _TYPED}
+    return F.struct(
+        s["is_object"].alias("is_object"),
+        *[s[n].alias(n) for n in EVENT_STRING_FIELDS],
+        *[_is_absent_or_null(s[f"{n}_v"]).alias(f"{n}_absent") for n in _TYPED],
+        *[F.when(kinds[n].isin(*_INTEGRAL_TYPES), F.try_variant_get(s[f"{n}_v"], "$", "int")).alias(n)
+          for n in EVENT_INT_FIELDS],
+        F.when(kinds["timestamp"] == F.lit("STRING"), F.try_variant_get(s["timestamp_v"], "$", "string"))
+        .alias("timestamp_text"),
     )
-    return reason, elements
 
 
-def decode_column(value: Column) -> Column:
-    """struct<reason, events> for a record text column.
+def _finish(s: Column) -> Column:
+    """Step 3 per element: the event day and the first failed check, if any."""
+    text = s["timestamp_text"]
+    day = iso_text_to_utc_date(text)
+    failures: list[tuple[Column, str]] = [(~s["is_object"], "array element is not a JSON object")]
+    for name in EVENT_INT_FIELDS:
+        failures.append((~s[f"{name}_absent"] & s[name].isNull(),
+                         f"{name} is not a JSON integer within INT range"))
+    failures.append((~s["timestamp_absent"] & text.isNull(), "timestamp is not a JSON string"))
+    failures.append((text.isNotNull() & day.isNull(),
+                     "timestamp is not a date or an ISO-8601 date-time with offset"))
+    reason: Column = F.lit(None).cast("string")
+    for failed, message in reversed(failures):
+        reason = F.when(failed, F.lit(message)).otherwise(reason)
+    values = {**{n: s[n] for n in EVENT_STRING_FIELDS}, **{n: s[n] for n in EVENT_INT_FIELDS}, "timestamp": day}
+    return F.struct(reason.alias("reason"), *[values[f].alias(f) for f in EVENT_FIELDS],
+                    text.alias("timestamp_text"))
+
 
-    ``reason`` is NULL for a good record; ``events`` then holds its events in
-    element order (empty for ``[]``).
+def _with_elements(df: DataFrame, value_col: str) -> DataFrame:
+    """Adds ``_top`` (record-level reason) and ``_els`` (array of element variants).
+
+    Each step is its own projection, so the optimizer keeps one parse per
+    record instead of inlining the parse into every expression that uses it.
     """
-    top_reason, elements = record_elements(value)
-    decoded = F.transform(elements, _decode_element)
-    elem_reason = F.try_element_at(
-        F.filter(decoded, lambda s: s["reason"].isNotNull()), F.lit(1)
-    )["reason"]
-    reason = F.coalesce(top_reason, elem_reason)
-    return F.struct(reason.alias("reason"), decoded.alias("events"))
+    trimmed = df.withColumn("_t", strip_space(value_col))
+    parsed = trimmed.withColumn("_v", F.try_parse_json("_t")).withColumn("_c", F.substring("_t", 1, 1))
+    shaped = parsed.withColumn(
+        "_els",
+        F.when(F.col("_c") == F.lit("{"), F.array("_v"))
+        .when(F.col("_c") == F.lit("["), F.try_variant_get("_v", "$", "array<variant>")),
+    ).withColumn(
+        "_top",
+        F.when(F.col(value_col).isNull() | (F.col("_t") == F.lit("")), F.lit("empty record"))
+        .when(F.col("_v").isNull(), F.lit("not valid JSON"))
+        .when(F.col("_els").isNull(), F.lit("not a JSON object or array of objects")),
+    )
+    return shaped.drop("_t", "_v", "_c")
 
 
 def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Attach the decode result of ``value_col`` as column ``_decoded``."""
-    return df.withColumn(DECODED, decode_column(F.col(value_col)))
+    """Attach the decode result of ``value_col`` as column ``_decoded``.
+
+    ``_decoded`` is struct<reason STRING, events ARRAY<STRUCT<17 fields,
+    timestamp_text>>>; ``reason`` is NULL for a good record and ``events``
+    then holds its events in element order (empty for ``[]``).
+    """
+    els = _with_elements(df, value_col)
+    step1 = els.withColumn("_s", F.transform("_els", _extract)).drop("_els")
+    step2 = step1.withColumn("_s", F.transform("_s", _classify))
+    step3 = step2.withColumn("_s", F.transform("_s", _finish))
+    elem_reason = F.try_element_at(F.filter("_s", lambda e: e["reason"].isNotNull()), F.lit(1))["reason"]
+    out = step3.withColumn(
+        DECODED, F.struct(F.coalesce(F.col("_top"), elem_reason).alias("reason"), F.col("_s").alias("events"))
+    )
+    return out.drop("_s", "_top")
 
 
 def explode_events(decoded: DataFrame, keep: list[str] | tuple[str, ...] = (),
@@ -147,8 +157,7 @@ def timestamp_texts(df: DataFrame, value_col: str, keep: list[str] | tuple[str,
     objects, even if it is bad for other reasons. One row per element whose
     ``timestamp`` is a JSON string, with its ``element_index``.
     """
-    top_reason, elements = record_elements(F.col(value_col))
-    shaped = df.select(*keep, top_reason.alias("_top"), elements.alias("_els")).where(
+    shaped = _with_elements(df, value_col).select(*keep, "_top", "_els").where(
         F.col("_top").isNull()
         & F.forall("_els", lambda e: F.startswith(F.schema_of_variant(e), F.lit("OBJECT")))
     )

@@ -60,13 +60,13 @@ def record_values(messages: DataFrame, topics: str | Iterable[str] = DEFAULT_TOP
     """Keep records of the listed topics, one per position, value as text.
 
     The key is dropped; the value is kept unchanged, white space included.
-    A position read twice appears once: positions are hash-partitioned and
-    deduplicated with a map-side partial aggregation, so repeated reads are
-    combined before the shuffle.
+    A position read twice appears once. Copies of a position are identical
+    records, so a whole-row distinct removes them: a hash aggregation with a
+    map-side partial step that combines repeated reads before the shuffle.
     """
     wanted = parse_topics(topics)
     return (
         messages.where(F.col("topic").isin(*wanted))
         .select(*POSITION_COLUMNS, "received_at", F.col("value").cast("string").alias("value"))
-        .dropDuplicates(list(POSITION_COLUMNS))
+        .distinct()
     )
