@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.dates import month_start, week_start
 from sitepulse.operators.metrics import (
-    DAILY_KEYS, TRAFFIC_METRICS, Metric, ReportSpec, app_id, build_report, metric_table, site_id,
+    DAILY_KEYS, TRAFFIC_METRICS, Metric, ReportSpec, app_id, build_report, site_id,
 )
 from sitepulse.plans.sql import daily_traffic_sql, int_id_sql, weighted_sum_sql
 from sitepulse.plans.traffic import daily_traffic
@@ -64,12 +64,12 @@ def top_sites(events: DataFrame, k: int = 10) -> DataFrame:
     partial per-day limit before the shuffle, so each task sends at most
     ``k`` rows per day however many sites there are.
     """
-    sessions = metric_table(events, TRAFFIC_METRICS[0])
-    per_site = (
-        sessions.where(F.col("traffic_date").isNotNull() & F.col("site_id").isNotNull())
-        .groupBy("traffic_date", "site_id")
-        .agg(F.sum("session_count").cast("long").alias("session_count"))
-        .where(F.col("session_count").isNotNull())
+    # Summing the per-application daily sums equals one sum per (day, site).
+    spec = ReportSpec((("traffic_date", lambda: F.col("timestamp")), ("site_id", site_id)),
+                      (TRAFFIC_METRICS[0],))
+    per_site = build_report(events, spec).where(
+        F.col("traffic_date").isNotNull() & F.col("site_id").isNotNull()
+        & F.col("session_count").isNotNull()
     )
     w = Window.partitionBy("traffic_date").orderBy(F.col("session_count").desc(), F.col("site_id").asc())
     ranked = per_site.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -57,18 +57,21 @@ def compact_table(spark: SparkSession, table: str, location: str, target_file_mb
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS NOSCAN")
     total_bytes = int(spark.table(table)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     lake = spark.table(table)
-    counts = lake.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
-    total_rows = counts.agg(F.sum("_rows")).collect()[0][0] or 0
+    # One row per partition: the catalog already lists every partition on the
+    # driver, so this list is bounded by metadata the driver holds anyway.
+    counts = lake.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).collect()
+    total_rows = sum(r["_rows"] for r in counts)
     if total_rows == 0:
         return ""
     bytes_per_row = total_bytes / total_rows
     target = target_file_mb * 1024 * 1024
-    files = counts.select(
-        *[F.col(c).alias("_p_" + c) for c in cols],
-        F.greatest(F.lit(1), F.ceil(F.col("_rows") * F.lit(bytes_per_row) / F.lit(target))).cast("long").alias("_files"),
-    )
+    plan = [tuple(r[c] for c in cols) + (max(1, math.ceil(r["_rows"] * bytes_per_row / target)),)
+            for r in counts]
+    schema = ", ".join(f"_p_{f.name} {f.dataType.simpleString()}" for f in lake.schema.fields
+                       if f.name in cols) + ", _files long"
+    files = spark.createDataFrame(plan, schema)
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col("_p_" + c)) for c in cols])
-    tagged = lake.join(files, cond, "inner").withColumn(
+    tagged = lake.join(F.broadcast(files), cond, "inner").withColumn(
         "_bucket", F.pmod(F.monotonically_increasing_id(), F.col("_files"))
     )
     out = f"{location.rstrip('/')}/_compacted/{uuid.uuid4().hex[:16]}"
