@@ -71,6 +71,17 @@ def click_through_rate(events: DataFrame, click_type: str = "AdClick") -> DataFr
                       "clicks", ctr.alias("ctr"))
 
 
+def upsert_report_table(spark: SparkSession, new: DataFrame, path: str, keys) -> None:
+    """Upsert two-day ad or link report rows into their date-partitioned table by key.
+
+    NULL key parts match NULL, values are replaced, nothing is deleted, and a
+    rerun with the same rows leaves the table unchanged.
+    """
+    from sitepulse.sinks.report import upsert_partitioned
+
+    upsert_partitioned(spark, new, path, keys=tuple(keys), schema=None, check_unique=False)
+
+
 def daily_ad_traffic_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return ad_traffic(tables.ui_lake(spark, root), as_of)
 

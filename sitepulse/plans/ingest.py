@@ -73,6 +73,16 @@ def ingest_lag_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
+def quarantine_reasons(records: DataFrame) -> DataFrame:
+    """Bad records per topic, UTC arrival day and reason, to watch producer breakage."""
+    bad = quarantine(records)
+    from sitepulse.functions.dates import utc_date
+
+    return bad.groupBy("topic", utc_date("received_at").alias("received_day"), "reason").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+
+
 def _records(spark: SparkSession, root: str, topics: str | Iterable[str] = DEFAULT_TOPICS) -> DataFrame:
     return record_values(tables.ui_messages(spark, root), topics)
 
@@ -105,6 +115,11 @@ def event_date_utc_job(spark: SparkSession, root: str) -> DataFrame:
     return event_dates(_records(spark, root))
 
 
+def quarantine_reason_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined records per topic, day and reason."""
+    return quarantine_reasons(_records(spark, root))
+
+
 def approx_ingest_lag_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     """Arrival delay quantiles per topic and hour."""
     return ingest_lag_quantiles(_records(spark, root))

@@ -10,7 +10,7 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions.dates import utc_date
@@ -96,6 +96,27 @@ def amount_quantiles(state: DataFrame, accuracy: int = 10_000) -> DataFrame:
              F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
+def status_transitions(rows: DataFrame) -> DataFrame:
+    """How orders move between statuses across batches.
+
+    Each order's status per batch follows the latest-state rule (greatest
+    non-null status within the batch); consecutive batches with different
+    statuses make one transition. Output: per (from_status, to_status), the
+    number of transitions and of distinct orders making it. Copies within a
+    batch collapse first, so each order's window holds one row per batch.
+    """
+    per_batch = rows.groupBy("order_id", "batch_id").agg(F.max("status").alias("status")).where(
+        F.col("status").isNotNull()
+    )
+    w = Window.partitionBy("order_id").orderBy("batch_id")
+    steps = per_batch.withColumn("from_status", F.lag("status").over(w)).where(
+        F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status"))
+    )
+    return steps.groupBy("from_status", F.col("status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders")
+    )
+
+
 def committed_orders(spark: SparkSession, root: str) -> DataFrame:
     return committed_batch_scan(tables.order_landed(spark, root), tables.landing_batches(spark, root), "orders")
 
@@ -110,6 +131,11 @@ def daily_order_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return order_summary(latest_order_state(committed_orders(spark, root)))
 
 
+def order_status_transitions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Status changes of orders across committed order batches."""
+    return status_transitions(committed_orders(spark, root))
+
+
 def approx_order_amount_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     """Approximate order amount quantiles per day and currency."""
     return amount_quantiles(latest_order_state(committed_orders(spark, root)))
@@ -135,3 +161,12 @@ DAILY_ORDER_SUMMARY_SQL = (
     "CAST(SUM(amount) FILTER (WHERE status = 'paid') AS DECIMAL(22, 2)) AS paid_amount "
     f"FROM ({ORDER_LATEST_STATE_SQL}) s GROUP BY 1, 2, 3, 4"
 )
+
+ORDER_STATUS_TRANSITIONS_SQL = (
+    "WITH b AS (SELECT order_id, batch_id, MAX(status) AS status FROM (" + _COMMITTED_ORDERS_SQL + ") o "
+    "GROUP BY 1, 2 HAVING MAX(status) IS NOT NULL), "
+    "s AS (SELECT order_id, status, LAG(status) OVER (PARTITION BY order_id ORDER BY batch_id) AS from_status "
+    "FROM b) SELECT from_status, status AS to_status, COUNT(*) AS transitions, "
+    "COUNT(DISTINCT order_id) AS orders FROM s WHERE from_status IS NOT NULL AND from_status <> status "
+    "GROUP BY 1, 2"
+)

@@ -94,3 +94,35 @@ def run_ingest_to_end(spark: SparkSession, messages: DataFrame, landing_root: st
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+
+
+def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None):
+    """Text lines of the files dropped into ``folder``, as a stream with a ``value`` column."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder)
+
+
+def land_line_batch(batch: DataFrame, batch_id: int, landing_root: str, quarantine_root: str) -> None:
+    """Decode one micro-batch of text lines; events land, bad lines go to quarantine."""
+    from sitepulse.plans.ingest import decode_lines
+
+    events, bad = decode_lines(batch)
+    if not events.isEmpty():
+        events.write.mode("overwrite").parquet(f"{landing_root.rstrip('/')}/batch_id={batch_id}")
+    if not bad.isEmpty():
+        bad.write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/batch_id={batch_id}")
+
+
+def start_line_ingest(lines: DataFrame, landing_root: str, quarantine_root: str, checkpoint: str,
+                      processing_time: str | None = "5 minutes", available_now: bool = False) -> StreamingQuery:
+    """Ingest a stream of text lines (file or socket source), one landing batch per micro-batch."""
+    stream = lines.writeStream.foreachBatch(
+        lambda df, bid: land_line_batch(df, bid, landing_root, quarantine_root)
+    ).option("checkpointLocation", checkpoint)
+    if available_now:
+        stream = stream.trigger(availableNow=True)
+    elif processing_time:
+        stream = stream.trigger(processingTime=processing_time)
+    return stream.start()

@@ -111,3 +111,34 @@ def test_made_up_records(spark):
     assert events[14].site == "8"
     assert events[15].site == "true" and events[15]["count"] is None
     assert set(EVENT_FIELDS) <= set(events[0].asDict())
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_quarantine_reasons_count_bad_positions(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    expected = {}
+    for (topic, _, _), r in _positions(spark, root).items():
+        if ref.decode(r.value) is None:
+            key = (topic, r.received_at.date())
+            expected[key] = expected.get(key, 0) + 1
+    got = {}
+    for r in ingest.quarantine_reason_summary_job(spark, root).collect():
+        got[(r.topic, r.received_day)] = got.get((r.topic, r.received_day), 0) + r.records
+    assert got == expected
+
+
+def test_kafka_frame_shaping(spark):
+    from sitepulse.sources.kafka import kafka_frame_to_messages, record_values
+
+    # A made-up frame shaped like the Kafka source output (binary key and value).
+    raw = spark.createDataFrame(
+        [(b"k1", b' {"event": "MainEntry"} ', "ui-events", 0, 5, dt.datetime(2024, 3, 31, 12)),
+         (None, b'{"event": "SiteEntry"}', "other-topic", 0, 6, dt.datetime(2024, 3, 31, 12)),
+         (b"k1", b' {"event": "MainEntry"} ', "ui-events", 0, 5, dt.datetime(2024, 3, 31, 12))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    msgs = kafka_frame_to_messages(raw)
+    assert msgs.columns == ["topic", "kafka_partition", "kafka_offset", "received_at", "kafka_key", "value"]
+    out = record_values(msgs, "ui-events").collect()
+    assert len(out) == 1 and out[0].value == ' {"event": "MainEntry"} '
+    assert "kafka_key" not in out[0].asDict()

@@ -120,3 +120,28 @@ def test_committed_scan_excludes_other_streams_and_unknown_batches(spark):
     assert got == [1]
     none = committed_batch_scan(landed, batches.where(F.lit(False)), "ui")
     assert none.count() == 0 and none.schema == LANDED_SCHEMA
+
+
+def test_ad_report_upsert_replaces_by_key(spark, data_dir, scratch):
+    from sitepulse.plans import ads
+
+    lake_df = tables.ui_lake(spark, f"{data_dir}/odd")
+    new = ads.ad_traffic(lake_df, "2024-03-29")
+    path = f"{scratch}/ad_traffic"
+    ads.upsert_report_table(spark, new, path, ads.AD_TRAFFIC_KEYS)
+    ads.upsert_report_table(spark, new, path, ads.AD_TRAFFIC_KEYS)
+    got = report.read_partitioned(spark, path, new.schema).collect()
+    assert compare_rows([tuple(r) for r in got], [tuple(r) for r in new.collect()]) is None
+    changed = new.withColumn("click_count", F.lit(99).cast("long"))
+    ads.upsert_report_table(spark, changed, path, ads.AD_TRAFFIC_KEYS)
+    got = report.read_partitioned(spark, path, new.schema).collect()
+    assert len(got) == new.count() and all(r.click_count == 99 for r in got)
+
+
+def test_null_safe_full_outer_join(spark):
+    from sitepulse.operators.align import full_outer_join_keys
+
+    left = spark.createDataFrame([(None, 1, 10), (2, 2, 20)], "a int, b int, x int")
+    right = spark.createDataFrame([(None, 1, 100), (3, 3, 300)], "a int, b int, y int")
+    got = sorted((tuple(r) for r in full_outer_join_keys(left, right, ["a", "b"]).collect()), key=str)
+    assert got == sorted([(None, 1, 10, 100), (2, 2, 20, None), (3, 3, None, 300)], key=str)

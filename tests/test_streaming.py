@@ -166,3 +166,26 @@ def test_activity_sessions_equal_batch(spark, data_dir, scratch):
                 n = 1
         expected.append((site, start, end, n))
     assert compare_rows([tuple(r) for r in got], expected) is None
+
+
+def test_line_ingest_lands_events_and_quarantines_bad_lines(spark, scratch):
+    from tests import decode_reference as ref
+
+    # Made-up text lines, one record per line, with a blank and a broken line.
+    lines = ['{"event": "MainEntry", "site": 7, "count": 2, "timestamp": "2024-03-30"}', "",
+             '[{"event": "SiteEntry"}, {"event": "SiteEntry", "uuid": "x"}]', '{"event": "Main',
+             '{"count": "2"}']
+    import os
+
+    os.makedirs(f"{scratch}/lines")
+    with open(f"{scratch}/lines/part-1.txt", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    q = ingest.start_line_ingest(ingest.line_stream(spark, f"{scratch}/lines"), f"{scratch}/landing",
+                                 f"{scratch}/quarantine", f"{scratch}/ck", available_now=True)
+    q.awaitTermination()
+    got = [tuple(r) for r in spark.read.parquet(*committed_batch_dirs(spark, f"{scratch}/landing"))
+           .select(*EVENT_FIELDS).collect()]
+    expected = [e for line in lines if line.strip() for e in (ref.decode(line) or [])]
+    assert compare_rows(got, expected) is None
+    bad = spark.read.parquet(*committed_batch_dirs(spark, f"{scratch}/quarantine")).collect()
+    assert sorted(r.value for r in bad) == sorted(['{"event": "Main', '{"count": "2"}'])
