@@ -20,7 +20,6 @@ from sitepulse.schema import LANDED_SCHEMA
 from sitepulse.sinks.lake import organise, organise_ui_events, read_lake, ui_partition_columns
 from sitepulse.sinks.report import upsert_partitioned
 from sitepulse.sources.lake import read_partitions
-from sitepulse.sources.landing import path_exists
 from sitepulse.streaming.ingest import run_ingest_to_end
 
 REPORT_TYPES = tuple(m.event_type for m in TRAFFIC_METRICS)
@@ -49,17 +48,27 @@ def late_event_refresh(spark: SparkSession, landed: DataFrame, batches: DataFram
 
 
 def _progress_day(spark: SparkSession, progress_root: str) -> dt.date | None:
-    if not path_exists(spark, progress_root):
-        return None
-    done = spark.read.parquet(progress_root).agg(F.max("as_of")).collect()[0][0]
-    return done
+    """Last finished day: the greatest ``as_of=<day>`` marker folder."""
+    from sitepulse.sinks.lake import _Fs
+
+    days = [d.split("=", 1)[1] for d in _Fs(spark, progress_root).list_dirs(progress_root)
+            if d.startswith("as_of=")]
+    return max((dt.date.fromisoformat(d) for d in days), default=None)
+
+
+def _mark_done(spark: SparkSession, progress_root: str, as_of: dt.date) -> None:
+    from sitepulse.sinks.lake import _Fs
+
+    fs = _Fs(spark, progress_root)
+    fs.fs.mkdirs(fs.path(f"{progress_root.rstrip('/')}/as_of={as_of.isoformat()}"))
 
 
 def backfill(spark: SparkSession, lake_root: str, report_path: str, progress_root: str) -> list[dt.date]:
     """Run the two-day summary for every day from the first to the last lake day, in order.
 
-    Each finished day is recorded under ``progress_root``; a rerun resumes
-    after the last recorded day. Days whose window holds no lake data produce
+    Each finished day leaves a marker folder under ``progress_root`` once its
+    upsert has replaced the report partitions; a rerun resumes after the last
+    marked day. Days whose window holds no lake data produce
     no rows and are skipped without changing the result. Returns the days run.
     """
     lake = read_lake(spark, lake_root)
@@ -75,7 +84,7 @@ def backfill(spark: SparkSession, lake_root: str, report_path: str, progress_roo
         if done is not None and as_of <= done:
             continue
         daily_traffic_summary(spark, lake_root, report_path, as_of)
-        spark.createDataFrame([(as_of,)], "as_of date").write.mode("append").parquet(progress_root)
+        _mark_done(spark, progress_root, as_of)
         ran.append(as_of)
     return ran
 
