@@ -216,19 +216,27 @@ def write_lake(rows: DataFrame, lake_root: str, partitions: dict[str, Column] |
 def read_lake(spark: SparkSession, lake_root: str, schema: T.StructType = LAKE_SCHEMA) -> DataFrame:
     """The lake with its partition columns, typed by ``schema``.
 
-    An empty event name is stored in the default (NULL) partition, as for every
-    partitioned file table; ``eventType`` is reported as the name itself then.
+    Partition columns stay as stored, so filters on them prune partitions.
+    A missing lake reads as an empty frame with the same columns.
     """
     if not path_exists(spark, lake_root):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(lake_root)
-    if "eventType" in df.columns:
-        df = df.withColumn(
-            "eventType",
-            F.when(F.col("eventType").isNull() & (F.col("event") == F.lit("")), F.lit("")).otherwise(
-                F.col("eventType")),
-        )
-    return df
+    return spark.read.schema(schema).parquet(lake_root)
+
+
+def with_event_type_text(lake: DataFrame) -> DataFrame:
+    """Report ``eventType`` as the event name for rows whose name is empty.
+
+    A partitioned file table stores an empty partition value in its default
+    (NULL) partition; this restores ``eventType = event`` for presentation.
+    Apply it after filtering, since filters on the rewritten column no longer
+    prune partitions.
+    """
+    return lake.withColumn(
+        "eventType",
+        F.when(F.col("eventType").isNull() & (F.col("event") == F.lit("")), F.lit("")).otherwise(
+            F.col("eventType")),
+    )
 
 
 def read_order_lake(spark: SparkSession, lake_root: str) -> DataFrame:

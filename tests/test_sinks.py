@@ -33,7 +33,7 @@ def test_organise_loads_each_committed_batch_once(spark, data_dir, scratch):
     lake.organise_ui_events(spark, landed, batches, lake_root, ledger)
     ready = landed.join(committed_batches(batches, "ui"), "batch_id", "left_semi").select(*landed.columns)
     expected = tables.ui_lake(spark, root).unionByName(ready).withColumns(lake.ui_partition_columns())
-    assert compare_rows(_rows(lake.read_lake(spark, lake_root)), _rows(expected)) is None
+    assert compare_rows(_rows(lake.with_event_type_text(lake.read_lake(spark, lake_root))), _rows(expected)) is None
     ledger_ids = [r.batch_id for r in lake.read_ledger(spark, ledger).collect()]
     assert len(ledger_ids) == len(set(ledger_ids)) == ready.select("batch_id").distinct().count()
 
