@@ -8,7 +8,6 @@ recomputation.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ from sitepulse.plans.sql import EVENT_COLUMNS_SQL, daily_traffic_sql, int_id_sql
 from sitepulse.plans.traffic import daily_traffic
 from sitepulse.schema import EVENT_FIELDS, REPORT_KEYS, REPORT_METRICS
 from sitepulse.sources import tables
-from sitepulse.sources.landing import committed_batches
 
 
 def event_type_mix(events: DataFrame) -> DataFrame:
@@ -146,30 +144,28 @@ def report_duplicates(report: DataFrame) -> DataFrame:
 def reconcile_report(report: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Classify each key as 'match', 'mismatch', 'missing' (not stored) or 'extra' (not recomputed).
 
-    One null-safe full outer join of stored rows with recomputed rows (unique
-    per key), then one grouping per key.
+    Planned as groupings, not a full outer join. Stored rows first collapse to
+    (key, version) counts with map-side partial aggregation, and recomputed
+    rows (one per key) are stacked beside them; one grouping per key then
+    compares versions. NULL key parts group as values, and a key stored many
+    times or a hot NULL key never gathers its raw rows in one task.
     """
-    s = report.select(*REPORT_KEYS, *REPORT_METRICS, F.lit(1).alias("_s"))
-    r = recomputed.select(
-        *[F.col(k).alias("_r_" + k) for k in REPORT_KEYS],
-        *[F.col(m).alias("_r_" + m) for m in REPORT_METRICS],
-        F.lit(1).alias("_r"),
-    )
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col("_r_" + k)) for k in REPORT_KEYS])
-    j = s.join(r, cond, "full")
-    same = reduce(lambda a, b: a & b, [F.col(m).eqNullSafe(F.col("_r_" + m)) for m in REPORT_METRICS])
-    keyed = j.select(
-        *[F.when(F.col("_s").isNotNull(), F.col(k)).otherwise(F.col("_r_" + k)).alias(k) for k in REPORT_KEYS],
-        "_s", "_r",
-        F.when(F.col("_s").isNotNull(), same.cast("int")).alias("_same"),
-    )
-    g = keyed.groupBy(*REPORT_KEYS).agg(
-        F.count("_s").alias("stored_rows"), F.max("_r").alias("_has_r"), F.min("_same").alias("_all_same")
+    version = F.struct(*REPORT_METRICS)
+    stored = report.groupBy(*REPORT_KEYS, version.alias("v")).agg(F.count(F.lit(1)).alias("n")).select(
+        *REPORT_KEYS, "v", "n", F.lit(False).alias("is_new"))
+    fresh = recomputed.select(*REPORT_KEYS, version.alias("v"), F.lit(0).cast("long").alias("n"),
+                              F.lit(True).alias("is_new"))
+    g = stored.unionByName(fresh).groupBy(*REPORT_KEYS).agg(
+        F.sum("n").cast("long").alias("stored_rows"),
+        F.max(F.col("is_new").cast("int")).alias("_has_new"),
+        F.count(F.when(~F.col("is_new"), F.lit(1))).alias("_versions"),
+        F.max(F.when(~F.col("is_new"), F.col("v"))).alias("_stored_v"),
+        F.max(F.when(F.col("is_new"), F.col("v"))).alias("_new_v"),
     )
     status = (
         F.when(F.col("stored_rows") == 0, F.lit("missing"))
-        .when(F.col("_has_r").isNull(), F.lit("extra"))
-        .when(F.col("_all_same") == 1, F.lit("match"))
+        .when(F.col("_has_new") == 0, F.lit("extra"))
+        .when((F.col("_versions") == 1) & F.col("_stored_v").eqNullSafe(F.col("_new_v")), F.lit("match"))
         .otherwise(F.lit("mismatch"))
     )
     return g.select(*REPORT_KEYS, "stored_rows", status.alias("status"))
