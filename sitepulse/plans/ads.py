@@ -83,22 +83,27 @@ def upsert_report_table(spark: SparkSession, new: DataFrame, path: str, keys) ->
 
 
 def daily_ad_traffic_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Two-day impressions and clicks per placement, as rows for the ad traffic table."""
     return ad_traffic(tables.ui_lake(spark, root), as_of)
 
 
 def daily_links_followed_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Two-day followed links per origin code."""
     return links_followed(tables.ui_lake(spark, root), as_of)
 
 
 def daily_third_party_clicks_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Two-day third-party clicks per origin code."""
     return third_party_clicks(tables.ui_lake(spark, root), as_of)
 
 
 def daily_ad_rotation_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Two-day impressions and clicks per ad within each placement."""
     return ad_rotation(tables.ui_lake(spark, root), as_of)
 
 
 def ad_click_through_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Click-through rate per placement, site, application and day over the whole lake."""
     return click_through_rate(tables.ui_lake(spark, root))
 
 

@@ -44,8 +44,10 @@ def top_referers(events: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def approx_daily_unique_visitors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct event ids per site and day over the whole lake."""
     return daily_unique_visitors(tables.ui_lake(spark, root))
 
 
 def approx_top_referers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Referers carrying at least 1% of the referred lake rows."""
     return top_referers(tables.ui_lake(spark, root))
