@@ -54,6 +54,42 @@ def merge_order_state(state: DataFrame, new_rows: DataFrame) -> DataFrame:
     )
 
 
+def update_order_state(spark: SparkSession, new_rows: DataFrame, state_path: str, buckets: int = 64) -> None:
+    """Merge order rows into the state table at ``state_path``, keyed by ``order_id``.
+
+    The table is partitioned by ``state_bucket``, a hash of the order id, so
+    an update reads and rewrites only the buckets that receive new orders.
+    The merged buckets are staged under the checkpoint root, then swapped in
+    with a dynamic partition overwrite. Merging is a max/min fold, so a rerun
+    with the same rows leaves the table unchanged.
+    """
+    from sitepulse.session import new_work_dir
+    from sitepulse.sources.landing import path_exists
+
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+    incoming = new_rows.select(*ORDER_STATE_COLUMNS).withColumn("state_bucket", bucket)
+    # At most ``buckets`` values reach the driver.
+    touched = [r[0] for r in incoming.select("state_bucket").distinct().collect()]
+    if not touched:
+        return
+    cols = list(ORDER_STATE_COLUMNS)
+    if path_exists(spark, state_path):
+        stored = spark.read.parquet(state_path).where(F.col("state_bucket").isin(*touched)).select(*cols)
+        rows = stored.unionByName(incoming.select(*cols))
+    else:
+        rows = incoming.select(*cols)
+    merged = latest_order_state(rows).withColumn("state_bucket", bucket)
+    stage = new_work_dir(spark, "order-state-stage")
+    merged.repartition("state_bucket").write.partitionBy("state_bucket").parquet(stage)
+    (spark.read.parquet(stage).repartition("state_bucket").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("state_bucket").parquet(state_path))
+
+
+def read_order_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """The current order states."""
+    return spark.read.parquet(state_path).select(*ORDER_STATE_COLUMNS)
+
+
 def normalised_currency():
     c = strip_space("currency")
     return F.upper(c)

@@ -145,3 +145,19 @@ def test_null_safe_full_outer_join(spark):
     right = spark.createDataFrame([(None, 1, 100), (3, 3, 300)], "a int, b int, y int")
     got = sorted((tuple(r) for r in full_outer_join_keys(left, right, ["a", "b"]).collect()), key=str)
     assert got == sorted([(None, 1, 10, 100), (2, 2, 20, None), (3, 3, None, 300)], key=str)
+
+
+def test_order_state_table_is_incremental_and_rerun_safe(spark, data_dir, scratch):
+    from sitepulse.plans import orders
+
+    root = f"{data_dir}/odd"
+    rows = orders.committed_orders(spark, root)
+    ids = sorted(r.batch_id for r in rows.select("batch_id").distinct().collect())
+    first = rows.where(F.col("batch_id") <= ids[len(ids) // 2])
+    path = f"{scratch}/state"
+    orders.update_order_state(spark, first, path, buckets=8)
+    orders.update_order_state(spark, rows, path, buckets=8)
+    orders.update_order_state(spark, rows, path, buckets=8)
+    got = [tuple(r) for r in orders.read_order_state(spark, path).collect()]
+    expected = [tuple(r) for r in orders.latest_order_state(rows).collect()]
+    assert compare_rows(got, expected) is None
