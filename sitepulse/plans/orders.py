@@ -153,6 +153,33 @@ def status_transitions(rows: DataFrame) -> DataFrame:
     )
 
 
+def order_session_conversion(state: DataFrame, events: DataFrame) -> DataFrame:
+    """Paid orders against sessions per site, application and day.
+
+    Site-days with sessions come from the daily report; paid orders are
+    counted from the current order states by UTC order day. Both sides are
+    aggregated to one row per key before the join, so the join is between
+    two tables the size of the report.
+    """
+    from sitepulse.operators.metrics import TRAFFIC_METRICS, metric_table
+
+    sessions = metric_table(events, TRAFFIC_METRICS[0]).where(F.col("session_count") > 0)
+    paid = state.where(F.col("status") == F.lit("paid")).groupBy(
+        parse_int_id("site").alias("site_id"), parse_int_id("app").alias("application_id"),
+        utc_date("createdAt").alias("traffic_date"),
+    ).agg(F.count(F.lit(1)).alias("paid_orders"), F.sum("amount").alias("paid_amount"))
+    keys = ["site_id", "application_id", "traffic_date"]
+    cond = [sessions[k].eqNullSafe(paid[k]) for k in keys]
+    joined = sessions.join(paid, cond, "left").select(
+        *[sessions[k] for k in keys], "session_count",
+        F.coalesce(F.col("paid_orders"), F.lit(0)).cast("long").alias("paid_orders"), "paid_amount",
+    )
+    return joined.withColumn(
+        "paid_orders_per_1000_sessions",
+        F.col("paid_orders").cast("double") * F.lit(1000.0) / F.col("session_count").cast("double"),
+    )
+
+
 def committed_orders(spark: SparkSession, root: str) -> DataFrame:
     return committed_batch_scan(tables.order_landed(spark, root), tables.landing_batches(spark, root), "orders")
 
@@ -172,6 +199,12 @@ def order_status_transitions_job(spark: SparkSession, root: str) -> DataFrame:
     return status_transitions(committed_orders(spark, root))
 
 
+def order_session_conversion_job(spark: SparkSession, root: str) -> DataFrame:
+    """Paid orders per thousand sessions by site, application and day."""
+    return order_session_conversion(latest_order_state(committed_orders(spark, root)),
+                                    tables.ui_lake(spark, root))
+
+
 def approx_order_amount_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     """Approximate order amount quantiles per day and currency."""
     return amount_quantiles(latest_order_state(committed_orders(spark, root)))
@@ -206,3 +239,18 @@ ORDER_STATUS_TRANSITIONS_SQL = (
     "COUNT(DISTINCT order_id) AS orders FROM s WHERE from_status IS NOT NULL AND from_status <> status "
     "GROUP BY 1, 2"
 )
+
+ORDER_SESSION_CONVERSION_SQL = (
+    f"WITH s AS (SELECT {int_id_sql('site')} AS site_id, {int_id_sql('app')} AS application_id, "
+    "\"timestamp\" AS traffic_date, CAST(SUM(\"count\") AS BIGINT) AS session_count FROM ui_lake "
+    "WHERE event = 'MainEntry' GROUP BY 1, 2, 3 HAVING SUM(\"count\") > 0), "
+    f"p AS (SELECT {int_id_sql('site')} AS site_id, {int_id_sql('app')} AS application_id, "
+    "CAST(timezone('UTC', \"createdAt\") AS DATE) AS traffic_date, COUNT(*) AS paid_orders, "
+    f"SUM(amount) AS paid_amount FROM ({ORDER_LATEST_STATE_SQL}) o WHERE status = 'paid' GROUP BY 1, 2, 3) "
+    "SELECT s.site_id, s.application_id, s.traffic_date, s.session_count, "
+    "CAST(COALESCE(p.paid_orders, 0) AS BIGINT) AS paid_orders, p.paid_amount, "
+    "CAST(COALESCE(p.paid_orders, 0) AS DOUBLE) * 1000.0 / s.session_count AS paid_orders_per_1000_sessions "
+    "FROM s LEFT JOIN p ON s.site_id IS NOT DISTINCT FROM p.site_id "
+    "AND s.application_id IS NOT DISTINCT FROM p.application_id "
+    "AND s.traffic_date IS NOT DISTINCT FROM p.traffic_date"
+)

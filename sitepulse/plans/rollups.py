@@ -103,6 +103,34 @@ def registration_confirmation(events: DataFrame) -> DataFrame:
                          rate.alias("confirmation_rate"))
 
 
+def site_funnel(events: DataFrame) -> DataFrame:
+    """The traffic funnel per application and site over the whole lake.
+
+    Totals of the five metrics (one aggregation of the events, as for the
+    daily report) and each later step's share of sessions; confirmations are
+    also given as a share of registrations. A share is NULL when its base is
+    NULL or not above 0.
+    """
+    spec = ReportSpec(DAILY_KEYS[:2], TRAFFIC_METRICS)
+    totals = build_report(events, spec)
+
+    def share(num: str, den: str):
+        return F.when(F.col(den) > 0, F.coalesce(F.col(num), F.lit(0)).cast("double") / F.col(den).cast("double"))
+
+    return totals.select(
+        "application_id", "site_id", *METRIC_NAMES,
+        share("tab_session_count", "session_count").alias("tab_session_share"),
+        share("donation_count", "session_count").alias("donation_share"),
+        share("registration_count", "session_count").alias("registration_share"),
+        share("confirmed_registration_count", "registration_count").alias("confirmation_share"),
+    )
+
+
+def site_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per application and site: traffic totals and step shares over the whole lake."""
+    return site_funnel(tables.ui_lake(spark, root))
+
+
 def weekly_traffic_rollup_job(spark: SparkSession, root: str) -> DataFrame:
     """Weekly traffic metrics over the whole lake."""
     return weekly_traffic(tables.ui_lake(spark, root))
@@ -170,3 +198,18 @@ REGISTRATION_CONFIRMATION_RATE_SQL = (
     f"FROM ({_ALL_DAYS}) d GROUP BY 1, 2) t "
     "WHERE registrations IS NOT NULL OR confirmed IS NOT NULL"
 )
+
+SITE_FUNNEL_SQL = (
+    "SELECT application_id, site_id, session_count, tab_session_count, donation_count, registration_count, "
+    "confirmed_registration_count, "
+    "CASE WHEN session_count > 0 THEN CAST(COALESCE(tab_session_count, 0) AS DOUBLE) / session_count END "
+    "AS tab_session_share, "
+    "CASE WHEN session_count > 0 THEN CAST(COALESCE(donation_count, 0) AS DOUBLE) / session_count END "
+    "AS donation_share, "
+    "CASE WHEN session_count > 0 THEN CAST(COALESCE(registration_count, 0) AS DOUBLE) / session_count END "
+    "AS registration_share, "
+    "CASE WHEN registration_count > 0 THEN CAST(COALESCE(confirmed_registration_count, 0) AS DOUBLE) "
+    "/ registration_count END AS confirmation_share FROM (SELECT application_id, site_id, "
+    + ", ".join(f"CAST(SUM({m}) AS BIGINT) AS {m}" for m in METRIC_NAMES)
+    + f" FROM ({_ALL_DAYS}) d GROUP BY 1, 2) t"
+)
