@@ -131,10 +131,10 @@ def explode_events(decoded: DataFrame, keep: list[str] | tuple[str, ...] = (),
     ``with_timestamp_text`` adds the event time text as sent, for jobs that
     need the instant rather than the day.
     """
-    good = decoded.where(F.col(f"{DECODED}.reason").isNull())
-    rows = good.select(
-        *keep, F.posexplode(F.col(f"{DECODED}.events")).alias("element_index", "_e")
-    )
+    # Bad records explode a NULL array and give no rows. A filter would be
+    # pushed below the decode and make Spark evaluate the decode twice.
+    good = F.when(F.col(f"{DECODED}.reason").isNull(), F.col(f"{DECODED}.events"))
+    rows = decoded.select(*keep, F.posexplode(good).alias("element_index", "_e"))
     return rows.select(
         *keep,
         F.col("element_index").cast("int").alias("element_index"),
@@ -145,9 +145,9 @@ def explode_events(decoded: DataFrame, keep: list[str] | tuple[str, ...] = (),
 
 def bad_records(decoded: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Records that failed decoding, with the reason of the first failed check."""
-    return decoded.where(F.col(f"{DECODED}.reason").isNotNull()).select(
-        *keep, F.col(f"{DECODED}.reason").alias("reason")
-    )
+    # One generated row per bad record, for the same reason as in explode_events.
+    reason = F.col(f"{DECODED}.reason")
+    return decoded.select(*keep, F.explode(F.when(reason.isNotNull(), F.array(reason))).alias("reason"))
 
 
 def timestamp_texts(df: DataFrame, value_col: str, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -157,11 +157,13 @@ def timestamp_texts(df: DataFrame, value_col: str, keep: list[str] | tuple[str,
     objects, even if it is bad for other reasons. One row per element whose
     ``timestamp`` is a JSON string, with its ``element_index``.
     """
-    shaped = _with_elements(df, value_col).select(*keep, "_top", "_els").where(
+    shaped = _with_elements(df, value_col)
+    objects = F.when(
         F.col("_top").isNull()
-        & F.forall("_els", lambda e: F.startswith(F.schema_of_variant(e), F.lit("OBJECT")))
+        & F.forall("_els", lambda e: F.startswith(F.schema_of_variant(e), F.lit("OBJECT"))),
+        F.col("_els"),
     )
-    rows = shaped.select(*keep, F.posexplode("_els").alias("element_index", "_e"))
+    rows = shaped.select(*keep, F.posexplode(objects).alias("element_index", "_e"))
     tv = _field(F.col("_e"), "timestamp")
     return rows.where(F.schema_of_variant(tv) == F.lit("STRING")).select(
         *keep,
