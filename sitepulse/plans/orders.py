@@ -54,11 +54,12 @@ def merge_order_state(state: DataFrame, new_rows: DataFrame) -> DataFrame:
     )
 
 
-def update_order_state(spark: SparkSession, new_rows: DataFrame, state_path: str, buckets: int = 64) -> None:
+def update_order_state(spark: SparkSession, new_rows: DataFrame, state_path: str, buckets: int = 16) -> None:
     """Merge order rows into the state table at ``state_path``, keyed by ``order_id``.
 
     The table is partitioned by ``state_bucket``, a hash of the order id, so
     an update reads and rewrites only the buckets that receive new orders.
+    Size ``buckets`` so that a bucket stays around a few hundred megabytes.
     The merged buckets are staged under the checkpoint root, then swapped in
     with a dynamic partition overwrite. Merging is a max/min fold, so a rerun
     with the same rows leaves the table unchanged.
