@@ -41,6 +41,35 @@ def _events(messages: DataFrame, topics, horizon: str) -> DataFrame:
 LIVE_TRAFFIC_KEYS = REPORT_KEYS
 
 
+_TRAFFIC_STATE = T.StructType([T.StructField(m.name, T.LongType()) for m in TRAFFIC_METRICS])
+_DAY_MS = 86_400_000
+
+
+def _traffic_sums(lateness_days: int):
+    names = [m.name for m in TRAFFIC_METRICS]
+    types = [m.event_type for m in TRAFFIC_METRICS]
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        app, site, day = key
+        if state.hasTimedOut:
+            state.remove()
+            return
+        sums = list(state.get) if state.exists else [None] * len(names)
+        for pdf in batches:
+            for i, t in enumerate(types):
+                vals = pdf["count"][pdf["event"] == t].dropna()
+                if len(vals):
+                    sums[i] = (sums[i] or 0) + int(vals.astype("int64").sum())
+        state.update(tuple(sums))
+        # No event of this day counts once arrivals are past its lateness limit.
+        day_ms = (pd.Timestamp(day) - pd.Timestamp("1970-01-01")) // pd.Timedelta(milliseconds=1)
+        expire = int(day_ms + (lateness_days + 1) * _DAY_MS)
+        state.setTimeoutTimestamp(max(expire, int(state.getCurrentWatermarkMs()) + 1))
+        yield pd.DataFrame([(app, site, 1, day, *sums)], columns=list(REPORT_SCHEMA.fieldNames()))
+
+    return step
+
+
 def live_traffic_updates(messages: DataFrame, topics: str | Iterable[str] = DEFAULT_TOPICS,
                          lateness_days: int = 2, dedup_horizon: str = "5 days") -> DataFrame:
     """Streaming daily traffic metrics (update mode).
@@ -51,6 +80,11 @@ def live_traffic_updates(messages: DataFrame, topics: str | Iterable[str] = DEFA
     deduplication whose state expires ``dedup_horizon`` after arrival. The
     horizon exceeds the lateness limit, so a copy arriving after its state
     expired is already too late to count.
+
+    The sums per (application, site, day) are kept in keyed state that times
+    out once the arrival-time watermark passes the day's lateness limit, so
+    state for old days is dropped. Only one micro-batch's events of a key
+    meet in one Python call.
     """
     types = [m.event_type for m in TRAFFIC_METRICS]
     events = _events(messages, topics, dedup_horizon).where(
@@ -67,15 +101,14 @@ def live_traffic_updates(messages: DataFrame, topics: str | Iterable[str] = DEFA
     distinct = events.withColumn("_raw_tag", unique_tag).dropDuplicatesWithinWatermark(
         [*EVENT_FIELDS, "_raw_tag"]
     )
-    sums = [
-        F.sum(F.when(F.col("event") == F.lit(m.event_type), F.col("count"))).cast("long").alias(m.name)
-        for m in TRAFFIC_METRICS
-    ]
-    agg = distinct.groupBy(
+    keyed = distinct.select(
         parse_int_id("app").alias("application_id"), parse_int_id("site").alias("site_id"),
-        F.col("timestamp").alias("traffic_date"),
-    ).agg(*sums)
-    return agg.withColumn("record_type_id", F.lit(1)).select(*REPORT_SCHEMA.fieldNames())
+        F.col("timestamp").alias("traffic_date"), "event", "count", "received_at",
+    )
+    return keyed.groupBy("application_id", "site_id", "traffic_date").applyInPandasWithState(
+        _traffic_sums(lateness_days), REPORT_SCHEMA, _TRAFFIC_STATE, "update",
+        GroupStateTimeout.EventTimeTimeout,
+    )
 
 
 # --------------------------------------------------------------------------

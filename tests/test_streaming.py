@@ -189,3 +189,24 @@ def test_line_ingest_lands_events_and_quarantines_bad_lines(spark, scratch):
     assert compare_rows(got, expected) is None
     bad = spark.read.parquet(*committed_batch_dirs(spark, f"{scratch}/quarantine")).collect()
     assert sorted(r.value for r in bad) == sorted(['{"event": "Main', '{"count": "2"}'])
+
+
+def test_live_traffic_drops_state_of_old_days(spark, scratch):
+    from sitepulse.schema import MESSAGE_SCHEMA
+
+    src = f"{scratch}/src"
+    day1, day11 = dt.datetime(2024, 3, 1, 12), dt.datetime(2024, 3, 11, 12)
+    # Made-up records: one day's traffic, then traffic ten days later.
+    for i, when in enumerate([day1, day11]):
+        rows = [("ui-events", 0, i * 10 + k, when,  None,
+                 f'{{"event": "MainEntry", "site": "{k}", "app": "1", "count": 1, '
+                 f'"timestamp": "{when.date().isoformat()}"}}') for k in range(3)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    q = live.start_view(live.live_traffic_updates(message_file_stream(spark, src, 1)), f"{scratch}/table",
+                        f"{scratch}/ck", available_now=True)
+    q.awaitTermination()
+    state_rows = [op["numRowsTotal"] for p in [q.lastProgress] for op in p["stateOperators"]
+                  if "applyInPandasWithState" in op["operatorName"] or "flatMapGroups" in op["operatorName"].lower()]
+    assert state_rows == [3]
+    got = read_current(spark, f"{scratch}/table", REPORT_KEYS, REPORT_SCHEMA).collect()
+    assert len(got) == 6 and all(r.session_count == 1 for r in got)
