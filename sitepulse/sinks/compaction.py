@@ -45,13 +45,15 @@ def _sql_literal(value) -> str:
 
 def compact_table(spark: SparkSession, table: str, location: str, target_file_mb: int = 128,
                   partition_cols: Sequence[str] = ("eventType", "eventDate")) -> str:
-    """Compact every partition of ``table``; returns the folder holding the new files.
+    """Compact the fragmented partitions of ``table``; returns the folder holding the new files.
 
-    The number of files of a partition is ``ceil(bytes / target)``, with bytes
+    A partition's target is ``ceil(bytes / target_file_mb)`` files, with bytes
     estimated from the table's file size and the partition's share of rows.
-    Rows are spread over a partition's files by their position in the scan,
-    so a partition holding a third of the lake, or millions of copies of one
-    row, still splits evenly across tasks.
+    Only partitions holding more files than their target are rewritten, so
+    repeated runs over a long history touch only new, fragmented days. Rows
+    are spread over a partition's files by their position in the scan, so a
+    partition holding a third of the lake, or millions of copies of one row,
+    still splits evenly across tasks.
     """
     cols = list(partition_cols)
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS NOSCAN")
@@ -59,14 +61,21 @@ def compact_table(spark: SparkSession, table: str, location: str, target_file_mb
     lake = spark.table(table)
     # One row per partition: the catalog already lists every partition on the
     # driver, so this list is bounded by metadata the driver holds anyway.
-    counts = lake.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).collect()
+    counts = lake.select(*cols, F.input_file_name().alias("_file")).groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_distinct("_file").alias("_now")
+    ).collect()
     total_rows = sum(r["_rows"] for r in counts)
     if total_rows == 0:
         return ""
     bytes_per_row = total_bytes / total_rows
     target = target_file_mb * 1024 * 1024
-    plan = [tuple(r[c] for c in cols) + (max(1, math.ceil(r["_rows"] * bytes_per_row / target)),)
-            for r in counts]
+    plan = []
+    for r in counts:
+        want = max(1, math.ceil(r["_rows"] * bytes_per_row / target))
+        if r["_now"] > want:
+            plan.append(tuple(r[c] for c in cols) + (want,))
+    if not plan:
+        return ""
     schema = ", ".join(f"_p_{f.name} {f.dataType.simpleString()}" for f in lake.schema.fields
                        if f.name in cols) + ", _files long"
     files = spark.createDataFrame(plan, schema)

@@ -161,3 +161,12 @@ def test_order_state_table_is_incremental_and_rerun_safe(spark, data_dir, scratc
     got = [tuple(r) for r in orders.read_order_state(spark, path).collect()]
     expected = [tuple(r) for r in orders.latest_order_state(rows).collect()]
     assert compare_rows(got, expected) is None
+
+
+def test_compaction_skips_compact_partitions(spark, data_dir, scratch):
+    lake_root = f"{scratch}/lake"
+    lake.write_lake(tables.ui_lake(spark, f"{data_dir}/sf0.001"), lake_root)
+    table = f"lake_{uuid.uuid4().hex[:8]}"
+    compaction.register_lake_table(spark, table, lake_root)
+    assert max(r.files for r in compaction.partition_file_counts(spark, table).collect()) == 1
+    assert compaction.compact_table(spark, table, lake_root, target_file_mb=1) == ""
