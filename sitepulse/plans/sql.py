@@ -1,4 +1,4 @@
-"""Shared fragments of the DuckDB reference SQL kept beside each job."""
+"""Shared fragments of the DuckDB check SQL kept beside each job."""
 
 from __future__ import annotations
 

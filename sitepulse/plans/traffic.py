@@ -153,7 +153,7 @@ def tolerant_partition_scan_job(spark: SparkSession, root: str,
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Check SQL (DuckDB)
 # --------------------------------------------------------------------------
 
 def _metric_sql(event_type: str, alias: str, dedup: bool) -> str:

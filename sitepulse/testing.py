@@ -1,4 +1,4 @@
-"""Helpers for checking jobs: run reference SQL in DuckDB and compare row multisets."""
+"""Helpers for checking jobs: run check SQL in DuckDB and compare row multisets."""
 
 from __future__ import annotations
 

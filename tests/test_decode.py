@@ -9,7 +9,7 @@ from sitepulse.plans import ingest
 from sitepulse.schema import EVENT_FIELDS
 from sitepulse.sources import tables
 from sitepulse.testing import compare_rows
-from tests import decode_reference as ref
+from tests import plain_decoder as ref
 
 POS = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -23,7 +23,7 @@ def _positions(spark, root):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_decode_matches_reference(spark, data_dir, folder):
+def test_decode_matches_plain_rules(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     positions = _positions(spark, root)
     expected_events, expected_bad = [], set()
@@ -55,7 +55,7 @@ def test_every_position_is_decoded_or_quarantined(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_event_dates_match_reference(spark, data_dir, folder):
+def test_event_dates_match_plain_rules(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     expected = []
     for pos, r in _positions(spark, root).items():
@@ -66,7 +66,7 @@ def test_event_dates_match_reference(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_text_lines_match_reference(spark, data_dir, folder):
+def test_text_lines_match_plain_rules(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     expected = []
     for r in tables.ui_messages(spark, root).where("value is not null").collect():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.dates import floor_instant, iso_text_to_utc_date, month_start, utc_date, week_start
 from sitepulse.functions.ids import parse_int_id
-from tests import decode_reference as ref
+from tests import plain_decoder as ref
 
 _WS = " \t\n\r\x0b\x0c"
 

@@ -116,6 +116,7 @@ def test_null_site_upserted_twice_gives_one_row(spark, scratch):
 
 def test_upsert_replaces_values_and_keeps_other_rows(spark, scratch):
     path = f"{scratch}/report"
+    # Made-up stored report rows, with a repeated key and another record type.
     stored = spark.createDataFrame([
         (3, 20, 1, TODAY, 1, 1, 1, 1, 1), (3, 20, 2, TODAY, 9, 9, 9, 9, 9),
         (3, 21, 1, TODAY, 7, None, None, None, None), (3, 21, 1, TODAY, 7, None, None, None, None),
@@ -132,6 +133,7 @@ def test_upsert_replaces_values_and_keeps_other_rows(spark, scratch):
 
 
 def test_upsert_rejects_repeated_keys(spark, scratch):
+    # Made-up new rows that repeat one key.
     new = spark.createDataFrame([(3, 20, 1, TODAY, 1, None, None, None, None)] * 2, REPORT_SCHEMA)
     try:
         upsert_partitioned(spark, new, f"{scratch}/report")

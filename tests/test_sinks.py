@@ -53,6 +53,7 @@ def test_orders_of_one_day_share_a_partition(spark, scratch):
 
 
 def test_only_marked_landing_folders_are_read(spark, scratch):
+    # Made-up landing batches.
     df = spark.createDataFrame([("MainEntry",)], "event string")
     df.write.parquet(f"{scratch}/landing/batch_id=1")
     df.write.parquet(f"{scratch}/landing/batch_id=2")
@@ -80,6 +81,7 @@ def test_compaction_keeps_rows_and_bounds_files(spark, data_dir, scratch):
 def test_jdbc_upsert_is_rerun_safe_and_keeps_values_as_data(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     report.create_jdbc_table(spark, url, "traffic_report")
+    # Made-up stored and new report rows.
     stored = spark.createDataFrame([
         (3, 20, 1, DAY, 1, 1, 1, 1, 1), (3, 20, 1, DAY, 2, 2, 2, 2, 2),
         (None, 21, 1, DAY, 4, None, None, None, None), (3, 22, 1, DAY, 7, None, None, None, None),
@@ -110,6 +112,7 @@ def test_jdbc_values_with_quotes_travel_as_data(spark):
 
 
 def test_committed_scan_excludes_other_streams_and_unknown_batches(spark):
+    # Made-up landed rows and batch registry.
     landed = spark.createDataFrame(
         [("MainEntry",) + (None,) * 16 + (b,) for b in (1, 2, 3, 4)], LANDED_SCHEMA)
     batches = spark.createDataFrame(
@@ -141,6 +144,7 @@ def test_ad_report_upsert_replaces_by_key(spark, data_dir, scratch):
 def test_null_safe_full_outer_join(spark):
     from sitepulse.operators.align import full_outer_join_keys
 
+    # Made-up keyed rows.
     left = spark.createDataFrame([(None, 1, 10), (2, 2, 20)], "a int, b int, x int")
     right = spark.createDataFrame([(None, 1, 100), (3, 3, 300)], "a int, b int, y int")
     got = sorted((tuple(r) for r in full_outer_join_keys(left, right, ["a", "b"]).collect()), key=str)

@@ -169,7 +169,7 @@ def test_activity_sessions_equal_batch(spark, data_dir, scratch):
 
 
 def test_line_ingest_lands_events_and_quarantines_bad_lines(spark, scratch):
-    from tests import decode_reference as ref
+    from tests import plain_decoder as ref
 
     # Made-up text lines, one record per line, with a blank and a broken line.
     lines = ['{"event": "MainEntry", "site": 7, "count": 2, "timestamp": "2024-03-30"}', "",
