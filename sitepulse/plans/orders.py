@@ -81,8 +81,8 @@ def update_order_state(spark: SparkSession, new_rows: DataFrame, state_path: str
         rows = incoming.select(*cols)
     merged = latest_order_state(rows).withColumn("state_bucket", bucket)
     stage = new_work_dir(spark, "order-state-stage")
-    merged.repartition("state_bucket").write.partitionBy("state_bucket").parquet(stage)
-    (spark.read.parquet(stage).repartition("state_bucket").write.mode("overwrite")
+    merged.hint("rebalance", "state_bucket").write.partitionBy("state_bucket").parquet(stage)
+    (spark.read.parquet(stage).hint("rebalance", "state_bucket").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("state_bucket").parquet(state_path))
 
 
