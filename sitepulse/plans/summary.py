@@ -103,7 +103,7 @@ def organise_stream_landing(spark: SparkSession, landing_root: str, lake_root: s
 
 
 def end_to_end(spark: SparkSession, messages: DataFrame, landed: DataFrame, batches: DataFrame,
-               work: dict[str, str], as_of: str | dt.date) -> None:
+               work: dict[str, str], as_of: str | dt.date, state_partitions: int | None = None) -> None:
     """Ingest stream records, organise every committed batch, then refresh the report.
 
     ``work`` names the folders: ``landing``, ``quarantine``, ``checkpoint``,
@@ -111,7 +111,8 @@ def end_to_end(spark: SparkSession, messages: DataFrame, landed: DataFrame, batc
     batches) and ``report``. Every stage is replay-safe, so rerunning the whole
     chain with no new input leaves the lake and the report unchanged.
     """
-    run_ingest_to_end(spark, messages, work["landing"], work["quarantine"], work["checkpoint"])
+    run_ingest_to_end(spark, messages, work["landing"], work["quarantine"], work["checkpoint"],
+                      state_partitions=state_partitions)
     organise_ui_events(spark, landed, batches, work["lake"], work["ledger"])
     organise_stream_landing(spark, work["landing"], work["lake"], work["stream_ledger"])
     daily_traffic_summary(spark, work["lake"], work["report"], as_of)

@@ -64,16 +64,37 @@ def land_micro_batch(batch: DataFrame, batch_id: int, landing_root: str, quarant
         decoded.unpersist()
 
 
+def start_with_state_partitions(stream, state_partitions: int | None) -> StreamingQuery:
+    """Start a stream writer, fixing the number of state partitions when given.
+
+    A stateful query keeps its state in ``spark.sql.shuffle.partitions``
+    partitions, and its checkpoint pins that number for good. Size it to the
+    cluster (and the state) rather than inherit a session default; the setting
+    is applied only while the query starts.
+    """
+    if state_partitions is None:
+        return stream.start()
+    spark = SparkSession.getActiveSession()
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return stream.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
 def start_ingest(messages: DataFrame, landing_root: str, quarantine_root: str, checkpoint: str,
                  topics: str | Iterable[str] = DEFAULT_TOPICS, processing_time: str | None = "5 minutes",
                  available_now: bool = False, dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
-                 batch_writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+                 batch_writer: Callable[[DataFrame, int], None] | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Start the ingest query over a stream of records.
 
     The default trigger runs a micro-batch every five minutes;
     ``available_now`` processes what is available and stops (for catch-up runs
     and tests). ``batch_writer`` replaces :func:`land_micro_batch`, for
-    example to add a notification after each batch.
+    example to add a notification after each batch. ``state_partitions`` sizes
+    the position deduplication state (see :func:`start_with_state_partitions`).
     """
     records = distinct_records(messages, topics, dedup_horizon)
     writer = batch_writer or (lambda df, bid: land_micro_batch(df, bid, landing_root, quarantine_root))
@@ -82,15 +103,16 @@ def start_ingest(messages: DataFrame, landing_root: str, quarantine_root: str, c
         stream = stream.trigger(availableNow=True)
     elif processing_time:
         stream = stream.trigger(processingTime=processing_time)
-    return stream.start()
+    return start_with_state_partitions(stream, state_partitions)
 
 
 def run_ingest_to_end(spark: SparkSession, messages: DataFrame, landing_root: str, quarantine_root: str,
                       checkpoint: str, topics: str | Iterable[str] = DEFAULT_TOPICS,
-                      batch_writer: Callable[[DataFrame, int], None] | None = None) -> None:
+                      batch_writer: Callable[[DataFrame, int], None] | None = None,
+                      state_partitions: int | None = None) -> None:
     """Process every available record, then stop (a catch-up run)."""
     q = start_ingest(messages, landing_root, quarantine_root, checkpoint, topics,
-                     available_now=True, batch_writer=batch_writer)
+                     available_now=True, batch_writer=batch_writer, state_partitions=state_partitions)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))

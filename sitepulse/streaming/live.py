@@ -24,7 +24,7 @@ from sitepulse.functions.ids import parse_int_id
 from sitepulse.operators.metrics import TRAFFIC_METRICS
 from sitepulse.schema import DEFAULT_TOPICS, EVENT_FIELDS, POSITION_COLUMNS, REPORT_KEYS, REPORT_SCHEMA
 from sitepulse.sinks.keyed import write_changes
-from sitepulse.streaming.ingest import distinct_records
+from sitepulse.streaming.ingest import distinct_records, start_with_state_partitions
 
 POSITION = list(POSITION_COLUMNS)
 
@@ -224,18 +224,23 @@ def activity_session_updates(messages: DataFrame, topics: str | Iterable[str] =
 
 
 def start_view(updates: DataFrame, table_root: str, checkpoint: str, available_now: bool = False,
-               processing_time: str = "1 minute") -> StreamingQuery:
-    """Run an update-mode view into its keyed table."""
+               processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
+    """Run an update-mode view into its keyed table.
+
+    ``state_partitions`` sizes the view's state; the first start pins it in
+    the checkpoint.
+    """
     w = (updates.writeStream.outputMode("update")
          .foreachBatch(lambda df, bid: write_changes(df, bid, table_root))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return w.start()
+    return start_with_state_partitions(w, state_partitions)
 
 
-def run_view_to_end(updates: DataFrame, table_root: str, checkpoint: str) -> None:
+def run_view_to_end(updates: DataFrame, table_root: str, checkpoint: str,
+                    state_partitions: int | None = None) -> None:
     """Process every available record into the view's table, then stop."""
-    q = start_view(updates, table_root, checkpoint, available_now=True)
+    q = start_view(updates, table_root, checkpoint, available_now=True, state_partitions=state_partitions)
     q.awaitTermination()
 
 
