@@ -247,7 +247,7 @@ SITE_KEY_VARIANTS_SQL = (
     "WHERE site_id IS NOT NULL GROUP BY 1"
 )
 BATCH_COMMIT_AUDIT_SQL = (
-    "SELECT b.batch_id, b.stream, b.written_at, b.committed, "
+    "SELECT b.batch_id, b.stream, timezone('UTC', b.written_at) AS written_at, b.committed, "
     "CAST(COALESCE(CASE WHEN b.stream = 'ui' THEN u.n WHEN b.stream = 'orders' THEN o.n END, 0) "
     "AS BIGINT) AS rows FROM landing_batches b "
     "LEFT JOIN (SELECT batch_id, COUNT(*) AS n FROM ui_landed GROUP BY 1) u ON u.batch_id = b.batch_id "

@@ -126,6 +126,7 @@ def approx_ingest_lag_quantiles_job(spark: SparkSession, root: str) -> DataFrame
 
 
 KAFKA_VALUE_DECODE_SQL = (
-    "SELECT DISTINCT topic, kafka_partition, kafka_offset, received_at, value FROM ui_messages "
+    "SELECT DISTINCT topic, kafka_partition, kafka_offset, timezone('UTC', received_at) AS received_at, "
+    "value FROM ui_messages "
     "WHERE topic IN ('ui-events', 'ui-events-mobile')"
 )

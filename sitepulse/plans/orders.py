@@ -220,12 +220,12 @@ ORDER_LATEST_STATE_SQL = (
     "last AS (SELECT order_id, MAX(batch_id) AS batch_id, MIN(\"createdAt\") AS created FROM o GROUP BY 1) "
     "SELECT o.order_id, MAX(o.site) AS site, MAX(o.app) AS app, MAX(o.uuid) AS uuid, "
     "MAX(o.amount) AS amount, MAX(o.currency) AS currency, MAX(o.status) AS status, "
-    "ANY_VALUE(last.created) AS \"createdAt\", last.batch_id FROM o JOIN last "
+    "timezone('UTC', ANY_VALUE(last.created)) AS \"createdAt\", last.batch_id FROM o JOIN last "
     "ON o.order_id = last.order_id AND o.batch_id = last.batch_id GROUP BY o.order_id, last.batch_id"
 )
 DAILY_ORDER_SUMMARY_SQL = (
     f"SELECT {int_id_sql('site')} AS site_id, {int_id_sql('app')} AS application_id, "
-    "CAST(timezone('UTC', \"createdAt\") AS DATE) AS order_date, "
+    "CAST(\"createdAt\" AS DATE) AS order_date, "
     "upper(regexp_replace(currency, '^\\s+|\\s+$', '', 'g')) AS currency, COUNT(*) AS orders, "
     "COUNT(*) FILTER (WHERE status = 'paid') AS paid_orders, "
     "CAST(SUM(amount) FILTER (WHERE status = 'paid') AS DECIMAL(22, 2)) AS paid_amount "
@@ -246,7 +246,7 @@ ORDER_SESSION_CONVERSION_SQL = (
     "\"timestamp\" AS traffic_date, CAST(SUM(\"count\") AS BIGINT) AS session_count FROM ui_lake "
     "WHERE event = 'MainEntry' GROUP BY 1, 2, 3 HAVING SUM(\"count\") > 0), "
     f"p AS (SELECT {int_id_sql('site')} AS site_id, {int_id_sql('app')} AS application_id, "
-    "CAST(timezone('UTC', \"createdAt\") AS DATE) AS traffic_date, COUNT(*) AS paid_orders, "
+    "CAST(\"createdAt\" AS DATE) AS traffic_date, COUNT(*) AS paid_orders, "
     f"SUM(amount) AS paid_amount FROM ({ORDER_LATEST_STATE_SQL}) o WHERE status = 'paid' GROUP BY 1, 2, 3) "
     "SELECT s.site_id, s.application_id, s.traffic_date, s.session_count, "
     "CAST(COALESCE(p.paid_orders, 0) AS BIGINT) AS paid_orders, p.paid_amount, "
