@@ -9,7 +9,7 @@ state, so results do not depend on micro-batch boundaries or restarts.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sitepulse.functions.dates import utc_date
 from sitepulse.functions.decode import explode_events, with_decoded
 from sitepulse.functions.ids import parse_int_id
-from sitepulse.operators.metrics import TRAFFIC_METRICS
+from sitepulse.operators.metrics import DAILY_TRAFFIC, ReportSpec, ad_traffic_spec
 from sitepulse.schema import DEFAULT_TOPICS, EVENT_FIELDS, POSITION_COLUMNS, REPORT_KEYS, REPORT_SCHEMA
 from sitepulse.sinks.keyed import write_changes
 from sitepulse.streaming.ingest import distinct_records, start_with_state_partitions
@@ -41,19 +41,19 @@ def _events(messages: DataFrame, topics, horizon: str) -> DataFrame:
 LIVE_TRAFFIC_KEYS = REPORT_KEYS
 
 
-_TRAFFIC_STATE = T.StructType([T.StructField(m.name, T.LongType()) for m in TRAFFIC_METRICS])
 _DAY_MS = 86_400_000
 
 
-def _traffic_sums(lateness_days: int):
-    names = [m.name for m in TRAFFIC_METRICS]
-    types = [m.event_type for m in TRAFFIC_METRICS]
+def _report_sums(spec: ReportSpec, columns: list[str], lateness_days: int):
+    names = [m.name for m in spec.metrics]
+    types = [m.event_type for m in spec.metrics]
+    key_names = spec.key_names
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        app, site, day = key
         if state.hasTimedOut:
             state.remove()
             return
+        keys = dict(zip(key_names, key))
         sums = list(state.get) if state.exists else [None] * len(names)
         for pdf in batches:
             for i, t in enumerate(types):
@@ -62,55 +62,82 @@ def _traffic_sums(lateness_days: int):
                     sums[i] = (sums[i] or 0) + int(vals.astype("int64").sum())
         state.update(tuple(sums))
         # No event of this day counts once arrivals are past its lateness limit.
-        day_ms = (pd.Timestamp(day) - pd.Timestamp("1970-01-01")) // pd.Timedelta(milliseconds=1)
+        day_ms = (pd.Timestamp(keys["traffic_date"]) - pd.Timestamp("1970-01-01")) // pd.Timedelta(milliseconds=1)
         expire = int(day_ms + (lateness_days + 1) * _DAY_MS)
         state.setTimeoutTimestamp(max(expire, int(state.getCurrentWatermarkMs()) + 1))
-        yield pd.DataFrame([(app, site, 1, day, *sums)], columns=list(REPORT_SCHEMA.fieldNames()))
+        row = {**keys, **dict(zip(names, sums)), "record_type_id": 1}
+        yield pd.DataFrame([[row[c] for c in columns]], columns=columns)
 
     return step
 
 
-def live_traffic_updates(messages: DataFrame, topics: str | Iterable[str] = DEFAULT_TOPICS,
-                         lateness_days: int = 2, dedup_horizon: str = "5 days") -> DataFrame:
-    """Streaming daily traffic metrics (update mode).
-
-    An event counts when its day is at most ``lateness_days`` before the UTC
-    day of its arrival. Sessions count every event; the other four metrics
-    count each distinct 17-field event once, through a streaming
-    deduplication whose state expires ``dedup_horizon`` after arrival. The
-    horizon exceeds the lateness limit, so a copy arriving after its state
-    expired is already too late to count.
-
-    The sums per (application, site, day) are kept in keyed state that times
-    out once the arrival-time watermark passes the day's lateness limit, so
-    state for old days is dropped. Only one micro-batch's events of a key
-    meet in one Python call.
+def live_report_updates(messages: DataFrame, spec: ReportSpec, columns: Sequence[str],
+                        topics: str | Iterable[str] = DEFAULT_TOPICS, lateness_days: int = 2,
+                        dedup_horizon: str = "5 days") -> DataFrame:
+    """A daily metric report kept current from the record stream (update mode).
+
+    ``spec`` is any report of :mod:`sitepulse.operators.metrics` keyed by
+    ``traffic_date``; ``columns`` orders the output, with ``record_type_id``
+    set to 1. An event counts when its day is at most ``lateness_days``
+    before the UTC day of its arrival. Deduplicated metrics count each
+    distinct 17-field event once, through a streaming deduplication whose
+    state expires ``dedup_horizon`` after arrival; the horizon exceeds the
+    lateness limit, so a copy arriving after its state expired is already
+    too late to count. The sums per key live in keyed state that times out
+    once the arrival-time watermark passes the day's lateness limit, so state
+    for old days is dropped. Only one micro-batch's events of a key meet in
+    one Python call.
     """
-    types = [m.event_type for m in TRAFFIC_METRICS]
+    types = [m.event_type for m in spec.metrics]
     events = _events(messages, topics, dedup_horizon).where(
         F.col("event").isin(*types)
         & F.col("timestamp").isNotNull()
         & (F.col("timestamp") >= F.date_sub(utc_date("received_at"), lateness_days))
     )
-    plain = [m.event_type for m in TRAFFIC_METRICS if not m.dedup]
+    plain = [m.event_type for m in spec.metrics if not m.dedup]
     # Events counted raw keep their position in the key, so they never collapse.
-    unique_tag = F.when(
-        F.col("event").isin(*plain),
-        F.concat_ws(":", *[F.col(c).cast("string") for c in POSITION], F.col("element_index").cast("string")),
-    )
+    position = F.concat_ws(":", *[F.col(c).cast("string") for c in POSITION], F.col("element_index").cast("string"))
+    unique_tag = F.when(F.col("event").isin(*plain), position) if plain else F.lit(None).cast("string")
     distinct = events.withColumn("_raw_tag", unique_tag).dropDuplicatesWithinWatermark(
         [*EVENT_FIELDS, "_raw_tag"]
     )
-    keyed = distinct.select(
-        parse_int_id("app").alias("application_id"), parse_int_id("site").alias("site_id"),
-        F.col("timestamp").alias("traffic_date"), "event", "count", "received_at",
-    )
-    return keyed.groupBy("application_id", "site_id", "traffic_date").applyInPandasWithState(
-        _traffic_sums(lateness_days), REPORT_SCHEMA, _TRAFFIC_STATE, "update",
+    keyed = distinct.select(*[b().alias(n) for n, b in spec.keys], "event", "count", "received_at")
+    key_fields = {f.name: f for f in keyed.schema.fields}
+    out_fields = []
+    for c in columns:
+        if c in key_fields:
+            out_fields.append(T.StructField(c, key_fields[c].dataType, True))
+        elif c == "record_type_id":
+            out_fields.append(T.StructField(c, T.IntegerType(), True))
+        else:
+            out_fields.append(T.StructField(c, T.LongType(), True))
+    state = T.StructType([T.StructField(m.name, T.LongType()) for m in spec.metrics])
+    return keyed.groupBy(*spec.key_names).applyInPandasWithState(
+        _report_sums(spec, list(columns), lateness_days), T.StructType(out_fields), state, "update",
         GroupStateTimeout.EventTimeTimeout,
     )
 
 
+def live_traffic_updates(messages: DataFrame, topics: str | Iterable[str] = DEFAULT_TOPICS,
+                         lateness_days: int = 2, dedup_horizon: str = "5 days") -> DataFrame:
+    """The five daily traffic metrics kept current from the record stream."""
+    return live_report_updates(messages, DAILY_TRAFFIC, REPORT_SCHEMA.fieldNames(), topics,
+                               lateness_days, dedup_horizon)
+
+
+LIVE_AD_KEYS = ("application_id", "site_id", "content_ad_placement_id", "traffic_date")
+LIVE_AD_COLUMNS = ("application_id", "site_id", "content_ad_placement_id", "impression_count",
+                   "click_count", "record_type_id", "traffic_date")
+
+
+def live_ad_traffic_updates(messages: DataFrame, topics: str | Iterable[str] = DEFAULT_TOPICS,
+                            click_type: str = "AdClick", lateness_days: int = 2,
+                            dedup_horizon: str = "5 days") -> DataFrame:
+    """Daily ad impressions and clicks per placement kept current from the record stream."""
+    return live_report_updates(messages, ad_traffic_spec(click_type), LIVE_AD_COLUMNS, topics,
+                               lateness_days, dedup_horizon)
+
+
 # --------------------------------------------------------------------------
 # Ingest health per five minutes
 # --------------------------------------------------------------------------

@@ -210,3 +210,35 @@ def test_live_traffic_drops_state_of_old_days(spark, scratch):
     assert state_rows == [3]
     got = read_current(spark, f"{scratch}/table", REPORT_KEYS, REPORT_SCHEMA).collect()
     assert len(got) == 6 and all(r.session_count == 1 for r in got)
+
+
+def test_live_ad_traffic_equals_batch(spark, data_dir, scratch):
+    from pyspark.sql import types as T
+
+    root = f"{data_dir}/odd"
+    schema = T.StructType([
+        T.StructField("application_id", T.IntegerType()), T.StructField("site_id", T.IntegerType()),
+        T.StructField("content_ad_placement_id", T.IntegerType()), T.StructField("impression_count", T.LongType()),
+        T.StructField("click_count", T.LongType()), T.StructField("record_type_id", T.IntegerType()),
+        T.StructField("traffic_date", T.DateType()),
+    ])
+    got = _run_view(spark, root, scratch, live.live_ad_traffic_updates, live.LIVE_AD_KEYS, schema)
+    metric = {"AdImpression": 0, "AdClick": 1}
+    seen, sums = set(), defaultdict(lambda: [None] * 2)
+    for e in _decoded_events(spark, root):
+        if e.event not in metric or e.timestamp is None:
+            continue
+        if e.timestamp < e.received_at.date() - dt.timedelta(days=2):
+            continue
+        row = tuple(e[f] for f in EVENT_FIELDS)
+        if row in seen:
+            continue
+        seen.add(row)
+        key = (_int_id(e.app), _int_id(e.site), e.placementId, e.timestamp)
+        if e["count"] is not None:
+            i = metric[e.event]
+            sums[key][i] = (sums[key][i] or 0) + e["count"]
+        else:
+            sums[key]
+    expected = [(k[0], k[1], k[2], v[0], v[1], 1, k[3]) for k, v in sums.items()]
+    assert compare_rows([tuple(r) for r in got], expected) is None
