@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sitepulse.operators.metrics import TRAFFIC_METRICS, window_days
 from sitepulse.plans.traffic import recent_traffic
 from sitepulse.schema import LANDED_SCHEMA
-from sitepulse.sinks.lake import organise, organise_ui_events, read_lake, ui_partition_columns
+from sitepulse.sinks.lake import organise, organise_ui_events, read_lake, recover, ui_partition_columns
 from sitepulse.sinks.report import upsert_partitioned
 from sitepulse.sources.lake import read_partitions
 from sitepulse.streaming.ingest import run_ingest_to_end
@@ -90,13 +90,26 @@ def backfill(spark: SparkSession, lake_root: str, report_path: str, progress_roo
 
 
 def organise_stream_landing(spark: SparkSession, landing_root: str, lake_root: str, ledger_root: str) -> list[str]:
-    """Move finished stream landing batches (``batch_id=<id>`` folders) into the lake."""
+    """Move finished stream landing batches (``batch_id=<id>`` folders) into the lake.
+
+    Folder names are matched against the ledger first, so a run reads only
+    the batches it has not loaded yet, however long the landing history is.
+    """
+    from sitepulse.sinks.lake import read_ledger
     from sitepulse.sources.landing import committed_batch_dirs
 
-    dirs = committed_batch_dirs(spark, landing_root)
-    if not dirs:
+    by_id = {}
+    for d in committed_batch_dirs(spark, landing_root):
+        name = d.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith("batch_id="):
+            by_id[int(name.split("=", 1)[1])] = d
+    if not by_id:
         return []
-    rows = (spark.read.option("basePath", landing_root).parquet(*dirs)
+    listed = spark.createDataFrame([(i,) for i in by_id], "batch_id long")
+    new_ids = [r.batch_id for r in listed.join(read_ledger(spark, ledger_root), "batch_id", "left_anti").collect()]
+    if not new_ids:
+        return recover(spark, lake_root, ledger_root)
+    rows = (spark.read.option("basePath", landing_root).parquet(*[by_id[i] for i in sorted(new_ids)])
             .select(*[F.col(f.name).cast(f.dataType) for f in LANDED_SCHEMA.fields]))
     return organise(spark, rows, rows.select("batch_id").distinct(), lake_root, ledger_root,
                     ui_partition_columns())
