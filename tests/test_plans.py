@@ -41,3 +41,16 @@ def test_partitioned_lake_prunes_by_type_and_day(spark, data_dir, scratch):
 def test_top_sites_limits_rows_before_the_shuffle(spark, data_dir):
     plan = _plan(rollups.top_sites_by_sessions_job(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+def test_two_day_summary_opens_only_its_partitions(spark, data_dir, scratch):
+    from sitepulse.plans.summary import REPORT_TYPES
+    from sitepulse.sources.lake import read_partitions
+
+    write_lake(tables.ui_lake(spark, f"{data_dir}/sf0.001"), f"{scratch}/lake")
+    days = [dt.date(2024, 3, 28), dt.date(2024, 3, 29)]
+    events = read_partitions(spark, f"{scratch}/lake", [(t, d) for t in REPORT_TYPES for d in days])
+    files = events.inputFiles()
+    assert files
+    allowed = {f"eventType={t}/eventDate={d.isoformat()}" for t in REPORT_TYPES for d in days}
+    assert all(any(a in f for a in allowed) for f in files)
