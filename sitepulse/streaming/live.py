@@ -203,30 +203,50 @@ _SESSION_STATE = T.StructType([
 
 
 def _sessionise(gap: pd.Timedelta):
+    def runs(times, site):
+        """Sessions of sorted arrival times: runs with gaps of at most ``gap``."""
+        out, first, last, n = [], None, None, 0
+        for t in times:
+            if last is not None and t - last <= gap:
+                last, n = t, n + 1
+            else:
+                if last is not None:
+                    out.append((site, first, last, n))
+                first, last, n = t, t, 1
+        if last is not None:
+            out.append((site, first, last, n))
+        return out
+
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         site = key[0]
         if state.hasTimedOut:
             state.remove()
             return
-        times = pd.concat([b["received_at"] for b in batches], ignore_index=True).sort_values()
+        times = pd.concat([b["received_at"] for b in batches], ignore_index=True).sort_values().tolist()
         start = end = None
         n = 0
         if state.exists:
             start, end, n = state.get
             start, end = pd.Timestamp(start), pd.Timestamp(end)
-        rows = []
+        # Arrivals older than the open session by more than the gap form their own
+        # sessions and leave the open one untouched.
+        old = [t for t in times if start is not None and t < start - gap]
+        rows = runs(old, site)
         for t in times:
-            if end is not None and t - end <= gap and t >= start:
-                end, n = max(end, t), n + 1
-            elif end is not None and t < start and start - t <= gap:
+            if start is not None and t < start - gap:
+                continue
+            if end is None:
+                start, end, n = t, t, 1
+            elif t < start:
                 start, n = t, n + 1
+            elif t - end <= gap:
+                end, n = max(end, t), n + 1
             else:
-                if end is not None:
-                    rows.append((site, start, end, n))
+                rows.append((site, start, end, n))
                 start, end, n = t, t, 1
         rows.append((site, start, end, n))
         state.update((start.to_pydatetime(), end.to_pydatetime(), int(n)))
-        state.setTimeoutTimestamp(int((end + gap).timestamp() * 1000))
+        state.setTimeoutTimestamp(max(int((end + gap).timestamp() * 1000), int(state.getCurrentWatermarkMs()) + 1))
         yield pd.DataFrame(rows, columns=["site_id", "session_start", "session_end", "events"])
 
     return step

@@ -242,3 +242,23 @@ def test_live_ad_traffic_equals_batch(spark, data_dir, scratch):
             sums[key]
     expected = [(k[0], k[1], k[2], v[0], v[1], 1, k[3]) for k, v in sums.items()]
     assert compare_rows([tuple(r) for r in got], expected) is None
+
+
+def test_activity_sessions_keep_open_session_for_old_arrivals(spark, scratch):
+    from sitepulse.schema import MESSAGE_SCHEMA
+
+    src = f"{scratch}/src"
+    def at(h, m):
+        return dt.datetime(2024, 3, 31, h, m)
+
+    # Made-up records for one site: two micro-batches, the second with an old arrival.
+    for offset, times in [(0, [at(10, 0), at(10, 10)]), (10, [at(12, 0), at(8, 0)])]:
+        rows = [("ui-events", 0, offset + k, t, None, '{"event": "MainEntry", "site": "1"}')
+                for k, t in enumerate(times)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    q = live.start_view(live.activity_session_updates(message_file_stream(spark, src, 1)), f"{scratch}/t",
+                        f"{scratch}/ck", available_now=True, state_partitions=2)
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in read_current(spark, f"{scratch}/t", live.SESSION_KEYS,
+                                                live.SESSION_SCHEMA).collect())
+    assert got == [(1, at(8, 0), at(8, 0), 1), (1, at(10, 0), at(10, 10), 2), (1, at(12, 0), at(12, 0), 1)]
