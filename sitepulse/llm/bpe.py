@@ -23,8 +23,8 @@ from sitepulse.llm.words import pieces, span_hashes, text_bytes
 from sitepulse.session import table_path
 
 LEXICON_WORDS = 20_000
-CACHED_WORDS = 400_000
-PIECE_BYTES = 1 << 21
+CACHED_WORDS = 200_000
+PIECE_BYTES = 1 << 20
 MERGED_AT_ONCE = 2048
 VOCABULARY_FILE = "byte_bpe_50k.json"
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
