@@ -92,7 +92,14 @@ def _with_elements(df: DataFrame, value_col: str) -> DataFrame:
     record instead of inlining the parse into every expression that uses it.
     """
     trimmed = df.withColumn("_t", strip_space(value_col))
-    parsed = trimmed.withColumn("_v", F.try_parse_json("_t")).withColumn("_c", F.substring("_t", 1, 1))
+    # The parser ignores what follows a complete value. So the text is parsed as the first element of an
+    # array that ends in the text's own hash, which shows whether the whole text was one value.
+    check = F.xxhash64("_t")
+    framed = trimmed.withColumn("_f", F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), "_t", F.lit(","), check.cast("string"), F.lit("]"))), "$", "array<variant>"))
+    parsed = framed.withColumn("_v", F.when(
+        (F.size("_f") == 2) & (F.try_variant_get(F.try_element_at("_f", F.lit(2)), "$", "long") == check),
+        F.try_element_at("_f", F.lit(1)))).withColumn("_c", F.substring("_t", 1, 1))
     shaped = parsed.withColumn(
         "_els",
         F.when(F.col("_c") == F.lit("{"), F.array("_v"))
@@ -103,7 +110,7 @@ def _with_elements(df: DataFrame, value_col: str) -> DataFrame:
         .when(F.col("_v").isNull(), F.lit("not valid JSON"))
         .when(F.col("_els").isNull(), F.lit("not a JSON object or array of objects")),
     )
-    return shaped.drop("_t", "_v", "_c")
+    return shaped.drop("_t", "_f", "_v", "_c")
 
 
 def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:

@@ -165,7 +165,9 @@ def recover(spark: SparkSession, lake_root: str, ledger_root: str) -> list[str]:
     """Finish runs that staged their rows completely but did not commit."""
     fs = _Fs(spark, ledger_root)
     pending = {d.split("=", 1)[1] for d in fs.list_dirs(_ledger_dir(ledger_root, "pending")) if "=" in d}
-    committed = {d.split("=", 1)[1] for d in fs.list_dirs(_ledger_dir(ledger_root, "committed")) if "=" in d}
+    # A stop while the ledger entry is written leaves its folder without the marker.
+    folder = _ledger_dir(ledger_root, "committed")
+    committed = {d.split("=", 1)[1] for d in fs.list_dirs(folder) if "=" in d and fs.exists(f"{folder}/{d}/_SUCCESS")}
     finished = []
     for run_id in sorted(pending - committed):
         stage = f"{lake_root.rstrip('/')}/_staging/{run_id}"

@@ -40,12 +40,14 @@ def read_partitions(spark: SparkSession, lake_root: str,
     """Read named partitions of a lake folder laid out as
     ``eventType=<t>/eventDate=<d>``, skipping those that do not exist.
 
+    Characters that a folder name cannot hold are escaped as Spark writes them.
     The existence check is one metadata call per named partition. With no
     existing partition, the result is empty with the 18 landed columns.
     """
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
     paths = []
     for t, d in pairs:
-        p = f"{lake_root.rstrip('/')}/eventType={t}/eventDate={_as_date(d).isoformat()}"
+        p = f"{lake_root.rstrip('/')}/eventType={escape(t)}/eventDate={_as_date(d).isoformat()}"
         if path_exists(spark, p):
             paths.append(p)
     if not paths:

@@ -6,16 +6,19 @@ table). Each micro-batch is decoded once; its events are written to
 The file committer writes ``_SUCCESS`` only after every file of the batch
 exists, and committed-batch scans read only folders carrying it.
 
-Exactly once: the checkpoint records which micro-batch ids are done, and a
-restarted query re-runs an unfinished micro-batch with the same id and the
-same records, overwriting that id's folders; nothing lands twice, even when a
-stop fell after the files were written but before the batch was marked done.
-A position read twice is dropped by a streaming deduplication on the position
-whose state is kept for ``dedup_horizon`` of arrival time.
+Exactly once: the checkpoint records which micro-batches are done, and a
+restarted query re-runs an unfinished one with the same id and the same
+records, overwriting that id's folders; nothing lands twice, even when a stop
+fell after the files were written but before the batch was marked done. Batch
+ids contain the checkpoint's own id, so several ingests can share a landing
+root. A position read again is dropped by comparing the micro-batch with the
+landed and quarantined positions in its offset range. No record is dropped for
+arriving late, however far behind the newest one it is.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sitepulse.functions.decode import bad_records, explode_events, with_decoded
 from sitepulse.schema import DEFAULT_TOPICS, POSITION_COLUMNS
 from sitepulse.sources.kafka import parse_topics
+from sitepulse.sources.landing import committed_batch_dirs
 
 POSITION = list(POSITION_COLUMNS)
 DEFAULT_DEDUP_HORIZON = "1 day"
@@ -37,14 +41,41 @@ def distinct_records(messages: DataFrame, topics: str | Iterable[str] = DEFAULT_
     On a stream the position state expires ``dedup_horizon`` after the
     record's arrival time; on a batch frame this is a plain deduplication.
     """
-    recs = messages.where(F.col("topic").isin(*parse_topics(topics))).select(
-        *POSITION, "received_at", F.col("value").cast("string").alias("value")
-    )
+    recs = topic_records(messages, topics)
     if recs.isStreaming:
         return recs.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(POSITION)
     return recs.dropDuplicates(POSITION)
 
 
+def topic_records(messages: DataFrame, topics: str | Iterable[str] = DEFAULT_TOPICS) -> DataFrame:
+    """Records of the listed topics with their position, arrival time and text; the key is dropped."""
+    return messages.where(F.col("topic").isin(*parse_topics(topics))).select(
+        *POSITION, "received_at", F.col("value").cast("string").alias("value")
+    )
+
+
+def landing_batch_id(spark: SparkSession, checkpoint: str, micro_batch: int) -> int:
+    """Id of a micro-batch's folders, unique among all checkpoints: the checkpoint's id, then the batch's number."""
+    found = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+    return (int(found.replace("-", "")[:8], 16) >> 1 << 32) + micro_batch
+
+
+def new_positions(batch: DataFrame, batch_id: int, roots: Iterable[str]) -> DataFrame:
+    """Each position of a micro-batch once, without those that other batches under ``roots`` hold.
+
+    Only stored positions in the micro-batch's offset range are read.
+    """
+    spark = batch.sparkSession
+    batch = batch.dropDuplicates(POSITION)
+    low, high = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+    for root in roots:
+        if low is not None and committed_batch_dirs(spark, root):
+            stored = spark.read.parquet(root).where(
+                (F.col("batch_id") != batch_id) & F.col("kafka_offset").between(low, high))
+            batch = batch.join(stored.select(POSITION), POSITION, "left_anti")
+    return batch
+
+
 def land_micro_batch(batch: DataFrame, batch_id: int, landing_root: str, quarantine_root: str) -> None:
     """Write one micro-batch: events to its landing folder, bad records to quarantine.
 
@@ -52,7 +83,7 @@ def land_micro_batch(batch: DataFrame, batch_id: int, landing_root: str, quarant
     after the micro-batch id, so a scan of the landing root carries the batch
     id as a column, and are overwritten on a replay.
     """
-    decoded = with_decoded(batch).persist()
+    decoded = with_decoded(new_positions(batch, batch_id, (landing_root, quarantine_root))).persist()
     try:
         events = explode_events(decoded, keep=POSITION)
         bad = bad_records(decoded, keep=POSITION + ["received_at", "value"])
@@ -85,7 +116,7 @@ def start_with_state_partitions(stream, state_partitions: int | None) -> Streami
 
 def start_ingest(messages: DataFrame, landing_root: str, quarantine_root: str, checkpoint: str,
                  topics: str | Iterable[str] = DEFAULT_TOPICS, processing_time: str | None = "5 minutes",
-                 available_now: bool = False, dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
+                 available_now: bool = False,
                  batch_writer: Callable[[DataFrame, int], None] | None = None,
                  state_partitions: int | None = None) -> StreamingQuery:
     """Start the ingest query over a stream of records.
@@ -94,10 +125,14 @@ def start_ingest(messages: DataFrame, landing_root: str, quarantine_root: str, c
     ``available_now`` processes what is available and stops (for catch-up runs
     and tests). ``batch_writer`` replaces :func:`land_micro_batch`, for
     example to add a notification after each batch. ``state_partitions`` sizes
-    the position deduplication state (see :func:`start_with_state_partitions`).
+    the state of a stream that keeps some (see :func:`start_with_state_partitions`).
     """
-    records = distinct_records(messages, topics, dedup_horizon)
-    writer = batch_writer or (lambda df, bid: land_micro_batch(df, bid, landing_root, quarantine_root))
+    records = topic_records(messages, topics)
+    land = batch_writer or (lambda df, bid: land_micro_batch(df, bid, landing_root, quarantine_root))
+
+    def writer(df: DataFrame, micro_batch: int) -> None:
+        land(df, landing_batch_id(df.sparkSession, checkpoint, micro_batch))
+
     stream = records.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if available_now:
         stream = stream.trigger(availableNow=True)
