@@ -16,8 +16,7 @@ from sitepulse.llm.decontaminate import find_contamination
 from sitepulse.llm.line_dedup import remove_boilerplate
 from sitepulse.llm.ngram_join import near_duplicates
 from sitepulse.llm.quality import THRESHOLD, fit_quality, quality_score
-from sitepulse.llm.tables import written
-from sitepulse.session import table_path
+from sitepulse.llm.tables import read_table, written
 
 # A document with more than this share of its words in benchmark passages goes as a whole.
 MAX_CONTAMINATED_SHARE = 0.5
@@ -31,7 +30,7 @@ def _with_text(row: str, text: str, columns: list[str]) -> Column:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    weights = fit_quality(docs, spark.read.parquet(table_path(root, "labels")))
+    weights = fit_quality(docs, read_table(spark, root, "labels"))
     return docs.where(quality_score(F.col("text"), weights) >= THRESHOLD)
 
 
@@ -50,7 +49,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut benchmark passages out of texts, and drop documents that mostly consist of them."""
-    found = find_contamination(docs, spark.read.parquet(table_path(root, "benchmark")))
+    found = find_contamination(docs, read_table(spark, root, "benchmark"))
     found = found.where(F.col("found.n_hit") <= MAX_CONTAMINATED_SHARE * F.col("found.n_words"))
     return found.select("doc", F.coalesce("found.clean_text", "doc.text").alias("text")).select(
         _with_text("doc", "text", docs.columns).alias("doc")).select("doc.*")
@@ -75,7 +74,7 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the documents table; each stage's result is written before the next one reads it."""
-    docs = spark.read.parquet(table_path(root, "documents"))
+    docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, root), name)
     return docs

@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm.lexicon import Lexicon, gather
+from sitepulse.llm.tables import read_table
 from sitepulse.llm.words import pieces, span_hashes, text_bytes
-from sitepulse.session import table_path
 
 LEXICON_WORDS = 20_000
 CACHED_WORDS = 200_000
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 MERGED_AT_ONCE = 2048
 VOCABULARY_FILE = "byte_bpe_50k.json"
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
@@ -34,7 +34,7 @@ _WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x2
 @lru_cache(1)
 def _character_kinds() -> np.ndarray:
     """For each code point: letter, number, white space or other."""
-    first = np.array([ord(unicodedata.category(chr(c))[0]) for c in range(0x110000)], np.uint8)
+    first = np.fromiter((ord(unicodedata.category(chr(c))[0]) for c in range(0x110000)), np.uint8, 0x110000)
     kinds = np.select([first == ord("L"), first == ord("N")], [_LETTER, _NUMBER], _OTHER).astype(np.uint8)
     kinds[_WHITE_SPACE] = _SPACE
     return kinds
@@ -306,7 +306,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, *, text_column: st
 def bpe_round_trip_job(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     vocabulary = load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    encoded = encode_documents(spark.read.parquet(table_path(root, "documents")).select("doc_id", "text"), vocabulary)
+    encoded = encode_documents(read_table(spark, root, "documents").select("doc_id", "text"), vocabulary)
     return encoded.select("doc.doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2(decode_ids(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitepulse.llm.tables import written
+from sitepulse.llm.tables import read_table, written
 from sitepulse.llm.words import ALPHANUMERIC, Words, find_words, gram_hashes, pieces, text_bytes
-from sitepulse.session import table_path
 
 WINDOW = 10
 BLOCK_CHARS = 8_000_000
@@ -142,8 +141,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, *, text_column: str =
 def benchmark_contamination_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document's words in benchmark passages, and which items they come from."""
     found = find_contamination(
-        spark.read.parquet(table_path(root, "documents")).select("doc_id", "text"),
-        spark.read.parquet(table_path(root, "benchmark")))
+        read_table(spark, root, "documents").select("doc_id", "text"),
+        read_table(spark, root, "benchmark"))
     return found.select("doc.doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
                         (F.col("found.n_hit") > 0).alias("contaminated"))

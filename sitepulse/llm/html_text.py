@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.session import table_path
+from sitepulse.llm.tables import read_table
 
 MAX_TRAINING_PAGES = 300
 EVIDENCE = 8.0
@@ -246,5 +246,5 @@ def extract_pages(pages: DataFrame, *, id_column: str = "page_id", html_column:
 
 def page_texts_job(spark: SparkSession, root: str) -> DataFrame:
     """Every page's address, main text and its length."""
-    found = extract_pages(spark.read.parquet(table_path(root, "pages")))
+    found = extract_pages(read_table(spark, root, "pages"))
     return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))

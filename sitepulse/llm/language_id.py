@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm.quality import is_held_out
+from sitepulse.llm.tables import read_table
 from sitepulse.llm.words import ALPHANUMERIC, Words, find_words, pieces
-from sitepulse.session import table_path
 
 SLOTS = 1 << 16
 MAX_TRAINING_ROWS = 8000
@@ -147,7 +147,7 @@ def language_spans(text: Column, model: LanguageModel) -> Column:
     def label(texts: pa.Array, has_letters: pa.Array) -> pa.Array:
         out, letters = [], iter(has_letters.to_pylist())
         names = model.languages
-        for piece in pieces(texts, 1 << 23):
+        for piece in pieces(texts, 1 << 21):
             words = find_words(piece, ALPHANUMERIC)
             labels = model.label_words(words)
             sizes = words.ends - words.starts
@@ -168,7 +168,7 @@ def language_spans(text: Column, model: LanguageModel) -> Column:
 
 def document_languages_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document's language and how much of the text is in it."""
-    docs = spark.read.parquet(table_path(root, "documents"))
+    docs = read_table(spark, root, "documents")
     model = fit_languages(docs.where(~is_held_out(F.col("doc_id"))))
     found = docs.select("doc_id", language_spans(F.col("text"), model).alias("found"))
     return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm.license_texts import FULL_TEXTS, NAMES, STATEMENTS
-from sitepulse.session import table_path
+from sitepulse.llm.tables import read_table
 
 # Spellings that mean the same in a licence, as whole words of a canonical text.
 SPELLINGS = {
@@ -84,4 +84,4 @@ def scan_licenses(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
 
 def license_scan_job(spark: SparkSession, root: str) -> DataFrame:
     """The known licences in every document."""
-    return scan_licenses(spark.read.parquet(table_path(root, "documents")))
+    return scan_licenses(read_table(spark, root, "documents"))

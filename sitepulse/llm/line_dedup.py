@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm.tables import written
-from sitepulse.session import table_path
+from sitepulse.llm.tables import read_table, written
 
 MAX_RATIO = 0.01
 MIN_PAGES = 10
@@ -70,5 +69,5 @@ def remove_boilerplate(docs: DataFrame, *, site_column: str = "source", text_col
 
 def site_boilerplate_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document without its source's boilerplate lines: doc_id, text, n_lines, n_dropped."""
-    found = remove_boilerplate(spark.read.parquet(table_path(root, "documents")))
+    found = remove_boilerplate(read_table(spark, root, "documents"))
     return found.select("page.doc_id", "text", "n_lines", "n_dropped")

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitepulse.session import table_path
+from sitepulse.llm.tables import read_table
+
 
 DIMENSIONS = 8  # even, for the closed form of the chi-square distribution
 CONFIDENCE = 0.9
@@ -145,4 +146,4 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, *, id_column: str =
 
 def nearest_neighbours_job(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
-    return nearest_neighbours(spark.read.parquet(table_path(root, "embeddings")), F.col("vec_id") % 20 == 0)
+    return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)

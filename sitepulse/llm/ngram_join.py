@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 
 from sitepulse.llm.components import connected_components
 from sitepulse.llm.signature_tree import SignatureTree
-from sitepulse.llm.tables import written
+from sitepulse.llm.tables import read_table, written
 from sitepulse.llm.words import mix, shingle_sets
-from sitepulse.session import table_path
 
 TOKENS_PER_KEY = 7
 MISS = 1e-8
@@ -168,4 +167,4 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
 
 def near_duplicate_groups_job(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85% of their runs of four words."""
-    return near_duplicates(spark.read.parquet(table_path(root, "documents")), words=4, percent=85)
+    return near_duplicates(read_table(spark, root, "documents"), words=4, percent=85)

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitepulse.llm.tables import read_table
 from sitepulse.llm.words import NON_SPACE, find_words, mix, pieces
-from sitepulse.session import table_path
 
 SLOTS = 1 << 18
 MAX_TRAINING_ROWS = 6000
@@ -41,7 +41,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Feature slots of all words, ``KINDS`` for each, and each text's first word."""
     words = find_words(texts, NON_SPACE)
     if not len(words.hashes):
-        return np.zeros((0, KINDS), np.int64), words.first
+        return np.zeros((0, KINDS), np.int32), words.first
     shape = np.bitwise_or.reduceat(_character_kinds()[words.data], words.starts).astype(np.uint64)
     before = np.zeros(len(shape), np.int64)
     before[1:] = np.arange(len(shape) - 1)
@@ -55,7 +55,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words.hashes, mix(words.hashes * np.uint64(3) + word_before), mix(shape + np.uint64(1000)),
         mix(shape * np.uint64(512) + shape_before + np.uint64(1 << 20)), mix(repeats + np.uint64(5000)),
     ], axis=1)
-    return (features & np.uint64(SLOTS - 1)).astype(np.int64), words.first
+    return (features & np.uint64(SLOTS - 1)).astype(np.int32), words.first
 
 
 def train_weights(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, alpha: float = 0.5, beta: float = 1.0,
@@ -134,8 +134,8 @@ def is_held_out(doc_id: Column) -> Column:
 
 def quality_scores_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score and whether it passes the filter."""
-    docs = spark.read.parquet(table_path(root, "documents"))
-    labels = spark.read.parquet(table_path(root, "labels"))
+    docs = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels")
     weights = fit_quality(docs, labels.where(~is_held_out(F.col("doc_id"))))
     scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
                          quality_score(F.col("text"), weights).alias("score"))

@@ -1,10 +1,23 @@
-"""Work tables: results that several later steps read, written once to the shared work folder."""
+"""Reading input tables, and writing work tables that several later steps read."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from sitepulse.session import new_work_dir
+from sitepulse.session import new_work_dir, table_path
+
+ROWS_PER_BATCH = 1000
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of long texts or vectors.
+
+    Spark hands rows to Python in batches of 10,000 by default. With texts of
+    many thousand characters that takes much memory in every task, so the
+    session's batches are made smaller here.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    return spark.read.parquet(table_path(root, name))
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

@@ -48,7 +48,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def pieces(texts: pa.Array, max_bytes: int = 1 << 22) -> Iterator[pa.Array]:
+def pieces(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts of about ``max_bytes``, to bound memory."""
     offsets = text_bytes(texts)[1]
     at = 0
