@@ -67,13 +67,17 @@ class WindowSet:
 
 
 def _without(words: Words, low: int, hit: np.ndarray, start: int, end: int) -> str:
-    """Text of bytes start to end, with each run of hit words replaced by one space."""
+    """Text of bytes start to end, without hit words; parts that would touch get a space between them."""
     edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2) + low
     kept, at = [], start
     for a, b in edges.tolist():
         kept.append(words.data[at:words.starts[a]].tobytes().decode())
         at = int(words.ends[b - 1])
-    return " ".join(part.strip(" ") for part in [*kept, words.data[at:end].tobytes().decode()]).strip()
+    text = ""
+    for part in [*kept, words.data[at:end].tobytes().decode()]:
+        part = part.strip(" ")
+        text += part if not text or part[:1].isspace() or text[-1].isspace() else " " + part
+    return text.strip()
 
 
 def find_windows(text: Column, before: Column, windows: WindowSet) -> Column:
