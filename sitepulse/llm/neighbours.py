@@ -84,11 +84,13 @@ class ProjectedTree:
                         break
             rows = np.concatenate([self.leaves[i] for i in order[at:at + step]])
             places = np.concatenate([places, rows])
-            scores = np.concatenate([scores, (self.vectors[rows] * query).sum(1)])
-            if len(scores) > self.keep:  # all that tie with the last one kept stay
-                best = scores >= np.partition(scores, -self.keep)[-self.keep]
+            scores = np.concatenate([scores, self.vectors[rows] @ query])
+            if len(scores) > self.keep:  # all that tie with the last one kept stay, up to rounding
+                best = scores >= np.partition(scores, -self.keep)[-self.keep] - 1e-9 * self.top / scale
                 scores, places = scores[best], places[best]
             at += step
+        # Summed row by row, equal vectors have equal scores in every block.
+        scores = (self.vectors[places] * query).sum(1)
         found = [(id_, score) for place, score in zip(places.tolist(), scores.tolist())
                  for id_ in self.ids[place].tolist() if id_ != query_id]
         return sorted(found, key=lambda x: (-x[1], x[0]))[:self.keep - 1]
