@@ -129,6 +129,12 @@ def window_days(as_of: str | dt.date, lookback_days: int = 1) -> list[dt.date]:
     return [end - dt.timedelta(days=i) for i in range(lookback_days, -1, -1)]
 
 
+def metric_sums(spec: ReportSpec) -> list[Column]:
+    """One conditional sum per metric, over rows with ``event`` and ``count``; NULL without rows."""
+    return [F.sum(F.when(F.col("event") == F.lit(m.event_type), F.col("count"))).cast("long").alias(m.name)
+            for m in spec.metrics]
+
+
 def build_report(events: DataFrame, spec: ReportSpec,
                  days: Sequence[dt.date] | None = None) -> DataFrame:
     """Aggregate ``spec``'s metrics per key over ``events`` (optionally only ``days``).
@@ -150,11 +156,7 @@ def build_report(events: DataFrame, spec: ReportSpec,
             dedup_events(_type_filter(base, deduped)).select(*key_cols, "event", "count")
         )
     rows = reduce(DataFrame.unionByName, branches)
-    sums = [
-        F.sum(F.when(F.col("event") == F.lit(m.event_type), F.col("count"))).cast("long").alias(m.name)
-        for m in spec.metrics
-    ]
-    return rows.groupBy(*spec.key_names).agg(*sums)
+    return rows.groupBy(*spec.key_names).agg(*metric_sums(spec))
 
 
 def metric_table(events: DataFrame, metric: Metric, days: Sequence[dt.date] | None = None) -> DataFrame:

@@ -31,20 +31,6 @@ from sitepulse.sources.kafka import parse_topics
 from sitepulse.sources.landing import committed_batch_dirs
 
 POSITION = list(POSITION_COLUMNS)
-DEFAULT_DEDUP_HORIZON = "1 day"
-
-
-def distinct_records(messages: DataFrame, topics: str | Iterable[str] = DEFAULT_TOPICS,
-                     dedup_horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
-    """Records of the listed topics, key dropped, each position once.
-
-    On a stream the position state expires ``dedup_horizon`` after the
-    record's arrival time; on a batch frame this is a plain deduplication.
-    """
-    recs = topic_records(messages, topics)
-    if recs.isStreaming:
-        return recs.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(POSITION)
-    return recs.dropDuplicates(POSITION)
 
 
 def topic_records(messages: DataFrame, topics: str | Iterable[str] = DEFAULT_TOPICS) -> DataFrame:
@@ -60,22 +46,30 @@ def landing_batch_id(spark: SparkSession, checkpoint: str, micro_batch: int) ->
     return (int(found.replace("-", "")[:8], 16) >> 1 << 32) + micro_batch
 
 
-def new_positions(batch: DataFrame, batch_id: int, roots: Iterable[str]) -> DataFrame:
-    """Each position of a micro-batch once, without those that other batches under ``roots`` hold.
+def unseen_rows(batch: DataFrame, batch_id: int, roots: Iterable[str], keys: list[str], range_key: str) -> DataFrame:
+    """Each key of a micro-batch once, without those that other finished batches under ``roots`` hold.
 
-    Only stored positions in the micro-batch's offset range are read.
+    Only stored keys within the micro-batch's range of ``range_key`` are read.
     """
     spark = batch.sparkSession
-    batch = batch.dropDuplicates(POSITION)
-    low, high = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
-    for root in roots:
-        if low is not None and committed_batch_dirs(spark, root):
-            stored = spark.read.parquet(root).where(
-                (F.col("batch_id") != batch_id) & F.col("kafka_offset").between(low, high))
-            batch = batch.join(stored.select(POSITION), POSITION, "left_anti")
+    batch = batch.dropDuplicates(keys)
+    stored = {root: committed_batch_dirs(spark, root) for root in roots}
+    if not any(stored.values()):
+        return batch
+    low, high = batch.agg(F.min(range_key), F.max(range_key)).first()
+    for root, dirs in stored.items():
+        if low is not None and dirs:
+            others = spark.read.option("basePath", root).parquet(*dirs).where(
+                (F.col("batch_id") != batch_id) & F.col(range_key).between(low, high))
+            batch = batch.join(others.select(keys), keys, "left_anti")
     return batch
 
 
+def new_positions(batch: DataFrame, batch_id: int, roots: Iterable[str]) -> DataFrame:
+    """Each position of a micro-batch once, without those already stored by other batches."""
+    return unseen_rows(batch, batch_id, roots, POSITION, "kafka_offset")
+
+
 def land_micro_batch(batch: DataFrame, batch_id: int, landing_root: str, quarantine_root: str) -> None:
     """Write one micro-batch: events to its landing folder, bad records to quarantine.
 
@@ -96,12 +90,12 @@ def land_micro_batch(batch: DataFrame, batch_id: int, landing_root: str, quarant
 
 
 def start_with_state_partitions(stream, state_partitions: int | None) -> StreamingQuery:
-    """Start a stream writer, fixing the number of state partitions when given.
+    """Start a stream writer, fixing the number of its shuffle partitions when given.
 
-    A stateful query keeps its state in ``spark.sql.shuffle.partitions``
-    partitions, and its checkpoint pins that number for good. Size it to the
-    cluster (and the state) rather than inherit a session default; the setting
-    is applied only while the query starts.
+    A stream keeps the value of ``spark.sql.shuffle.partitions`` it started
+    with, and so does any state in its checkpoint. Size it to the cluster
+    rather than inherit a session default; the setting is applied only while
+    the query starts.
     """
     if state_partitions is None:
         return stream.start()

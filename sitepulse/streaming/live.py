@@ -1,148 +1,113 @@
 """Live views over the record stream, kept current in keyed tables.
 
-All views read records once per position (see
-:func:`sitepulse.streaming.ingest.distinct_records`), decode them, and run a
-stateful streaming operator whose updated rows go to a keyed table
-(:mod:`sitepulse.sinks.keyed`). The checkpoint holds offsets and operator
-state, so results do not depend on micro-batch boundaries or restarts.
+Each micro-batch is reduced to a small table of changes that merges with the
+changes of all others in any order (:mod:`sitepulse.sinks.keyed`). So a view
+holds the same rows as a batch job over the same records, whatever the
+micro-batch boundaries, restarts or order of arrival: a topic partition that
+resumes after days of standstill is counted in full. No watermark is needed and
+no operator state builds up in the checkpoint; what earlier micro-batches have
+counted is looked up in files, of which only the offsets or event days of the
+current micro-batch are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sitepulse.functions.dates import utc_date
 from sitepulse.functions.decode import explode_events, with_decoded
 from sitepulse.functions.ids import parse_int_id
-from sitepulse.operators.metrics import DAILY_TRAFFIC, ReportSpec, ad_traffic_spec
-from sitepulse.schema import DEFAULT_TOPICS, EVENT_FIELDS, POSITION_COLUMNS, REPORT_KEYS, REPORT_SCHEMA
-from sitepulse.sinks.keyed import write_changes
-from sitepulse.streaming.ingest import distinct_records, start_with_state_partitions
+from sitepulse.operators.metrics import DAILY_TRAFFIC, ReportSpec, ad_traffic_spec, as_report_rows, metric_sums
+from sitepulse.schema import DEFAULT_TOPICS, EVENT_FIELDS, POSITION_COLUMNS, REPORT_SCHEMA
+from sitepulse.sinks.keyed import read_current, write_changes
+from sitepulse.streaming.ingest import (
+    landing_batch_id, new_positions, start_with_state_partitions, topic_records, unseen_rows,
+)
 
 POSITION = list(POSITION_COLUMNS)
 
 
-def _events(messages: DataFrame, topics, horizon: str) -> DataFrame:
-    recs = distinct_records(messages, topics, horizon)
-    return explode_events(with_decoded(recs), keep=POSITION + ["received_at"])
+@dataclass(frozen=True)
+class LiveView:
+    """A view's columns, the changes one micro-batch makes, and how changes merge.
+
+    ``changes`` takes the micro-batch's decoded new records, its id and the
+    view's folder. ``merge`` takes and returns rows of ``schema``.
+    """
+
+    schema: T.StructType
+    changes: Callable[[DataFrame, int, str], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
 
 
 # --------------------------------------------------------------------------
-# Daily traffic
+# Daily reports
 # --------------------------------------------------------------------------
 
-LIVE_TRAFFIC_KEYS = REPORT_KEYS
+def live_report(spec: ReportSpec, schema: T.StructType, lateness_days: int = 2) -> LiveView:
+    """A daily metric report kept current from the record stream.
 
+    ``spec`` is any report of :mod:`sitepulse.operators.metrics` keyed by
+    ``traffic_date``. An event counts when its day is at most ``lateness_days``
+    before the UTC day of its arrival. Of equal events of a deduplicated type
+    only the first counts: the fingerprints of counted events are kept by
+    micro-batch, and a micro-batch reads those of its own event days only.
+    Events counted raw leave no trace but their sums.
+    """
+    types = [m.event_type for m in spec.metrics]
+    deduped = [m.event_type for m in spec.metrics if m.dedup]
+    keys = [build().alias(name) for name, build in spec.keys]
+
+    def totals(rows: DataFrame, sums) -> DataFrame:
+        return as_report_rows(rows.groupBy(*spec.key_names).agg(*sums), schema.fieldNames())
+
+    def changes(decoded: DataFrame, batch_id: int, root: str) -> DataFrame:
+        events = explode_events(decoded, keep=["received_at"]).where(
+            F.col("event").isin(*types) & (F.col("timestamp") >= F.date_sub(utc_date("received_at"), lateness_days)))
+        once = F.col("event").isin(*deduped)
+        fingerprint = F.unhex(F.md5(F.to_json(F.struct(*EVENT_FIELDS))))
+        fresh = unseen_rows(events.where(once).select(*keys, "event", "count", fingerprint.alias("fingerprint")),
+                            batch_id, [f"{root}/events"], ["traffic_date", "fingerprint"], "traffic_date")
+        path = f"{root}/events/batch_id={batch_id}"
+        fresh.write.mode("overwrite").parquet(path)
+        counted = events.sparkSession.read.schema(fresh.schema).parquet(path).drop("fingerprint")
+        raw = events.where(~once).select(*keys, "event", "count")
+        return totals(counted.unionByName(raw), metric_sums(spec))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return totals(rows, [F.sum(m.name).alias(m.name) for m in spec.metrics])
+
+    return LiveView(schema, changes, merge)
+
+
+AD_TRAFFIC_SCHEMA = T.StructType([
+    T.StructField("application_id", T.IntegerType()), T.StructField("site_id", T.IntegerType()),
+    T.StructField("content_ad_placement_id", T.IntegerType()), T.StructField("impression_count", T.LongType()),
+    T.StructField("click_count", T.LongType()), T.StructField("record_type_id", T.IntegerType()),
+    T.StructField("traffic_date", T.DateType()),
+])
 
-_DAY_MS = 86_400_000
 
+def live_traffic(lateness_days: int = 2) -> LiveView:
+    """The five daily traffic metrics per site, application and day."""
+    return live_report(DAILY_TRAFFIC, REPORT_SCHEMA, lateness_days)
 
-def _report_sums(spec: ReportSpec, columns: list[str], lateness_days: int):
-    names = [m.name for m in spec.metrics]
-    types = [m.event_type for m in spec.metrics]
-    key_names = spec.key_names
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        keys = dict(zip(key_names, key))
-        sums = list(state.get) if state.exists else [None] * len(names)
-        for pdf in batches:
-            for i, t in enumerate(types):
-                vals = pdf["count"][pdf["event"] == t].dropna()
-                if len(vals):
-                    sums[i] = (sums[i] or 0) + int(vals.astype("int64").sum())
-        state.update(tuple(sums))
-        # No event of this day counts once arrivals are past its lateness limit.
-        day_ms = (pd.Timestamp(keys["traffic_date"]) - pd.Timestamp("1970-01-01")) // pd.Timedelta(milliseconds=1)
-        expire = int(day_ms + (lateness_days + 1) * _DAY_MS)
-        state.setTimeoutTimestamp(max(expire, int(state.getCurrentWatermarkMs()) + 1))
-        row = {**keys, **dict(zip(names, sums)), "record_type_id": 1}
-        yield pd.DataFrame([[row[c] for c in columns]], columns=columns)
-
-    return step
-
-
-def live_report_updates(messages: DataFrame, spec: ReportSpec, columns: Sequence[str],
-                        topics: str | Iterable[str] = DEFAULT_TOPICS, lateness_days: int = 2,
-                        dedup_horizon: str = "5 days") -> DataFrame:
-    """A daily metric report kept current from the record stream (update mode).
 
-    ``spec`` is any report of :mod:`sitepulse.operators.metrics` keyed by
-    ``traffic_date``; ``columns`` orders the output, with ``record_type_id``
-    set to 1. An event counts when its day is at most ``lateness_days``
-    before the UTC day of its arrival. Deduplicated metrics count each
-    distinct 17-field event once, through a streaming deduplication whose
-    state expires ``dedup_horizon`` after arrival; the horizon exceeds the
-    lateness limit, so a copy arriving after its state expired is already
-    too late to count. The sums per key live in keyed state that times out
-    once the arrival-time watermark passes the day's lateness limit, so state
-    for old days is dropped. Only one micro-batch's events of a key meet in
-    one Python call.
-    """
-    types = [m.event_type for m in spec.metrics]
-    events = _events(messages, topics, dedup_horizon).where(
-        F.col("event").isin(*types)
-        & F.col("timestamp").isNotNull()
-        & (F.col("timestamp") >= F.date_sub(utc_date("received_at"), lateness_days))
-    )
-    plain = [m.event_type for m in spec.metrics if not m.dedup]
-    # Events counted raw keep their position in the key, so they never collapse.
-    position = F.concat_ws(":", *[F.col(c).cast("string") for c in POSITION], F.col("element_index").cast("string"))
-    unique_tag = F.when(F.col("event").isin(*plain), position) if plain else F.lit(None).cast("string")
-    distinct = events.withColumn("_raw_tag", unique_tag).dropDuplicatesWithinWatermark(
-        [*EVENT_FIELDS, "_raw_tag"]
-    )
-    keyed = distinct.select(*[b().alias(n) for n, b in spec.keys], "event", "count", "received_at")
-    key_fields = {f.name: f for f in keyed.schema.fields}
-    out_fields = []
-    for c in columns:
-        if c in key_fields:
-            out_fields.append(T.StructField(c, key_fields[c].dataType, True))
-        elif c == "record_type_id":
-            out_fields.append(T.StructField(c, T.IntegerType(), True))
-        else:
-            out_fields.append(T.StructField(c, T.LongType(), True))
-    state = T.StructType([T.StructField(m.name, T.LongType()) for m in spec.metrics])
-    return keyed.groupBy(*spec.key_names).applyInPandasWithState(
-        _report_sums(spec, list(columns), lateness_days), T.StructType(out_fields), state, "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-
-
-def live_traffic_updates(messages: DataFrame, topics: str | Iterable[str] = DEFAULT_TOPICS,
-                         lateness_days: int = 2, dedup_horizon: str = "5 days") -> DataFrame:
-    """The five daily traffic metrics kept current from the record stream."""
-    return live_report_updates(messages, DAILY_TRAFFIC, REPORT_SCHEMA.fieldNames(), topics,
-                               lateness_days, dedup_horizon)
-
-
-LIVE_AD_KEYS = ("application_id", "site_id", "content_ad_placement_id", "traffic_date")
-LIVE_AD_COLUMNS = ("application_id", "site_id", "content_ad_placement_id", "impression_count",
-                   "click_count", "record_type_id", "traffic_date")
-
-
-def live_ad_traffic_updates(messages: DataFrame, topics: str | Iterable[str] = DEFAULT_TOPICS,
-                            click_type: str = "AdClick", lateness_days: int = 2,
-                            dedup_horizon: str = "5 days") -> DataFrame:
-    """Daily ad impressions and clicks per placement kept current from the record stream."""
-    return live_report_updates(messages, ad_traffic_spec(click_type), LIVE_AD_COLUMNS, topics,
-                               lateness_days, dedup_horizon)
+def live_ad_traffic(click_type: str = "AdClick", lateness_days: int = 2) -> LiveView:
+    """Daily ad impressions and clicks per placement."""
+    return live_report(ad_traffic_spec(click_type), AD_TRAFFIC_SCHEMA, lateness_days)
 
 
 # --------------------------------------------------------------------------
 # Ingest health per five minutes
 # --------------------------------------------------------------------------
 
-MESSAGE_RATE_KEYS = ("topic", "window_start")
 MESSAGE_RATE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("messages", T.LongType()), T.StructField("bad", T.LongType()),
@@ -150,25 +115,25 @@ MESSAGE_RATE_SCHEMA = T.StructType([
 ])
 
 
-def message_rate_updates(messages: DataFrame, topics: str | Iterable[str] = DEFAULT_TOPICS,
-                         dedup_horizon: str = "1 day") -> DataFrame:
+def message_rate() -> LiveView:
     """Records, bad records and decoded events per topic and five-minute arrival window."""
-    recs = with_decoded(distinct_records(messages, topics, dedup_horizon))
-    bad = F.col("_decoded.reason").isNotNull()
-    n_events = F.when(bad, F.lit(0)).otherwise(F.size("_decoded.events"))
-    agg = recs.groupBy("topic", F.window("received_at", "5 minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(bad, F.lit(1))).alias("bad"),
-        F.sum(n_events).cast("long").alias("events"),
-    )
-    return agg.select("topic", F.col("w.start").alias("window_start"), "messages", "bad", "events")
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("topic", "window_start").agg(*[F.sum(c).alias(c) for c in ("messages", "bad", "events")])
+
+    def changes(decoded: DataFrame, batch_id: int, root: str) -> DataFrame:
+        bad = F.col("_decoded.reason").isNotNull()
+        return merge(decoded.select(
+            "topic", F.window("received_at", "5 minutes")["start"].alias("window_start"),
+            F.lit(1).cast("long").alias("messages"), bad.cast("long").alias("bad"),
+            F.when(bad, F.lit(0)).otherwise(F.size("_decoded.events")).cast("long").alias("events")))
+
+    return LiveView(MESSAGE_RATE_SCHEMA, changes, merge)
 
 
 # --------------------------------------------------------------------------
 # First arrival per event id
 # --------------------------------------------------------------------------
 
-FIRST_SEEN_KEYS = ("uuid",)
 FIRST_SEEN_SCHEMA = T.StructType([
     T.StructField("uuid", T.StringType()), T.StructField("received_at", T.TimestampType()),
     T.StructField("topic", T.StringType()), T.StructField("kafka_partition", T.IntegerType()),
@@ -177,121 +142,92 @@ FIRST_SEEN_SCHEMA = T.StructType([
 ])
 
 
-def first_seen_updates(messages: DataFrame, topics: str | Iterable[str] = DEFAULT_TOPICS,
-                       dedup_horizon: str = "1 day") -> DataFrame:
+def first_seen() -> LiveView:
     """Per uuid: its earliest arrival (time, then position) and how many events carried it."""
-    events = _events(messages, topics, dedup_horizon).where(F.col("uuid").isNotNull())
-    first = F.min(F.struct("received_at", "topic", "kafka_partition", "kafka_offset", "element_index", "event"))
-    agg = events.groupBy("uuid").agg(first.alias("f"), F.count(F.lit(1)).alias("occurrences"))
-    return agg.select("uuid", "f.received_at", "f.topic", "f.kafka_partition", "f.kafka_offset",
-                      "f.element_index", "f.event", "occurrences")
+    def merge(rows: DataFrame) -> DataFrame:
+        arrival = F.struct("received_at", *POSITION, "element_index", "event")
+        first = rows.groupBy("uuid").agg(F.min(arrival).alias("first"), F.sum("occurrences").alias("occurrences"))
+        return first.select("uuid", "first.*", "occurrences")
+
+    def changes(decoded: DataFrame, batch_id: int, root: str) -> DataFrame:
+        events = explode_events(decoded, keep=[*POSITION, "received_at"]).where(F.col("uuid").isNotNull())
+        return merge(events.withColumn("occurrences", F.lit(1).cast("long")))
+
+    return LiveView(FIRST_SEEN_SCHEMA, changes, merge)
 
 
 # --------------------------------------------------------------------------
 # Activity sessions per site
 # --------------------------------------------------------------------------
 
-SESSION_KEYS = ("site_id", "session_start")
 SESSION_SCHEMA = T.StructType([
     T.StructField("site_id", T.IntegerType()), T.StructField("session_start", T.TimestampType()),
     T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType()),
 ])
-_SESSION_STATE = T.StructType([
-    T.StructField("start", T.TimestampType()), T.StructField("end", T.TimestampType()),
-    T.StructField("events", T.LongType()),
-])
 
 
-def _sessionise(gap: pd.Timedelta):
-    def runs(times, site):
-        """Sessions of sorted arrival times: runs with gaps of at most ``gap``."""
-        out, first, last, n = [], None, None, 0
-        for t in times:
-            if last is not None and t - last <= gap:
-                last, n = t, n + 1
-            else:
-                if last is not None:
-                    out.append((site, first, last, n))
-                first, last, n = t, t, 1
-        if last is not None:
-            out.append((site, first, last, n))
-        return out
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        site = key[0]
-        if state.hasTimedOut:
-            state.remove()
-            return
-        times = pd.concat([b["received_at"] for b in batches], ignore_index=True).sort_values().tolist()
-        start = end = None
-        n = 0
-        if state.exists:
-            start, end, n = state.get
-            start, end = pd.Timestamp(start), pd.Timestamp(end)
-        # Arrivals older than the open session by more than the gap form their own
-        # sessions and leave the open one untouched.
-        old = [t for t in times if start is not None and t < start - gap]
-        rows = runs(old, site)
-        for t in times:
-            if start is not None and t < start - gap:
-                continue
-            if end is None:
-                start, end, n = t, t, 1
-            elif t < start:
-                start, n = t, n + 1
-            elif t - end <= gap:
-                end, n = max(end, t), n + 1
-            else:
-                rows.append((site, start, end, n))
-                start, end, n = t, t, 1
-        rows.append((site, start, end, n))
-        state.update((start.to_pydatetime(), end.to_pydatetime(), int(n)))
-        state.setTimeoutTimestamp(max(int((end + gap).timestamp() * 1000), int(state.getCurrentWatermarkMs()) + 1))
-        yield pd.DataFrame(rows, columns=["site_id", "session_start", "session_end", "events"])
-
-    return step
-
-
-def activity_session_updates(messages: DataFrame, topics: str | Iterable[str] = DEFAULT_TOPICS,
-                             gap_minutes: int = 30, dedup_horizon: str = "1 day") -> DataFrame:
-    """Per site, runs of arrivals at most ``gap_minutes`` apart (update mode).
-
-    One open session per site is kept in state; it is emitted whenever it
-    grows and dropped once the arrival-time watermark passes its end plus the
-    gap. Only a micro-batch's events of one site meet in one Python call, so
-    a hot site costs memory in proportion to the trigger size, not history.
+def activity_sessions(gap_minutes: int = 30) -> LiveView:
+    """Per site, the longest runs of arrivals at most ``gap_minutes`` apart.
+
+    Arrivals within one clock interval of that length always share a run, so
+    they are first counted per interval. Only those few rows of a site meet in
+    one task, however busy the site is.
     """
-    events = _events(messages, topics, dedup_horizon).select(
-        parse_int_id("site").alias("site_id"), "received_at"
-    ).where(F.col("site_id").isNotNull())
-    return events.groupBy("site_id").applyInPandasWithState(
-        _sessionise(pd.Timedelta(minutes=gap_minutes)), SESSION_SCHEMA, _SESSION_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    gap = gap_minutes * 60_000_000
 
+    def merge(rows: DataFrame) -> DataFrame:
+        by_start = Window.partitionBy("site_id").orderBy("session_start", "session_end")
+        before = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.unix_micros("session_start") - F.unix_micros(before) > gap
+        runs = rows.withColumn("_opens", F.coalesce(opens, F.lit(True)).cast("int")).withColumn(
+            "_run", F.sum("_opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+        return runs.groupBy("site_id", "_run").agg(
+            F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+            F.sum("events").alias("events")).drop("_run")
 
-def start_view(updates: DataFrame, table_root: str, checkpoint: str, available_now: bool = False,
-               processing_time: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
-    """Run an update-mode view into its keyed table.
+    def changes(decoded: DataFrame, batch_id: int, root: str) -> DataFrame:
+        arrivals = explode_events(decoded, keep=["received_at"]).select(
+            parse_int_id("site").alias("site_id"), "received_at").where(F.col("site_id").isNotNull())
+        return merge(arrivals.groupBy("site_id", F.floor(F.unix_micros("received_at") / gap).alias("_interval")).agg(
+            F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"),
+            F.count(F.lit(1)).alias("events")).drop("_interval"))
 
-    ``state_partitions`` sizes the view's state; the first start pins it in
-    the checkpoint.
+    return LiveView(SESSION_SCHEMA, changes, merge)
+
+
+# --------------------------------------------------------------------------
+# Running and reading views
+# --------------------------------------------------------------------------
+
+def start_view(messages: DataFrame, view: LiveView, table_root: str, checkpoint: str,
+               topics: str | Iterable[str] = DEFAULT_TOPICS, available_now: bool = False,
+               processing_time: str = "1 minute", shuffle_partitions: int | None = None,
+               fold_every: int = 100) -> StreamingQuery:
+    """Keep a view under ``table_root`` current from a stream of records.
+
+    A position read again, also through another checkpoint, counts once.
     """
-    w = (updates.writeStream.outputMode("update")
-         .foreachBatch(lambda df, bid: write_changes(df, bid, table_root))
-         .option("checkpointLocation", checkpoint))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return start_with_state_partitions(w, state_partitions)
+    root = table_root.rstrip("/")
 
+    def update(batch: DataFrame, micro_batch: int) -> None:
+        batch_id = landing_batch_id(batch.sparkSession, checkpoint, micro_batch)
+        records = new_positions(batch, batch_id, [f"{root}/positions"]).persist()
+        try:
+            records.select(POSITION).write.mode("overwrite").parquet(f"{root}/positions/batch_id={batch_id}")
+            write_changes(view.changes(with_decoded(records), batch_id, root), batch_id, root, view.merge, fold_every)
+        finally:
+            records.unpersist()
+
+    stream = topic_records(messages, topics).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime=processing_time)
+    return start_with_state_partitions(stream, shuffle_partitions)
 
-def run_view_to_end(updates: DataFrame, table_root: str, checkpoint: str,
-                    state_partitions: int | None = None) -> None:
-    """Process every available record into the view's table, then stop."""
-    q = start_view(updates, table_root, checkpoint, available_now=True, state_partitions=state_partitions)
-    q.awaitTermination()
 
+def run_view_to_end(messages: DataFrame, view: LiveView, table_root: str, checkpoint: str, **options) -> None:
+    """Process every available record into the view's table, then stop."""
+    start_view(messages, view, table_root, checkpoint, available_now=True, **options).awaitTermination()
 
-def message_file_source(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    from sitepulse.sources.kafka import message_file_stream
 
-    return message_file_stream(spark, folder, files_per_trigger)
+def read_view(spark: SparkSession, view: LiveView, table_root: str) -> DataFrame:
+    """The view's current rows."""
+    return read_current(spark, table_root, view.merge, view.schema)

@@ -6,8 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from sitepulse.plans import ingest as batch_ingest
-from sitepulse.schema import EVENT_FIELDS, POSITION_COLUMNS, REPORT_KEYS, REPORT_SCHEMA
-from sitepulse.sinks.keyed import read_current
+from sitepulse.schema import EVENT_FIELDS, MESSAGE_SCHEMA, POSITION_COLUMNS
 from sitepulse.sources import tables
 from sitepulse.sources.kafka import message_file_stream, record_values
 from sitepulse.sources.landing import committed_batch_dirs
@@ -53,13 +52,13 @@ def test_ingest_equals_batch_decode_across_stops(spark, data_dir, scratch):
     assert sorted(map(tuple, bad)) == sorted(map(tuple, expected_bad))
 
 
-def _run_view(spark, root, scratch, build, keys, schema):
+def _run_view(spark, root, scratch, view):
+    """The view over the newest third of the records first, then the older ones, with a fold on the way."""
     src, table, ck = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ck"
-    _write_source(spark, root, src, 3, range(0, 1))
-    live.run_view_to_end(build(message_file_stream(spark, src, 1)), table, ck)
-    _write_source(spark, root, src, 3, range(1, 3))
-    live.run_view_to_end(build(message_file_stream(spark, src, 1)), table, ck)
-    return read_current(spark, table, keys, schema).collect()
+    for part in (2, 0, 1):
+        _write_source(spark, root, src, 3, [part])
+        live.run_view_to_end(message_file_stream(spark, src, 1), view, table, ck, fold_every=2)
+    return live.read_view(spark, view, table).collect()
 
 
 def _decoded_events(spark, root):
@@ -82,7 +81,7 @@ def _int_id(text):
 
 def test_live_daily_traffic_equals_batch(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
-    got = _run_view(spark, root, scratch, live.live_traffic_updates, REPORT_KEYS, REPORT_SCHEMA)
+    got = _run_view(spark, root, scratch, live.live_traffic())
     metric = {"MainEntry": 0, "SiteEntry": 1, "ValidateClickToGive": 2, "Registration": 3,
               "RegistrationConfirmed": 4}
     seen, sums = set(), defaultdict(lambda: [None] * 5)
@@ -107,8 +106,7 @@ def test_live_daily_traffic_equals_batch(spark, data_dir, scratch):
 
 def test_message_rate_equals_batch(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
-    got = _run_view(spark, root, scratch, live.message_rate_updates, live.MESSAGE_RATE_KEYS,
-                    live.MESSAGE_RATE_SCHEMA)
+    got = _run_view(spark, root, scratch, live.message_rate())
     recs = record_values(tables.ui_messages(spark, root)).collect()
     bad = {tuple(r) for r in batch_ingest.quarantine_bad_messages_job(spark, root)
            .select(*POSITION_COLUMNS).collect()}
@@ -130,7 +128,7 @@ def test_message_rate_equals_batch(spark, data_dir, scratch):
 
 def test_first_seen_equals_batch(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
-    got = _run_view(spark, root, scratch, live.first_seen_updates, live.FIRST_SEEN_KEYS, live.FIRST_SEEN_SCHEMA)
+    got = _run_view(spark, root, scratch, live.first_seen())
     best, n = {}, defaultdict(int)
     for e in _decoded_events(spark, root):
         if e.uuid is None:
@@ -145,7 +143,7 @@ def test_first_seen_equals_batch(spark, data_dir, scratch):
 
 def test_activity_sessions_equal_batch(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
-    got = _run_view(spark, root, scratch, live.activity_session_updates, live.SESSION_KEYS, live.SESSION_SCHEMA)
+    got = _run_view(spark, root, scratch, live.activity_sessions())
     times = defaultdict(list)
     for e in _decoded_events(spark, root):
         site = _int_id(e.site)
@@ -191,38 +189,33 @@ def test_line_ingest_lands_events_and_quarantines_bad_lines(spark, scratch):
     assert sorted(r.value for r in bad) == sorted(['{"event": "Main', '{"count": "2"}'])
 
 
-def test_live_traffic_drops_state_of_old_days(spark, scratch):
-    from sitepulse.schema import MESSAGE_SCHEMA
-
+def _feed(spark, scratch, view, batches):
+    """The view after made-up records, one micro-batch per list of (offset, arrival time, text)."""
     src = f"{scratch}/src"
-    day1, day11 = dt.datetime(2024, 3, 1, 12), dt.datetime(2024, 3, 11, 12)
-    # Made-up records: one day's traffic, then traffic ten days later.
-    for i, when in enumerate([day1, day11]):
-        rows = [("ui-events", 0, i * 10 + k, when,  None,
-                 f'{{"event": "MainEntry", "site": "{k}", "app": "1", "count": 1, '
-                 f'"timestamp": "{when.date().isoformat()}"}}') for k in range(3)]
+    for i, batch in enumerate(batches):
+        rows = [("ui-events", 0, offset, at, None, text) for offset, at, text in batch]
         spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    q = live.start_view(live.live_traffic_updates(message_file_stream(spark, src, 1)), f"{scratch}/table",
-                        f"{scratch}/ck", available_now=True)
-    q.awaitTermination()
-    state_rows = [op["numRowsTotal"] for p in [q.lastProgress] for op in p["stateOperators"]
-                  if "applyInPandasWithState" in op["operatorName"] or "flatMapGroups" in op["operatorName"].lower()]
-    assert state_rows == [3]
-    got = read_current(spark, f"{scratch}/table", REPORT_KEYS, REPORT_SCHEMA).collect()
-    assert len(got) == 6 and all(r.session_count == 1 for r in got)
+        live.run_view_to_end(message_file_stream(spark, src, 1), view, f"{scratch}/t", f"{scratch}/ck",
+                             shuffle_partitions=2)
+    return sorted(tuple(r) for r in live.read_view(spark, view, f"{scratch}/t").collect())
 
 
-def test_live_ad_traffic_equals_batch(spark, data_dir, scratch):
-    from pyspark.sql import types as T
+def test_live_traffic_counts_records_read_days_late_once(spark, scratch):
+    def entry(offset, day, event="MainEntry"):
+        at = dt.datetime(2024, 3, day, 12)
+        return offset, at, (f'{{"event": "{event}", "site": "1", "app": "1", "count": 1, '
+                            f'"timestamp": "{at.date().isoformat()}"}}')
+
+    newest = [entry(9, 20), entry(8, 20, "SiteEntry")]
+    late = [entry(1, 1), entry(2, 1, "SiteEntry"), entry(9, 20)]
+    again = [entry(3, 1), entry(4, 1, "SiteEntry"), entry(1, 1)]
+    got = _feed(spark, scratch, live.live_traffic(), [newest, late, again])
+    assert [(r[3].day, r[4], r[5]) for r in got] == [(1, 2, 1), (20, 1, 1)]
+
 
+def test_live_ad_traffic_equals_batch(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
-    schema = T.StructType([
-        T.StructField("application_id", T.IntegerType()), T.StructField("site_id", T.IntegerType()),
-        T.StructField("content_ad_placement_id", T.IntegerType()), T.StructField("impression_count", T.LongType()),
-        T.StructField("click_count", T.LongType()), T.StructField("record_type_id", T.IntegerType()),
-        T.StructField("traffic_date", T.DateType()),
-    ])
-    got = _run_view(spark, root, scratch, live.live_ad_traffic_updates, live.LIVE_AD_KEYS, schema)
+    got = _run_view(spark, root, scratch, live.live_ad_traffic())
     metric = {"AdImpression": 0, "AdClick": 1}
     seen, sums = set(), defaultdict(lambda: [None] * 2)
     for e in _decoded_events(spark, root):
@@ -244,21 +237,15 @@ def test_live_ad_traffic_equals_batch(spark, data_dir, scratch):
     assert compare_rows([tuple(r) for r in got], expected) is None
 
 
-def test_activity_sessions_keep_open_session_for_old_arrivals(spark, scratch):
-    from sitepulse.schema import MESSAGE_SCHEMA
-
-    src = f"{scratch}/src"
+def test_activity_sessions_join_late_arrivals(spark, scratch):
     def at(h, m):
         return dt.datetime(2024, 3, 31, h, m)
 
-    # Made-up records for one site: two micro-batches, the second with an old arrival.
-    for offset, times in [(0, [at(10, 0), at(10, 10)]), (10, [at(12, 0), at(8, 0)])]:
-        rows = [("ui-events", 0, offset + k, t, None, '{"event": "MainEntry", "site": "1"}')
-                for k, t in enumerate(times)]
-        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    q = live.start_view(live.activity_session_updates(message_file_stream(spark, src, 1)), f"{scratch}/t",
-                        f"{scratch}/ck", available_now=True, state_partitions=2)
-    q.awaitTermination()
-    got = sorted(tuple(r) for r in read_current(spark, f"{scratch}/t", live.SESSION_KEYS,
-                                                live.SESSION_SCHEMA).collect())
-    assert got == [(1, at(8, 0), at(8, 0), 1), (1, at(10, 0), at(10, 10), 2), (1, at(12, 0), at(12, 0), 1)]
+    batches = [[at(10, 0), at(10, 5), at(10, 10)], [at(12, 0), at(8, 0)], [at(10, 0), at(10, 20)], [at(11, 0)],
+               [at(11, 30), at(10, 40)]]
+    records = [[(10 * i + k, t, '{"event": "MainEntry", "site": "1"}') for k, t in enumerate(times)]
+               for i, times in enumerate(batches)]
+    got = _feed(spark, f"{scratch}/first", live.activity_sessions(), records[:3])
+    assert got == [(1, at(8, 0), at(8, 0), 1), (1, at(10, 0), at(10, 20), 5), (1, at(12, 0), at(12, 0), 1)]
+    got = _feed(spark, f"{scratch}/second", live.activity_sessions(), records)
+    assert got == [(1, at(8, 0), at(8, 0), 1), (1, at(10, 0), at(12, 0), 9)]
