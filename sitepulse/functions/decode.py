@@ -5,12 +5,14 @@ a JSON object (one event) or an array of objects (one event per element).
 Fields match by exact, case-sensitive name; unknown fields are ignored and a
 missing or JSON-null field gives NULL.
 
-* String fields take a JSON string as is, or a number or boolean as its text.
+* String fields take a JSON string as is, or a number or boolean as its text
+  in the record: ``12.0`` gives ``"12.0"``, which is no integer id.
 * ``page``, ``adId``, ``placementId`` and ``count`` need a JSON integer within
   INT range; ``"2"``, ``1.5`` or ``3000000000`` make the record bad.
 * ``timestamp`` must be a string holding ``yyyy-MM-dd`` or an ISO-8601
   date-time with a ``Z`` or ``+hh:mm`` offset; it becomes the UTC event day.
 
+An object that repeats a key is not valid JSON here, as its value is uncertain.
 A bad record, or an array with one bad element, yields no event; it carries a
 ``reason`` instead so it can be quarantined. Everything runs as Catalyst
 expressions over Spark's VARIANT type: one parse per record, no Python.
@@ -25,6 +27,8 @@ from sitepulse.functions.dates import iso_text_to_utc_date
 from sitepulse.functions.ids import strip_space
 from sitepulse.schema import EVENT_FIELDS, EVENT_INT_FIELDS, EVENT_STRING_FIELDS
 
+# A number outside strings, and everything from the last one up to it.
+_NUMBER = r'\G((?:[^"\d-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
 _INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # Column holding the decode result: struct<reason STRING, events ARRAY<STRUCT<...>>>.
@@ -43,11 +47,18 @@ def _is_absent_or_null(v: Column) -> Column:
 _TYPED = EVENT_INT_FIELDS + ("timestamp",)
 
 
-def _extract(elem: Column) -> Column:
+def _literal_text(elem: Column, index: Column, name: str) -> Column:
+    """A string field's text. Parsed numbers lose their zeros, so decimal ones come from the quoted copy."""
+    value = F.try_variant_get(elem, f"$.{name}", "string")
+    decimal = F.col("_quoted").isNotNull() & F.schema_of_variant(_field(elem, name)).rlike("^(DECIMAL|DOUBLE|FLOAT)")
+    return F.when(decimal, F.try_variant_get(F.get("_quoted", index), f"$.{name}", "string")).otherwise(value)
+
+
+def _extract(elem: Column, index: Column) -> Column:
     """Step 1 per element: each field read once from the variant."""
     return F.struct(
         F.startswith(F.schema_of_variant(elem), F.lit("OBJECT")).alias("is_object"),
-        *[F.try_variant_get(elem, f"$.{n}", "string").alias(n) for n in EVENT_STRING_FIELDS],
+        *[_literal_text(elem, index, n).alias(n) for n in EVENT_STRING_FIELDS],
         *[_field(elem, n).alias(f"{n}_v") for n in _TYPED],
     )
 
@@ -86,7 +97,10 @@ def _finish(s: Column) -> Column:
 
 
 def _with_elements(df: DataFrame, value_col: str) -> DataFrame:
-    """Adds ``_top`` (record-level reason) and ``_els`` (array of element variants).
+    """Adds ``_top`` (record-level reason), ``_els`` (array of element variants) and ``_quoted``.
+
+    ``_quoted`` holds the elements with every number written as a string, for
+    the few records with a decimal number, else NULL.
 
     Each step is its own projection, so the optimizer keeps one parse per
     record instead of inlining the parse into every expression that uses it.
@@ -104,6 +118,12 @@ def _with_elements(df: DataFrame, value_col: str) -> DataFrame:
         "_els",
         F.when(F.col("_c") == F.lit("{"), F.array("_v"))
         .when(F.col("_c") == F.lit("["), F.try_variant_get("_v", "$", "array<variant>")),
+    ).withColumn(
+        "_quoted",
+        F.when(F.col("_t").rlike(r"[:\[,]\s*-?\d+[.eE]"), F.try_variant_get(F.try_parse_json(F.concat(
+            F.when(F.col("_c") == F.lit("{"), F.lit("[")).otherwise(F.lit("")),
+            F.regexp_replace("_t", _NUMBER, '$1"$2"'),
+            F.when(F.col("_c") == F.lit("{"), F.lit("]")).otherwise(F.lit("")))), "$", "array<variant>")),
     ).withColumn(
         "_top",
         F.when(F.col(value_col).isNull() | (F.col("_t") == F.lit("")), F.lit("empty record"))
@@ -121,7 +141,7 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     then holds its events in element order (empty for ``[]``).
     """
     els = _with_elements(df, value_col)
-    step1 = els.withColumn("_s", F.transform("_els", _extract)).drop("_els")
+    step1 = els.withColumn("_s", F.transform("_els", _extract)).drop("_els", "_quoted")
     step2 = step1.withColumn("_s", F.transform("_s", _classify))
     step3 = step2.withColumn("_s", F.transform("_s", _finish))
     elem_reason = F.try_element_at(F.filter("_s", lambda e: e["reason"].isNotNull()), F.lit(1))["reason"]

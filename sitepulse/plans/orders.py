@@ -59,14 +59,21 @@ def update_order_state(spark: SparkSession, new_rows: DataFrame, state_path: str
 
     The table is partitioned by ``state_bucket``, a hash of the order id, so
     an update reads and rewrites only the buckets that receive new orders.
-    Size ``buckets`` so that a bucket stays around a few hundred megabytes.
-    The merged buckets are staged under the checkpoint root, then swapped in
-    with a dynamic partition overwrite. Merging is a max/min fold, so a rerun
-    with the same rows leaves the table unchanged.
+    Size ``buckets`` so that a bucket stays around a few hundred megabytes;
+    the first update fixes the number, and later ones keep it whatever they
+    are given. Merging is a max/min fold, so a rerun with the same rows leaves
+    the table unchanged, and a run that stops midway loses nothing.
     """
-    from sitepulse.session import new_work_dir
-    from sitepulse.sources.landing import path_exists
+    from sitepulse.sinks.lake import _Fs
+    from sitepulse.sinks.partitions import finish_interrupted, new_stage, replace_partitions
 
+    fs = _Fs(spark, state_path)
+    fixed = [int(d.split("=")[1]) for d in fs.list_dirs(state_path) if d.startswith("_buckets=")]
+    if fixed:
+        buckets = fixed[0]
+    else:
+        fs.fs.mkdirs(fs.path(f"{state_path.rstrip('/')}/_buckets={buckets}"))
+    finish_interrupted(spark, state_path, "state_bucket")
     bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
     incoming = new_rows.select(*ORDER_STATE_COLUMNS).withColumn("state_bucket", bucket)
     # At most ``buckets`` values reach the driver.
@@ -74,16 +81,9 @@ def update_order_state(spark: SparkSession, new_rows: DataFrame, state_path: str
     if not touched:
         return
     cols = list(ORDER_STATE_COLUMNS)
-    if path_exists(spark, state_path):
-        stored = spark.read.parquet(state_path).where(F.col("state_bucket").isin(*touched)).select(*cols)
-        rows = stored.unionByName(incoming.select(*cols))
-    else:
-        rows = incoming.select(*cols)
-    merged = latest_order_state(rows).withColumn("state_bucket", bucket)
-    stage = new_work_dir(spark, "order-state-stage")
-    merged.hint("rebalance", "state_bucket").write.partitionBy("state_bucket").parquet(stage)
-    (spark.read.parquet(stage).hint("rebalance", "state_bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("state_bucket").parquet(state_path))
+    stored = spark.read.schema(incoming.schema).parquet(state_path).where(F.col("state_bucket").isin(*touched))
+    merged = latest_order_state(stored.select(*cols).unionByName(incoming.select(*cols)))
+    replace_partitions(merged.withColumn("state_bucket", bucket), state_path, "state_bucket", new_stage(state_path))
 
 
 def read_order_state(spark: SparkSession, state_path: str) -> DataFrame:

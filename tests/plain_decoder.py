@@ -21,6 +21,15 @@ class Bad(Exception):
     pass
 
 
+class Decimal(float):
+    """A decimal number that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def _no_dupes(pairs):
     keys = [k for k, _ in pairs]
     if len(keys) != len(set(keys)):
@@ -60,7 +69,9 @@ def _text(v):
         return "true" if v else "false"
     if isinstance(v, str):
         return v
-    if isinstance(v, (int, float)):
+    if isinstance(v, Decimal):
+        return v.text
+    if isinstance(v, int):
         return str(v)
     return json.dumps(v, separators=(",", ":"))
 
@@ -99,7 +110,7 @@ def parse(value: str | None):
     if not text:
         raise Bad("blank")
     try:
-        doc = json.loads(text, object_pairs_hook=_no_dupes, parse_constant=_reject_constant)
+        doc = json.loads(text, object_pairs_hook=_no_dupes, parse_constant=_reject_constant, parse_float=Decimal)
     except (ValueError, Bad) as e:
         raise Bad("json") from e
     if isinstance(doc, dict):

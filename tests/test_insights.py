@@ -66,6 +66,23 @@ def test_anomaly_flags_a_burst_only(spark):
         (9, START + dt.timedelta(days=20), "spike")]
 
 
+def test_outages_short_histories_and_stray_dates(spark):
+    rows = [("MainEntry", "9", START + dt.timedelta(days=i), 5, f"a{i}-{k}")
+            for i in range(30) if i not in (20, 21) for k in range(20)]
+    rows += [("MainEntry", "8", START + dt.timedelta(days=i), 5, f"b{i}") for i in range(3)]
+    rows.append(("MainEntry", "9", dt.date(2031, 1, 1), 5, "stray"))
+    events = _events(spark, rows)
+    flags = {(r.site_id, r.traffic_date, r.direction) for r in insights.traffic_anomalies(events).collect()
+             if r.metric == "session_count"}
+    assert flags == {(9, dt.date(2024, 1, 21), "outage"), (9, dt.date(2024, 1, 22), "outage"),
+                     (8, None, "short history")}
+    forecast = insights.session_forecast(events, weeks=2).collect()
+    assert {(r.site_id, r.forecast_date) for r in forecast} == {
+        (site, dt.date(2024, 1, 31) + dt.timedelta(days=i)) for site in (8, 9) for i in range(7)}
+    assert insights.session_forecast(_events(spark, [])).count() == insights.traffic_anomalies(
+        _events(spark, [])).count() == 0
+
+
 def test_clusters_separate_weekday_and_weekend_sites(spark):
     rows = []
     for s in range(6):

@@ -42,6 +42,19 @@ def test_text_after_a_complete_value_makes_a_record_bad(spark):
     assert {r.value for r in bad_records(decoded, keep=["value"]).collect()} == set(bad)
 
 
+def test_decimal_numbers_keep_their_text(spark):
+    texts = ['{"site": 12.0, "app": "1.0, 2.50", "code": 1.50, "page": 3}', '[{"site": 1}, {"site": -1e3, "code": "a\\"5.0"}]']
+    decoded = explode_events(with_decoded(spark.createDataFrame([(x,) for x in texts], "value string")))
+    got = sorted((r.site, r.app, r.code, r.page) for r in decoded.collect() if r.site != "1")
+    assert got == [("-1e3", None, 'a"5.0', None), ("12.0", "1.0, 2.50", "1.50", 3)]
+
+
+def test_a_long_text_beside_a_decimal_number_decodes(spark):
+    text = '{"site": 1.0, "path": "' + 'a\\"1' * 200_000 + '"}'
+    event = explode_events(with_decoded(spark.createDataFrame([(text,)], "value string"))).first()
+    assert event.site == "1.0" and len(event.path) == 600_000
+
+
 def test_a_date_with_a_final_line_break_is_no_date(spark):
     texts = spark.createDataFrame([("2024-03-29\n",), ("2024-03-29T10:00:00Z\n",)], "t string")
     assert [r[0] for r in texts.select(iso_text_to_utc_date("t")).collect()] == [None, None]

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from sitepulse.schema import BATCH_SCHEMA, LANDED_SCHEMA, LAKE_SCHEMA, ORDER_SCHEMA, REPORT_SCHEMA
@@ -161,7 +162,7 @@ def test_order_state_table_is_incremental_and_rerun_safe(spark, data_dir, scratc
     path = f"{scratch}/state"
     orders.update_order_state(spark, first, path, buckets=8)
     orders.update_order_state(spark, rows, path, buckets=8)
-    orders.update_order_state(spark, rows, path, buckets=8)
+    orders.update_order_state(spark, rows, path, buckets=5)
     got = [tuple(r) for r in orders.read_order_state(spark, path).collect()]
     expected = [tuple(r) for r in orders.latest_order_state(rows).collect()]
     assert compare_rows(got, expected) is None
@@ -174,3 +175,27 @@ def test_compaction_skips_compact_partitions(spark, data_dir, scratch):
     compaction.register_lake_table(spark, table, lake_root)
     assert max(r.files for r in compaction.partition_file_counts(spark, table).collect()) == 1
     assert compaction.compact_table(spark, table, lake_root, target_file_mb=1) == ""
+
+
+def test_a_stop_while_partitions_are_replaced_loses_nothing(spark, scratch, monkeypatch):
+    import shutil
+
+    from sitepulse.sinks import partitions, report
+
+    path, days = f"{scratch}/report", [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    rows = [(1, s, 1, d, 1, 1, 1, 1, 1) for s in (1, 2) for d in days]
+    new = spark.createDataFrame(rows, report.REPORT_SCHEMA)
+    report.upsert_partitioned(spark, new, path)
+
+    def stop(*_):
+        shutil.rmtree(f"{path}/traffic_date=2024-01-01")
+        raise RuntimeError("stop between removing and replacing a partition")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(partitions, "_copy_stage", stop)
+        with pytest.raises(RuntimeError):
+            report.upsert_partitioned(spark, new.where("site_id = 1").replace(1, 5, "session_count"), path)
+    report.upsert_partitioned(spark, new.where("site_id = 2 AND traffic_date = '2024-01-02'"), path)
+    got = sorted((r.site_id, r.traffic_date.day, r.session_count)
+                 for r in report.read_partitioned(spark, path).collect())
+    assert got == [(1, 1, 5), (1, 2, 5), (2, 1, 1), (2, 2, 1)]
