@@ -55,6 +55,12 @@ def _parser() -> argparse.ArgumentParser:
     summ.add_argument("--as-of", default=None, help="YYYY-MM-DD (default: today in UTC)")
     summ.add_argument("--lookback-days", type=int, default=1)
 
+    ads = sub.add_parser("summarise-ads", help="refresh the four ad and link reports for as_of and the day before")
+    ads.add_argument("--lake", required=True)
+    ads.add_argument("--reports", help="folder of the date-partitioned Parquet reports")
+    ads.add_argument("--jdbc-url", help="SQL database holding the report tables")
+    ads.add_argument("--as-of", default=None, help="YYYY-MM-DD (default: today in UTC)")
+
     back = sub.add_parser("backfill", help="run the summary for every lake day, resumably")
     back.add_argument("--lake", required=True)
     back.add_argument("--report", required=True)
@@ -103,6 +109,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
                         args.jdbc_url, args.jdbc_table)
         else:
             summary.daily_traffic_summary(spark, args.lake, args.report, as_of, args.lookback_days)
+    elif args.command == "summarise-ads":
+        from sitepulse.plans.ads import refresh_ad_reports
+
+        as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.datetime.now(dt.timezone.utc).date()
+        refresh_ad_reports(spark, args.lake, as_of, args.reports, args.jdbc_url)
     elif args.command == "backfill":
         from sitepulse.plans import summary
 

@@ -177,12 +177,11 @@ def bad_records(decoded: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> D
     return decoded.select(*keep, F.explode(F.when(reason.isNotNull(), F.array(reason))).alias("reason"))
 
 
-def timestamp_texts(df: DataFrame, value_col: str, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Timestamp strings of every element of object-shaped records.
+def event_objects(df: DataFrame, value_col: str, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """One row per object of object-shaped records: ``element_index`` and the ``element`` as a VARIANT.
 
     A record counts when it is an object or an array whose elements are all
-    objects, even if it is bad for other reasons. One row per element whose
-    ``timestamp`` is a JSON string, with its ``element_index``.
+    objects, even if it is bad for other reasons.
     """
     shaped = _with_elements(df, value_col)
     objects = F.when(
@@ -190,8 +189,17 @@ def timestamp_texts(df: DataFrame, value_col: str, keep: list[str] | tuple[str,
         & F.forall("_els", lambda e: F.startswith(F.schema_of_variant(e), F.lit("OBJECT"))),
         F.col("_els"),
     )
-    rows = shaped.select(*keep, F.posexplode(objects).alias("element_index", "_e"))
-    tv = _field(F.col("_e"), "timestamp")
+    return shaped.select(*keep, F.posexplode(objects).alias("element_index", "element"))
+
+
+def timestamp_texts(df: DataFrame, value_col: str, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Timestamp strings of every element of object-shaped records.
+
+    One row per element of :func:`event_objects` whose ``timestamp`` is a JSON
+    string, with its ``element_index``.
+    """
+    rows = event_objects(df, value_col, keep)
+    tv = _field(F.col("element"), "timestamp")
     return rows.where(F.schema_of_variant(tv) == F.lit("STRING")).select(
         *keep,
         F.col("element_index").cast("int").alias("element_index"),

@@ -9,6 +9,8 @@ before, ready to be upserted into their tables by key with
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,15 +73,59 @@ def click_through_rate(events: DataFrame, click_type: str = "AdClick") -> DataFr
                       "clicks", ctr.alias("ctr"))
 
 
-def upsert_report_table(spark: SparkSession, new: DataFrame, path: str, keys) -> None:
+def upsert_report_table(spark: SparkSession, new: DataFrame, path: str, keys, touched=None) -> None:
     """Upsert two-day ad or link report rows into their date-partitioned table by key.
 
     NULL key parts match NULL, values are replaced, nothing is deleted, and a
-    rerun with the same rows leaves the table unchanged.
+    rerun with the same rows leaves the table unchanged. ``touched`` lists the
+    days of ``new`` when they are known.
     """
     from sitepulse.sinks.report import upsert_partitioned
 
-    upsert_partitioned(spark, new, path, keys=tuple(keys), schema=None, check_unique=False)
+    upsert_partitioned(spark, new, path, keys=tuple(keys), schema=None, touched=touched, check_unique=False)
+
+
+# The scheduled reports: how each is built, its key and the event types it reads.
+AD_REPORTS = {
+    "daily_ad_traffic": (ad_traffic, AD_TRAFFIC_KEYS, ("AdImpression", "AdClick")),
+    "daily_links_followed": (links_followed, ORIGIN_CLICK_KEYS, ("LinkFollowed",)),
+    "daily_third_party_clicks": (third_party_clicks, ORIGIN_CLICK_KEYS, ("ThirdPartyClick",)),
+    "daily_ad_rotation": (ad_rotation, AD_ROTATION_KEYS, ("AdImpression", "AdClick")),
+}
+
+
+def refresh_ad_reports(spark: SparkSession, lake_root: str, as_of, reports_root: str | None = None,
+                       jdbc_url: str | None = None) -> None:
+    """Refresh the four stored ad and link reports for ``as_of`` and the day before.
+
+    Only those days' partitions of the event types concerned are read. The
+    tables lie under ``reports_root``, or carry the reports' names in the SQL
+    database at ``jdbc_url``.
+    """
+    from sitepulse.sinks.report import upsert_jdbc
+    from sitepulse.sources.lake import read_partitions
+
+    days = window_days(as_of)
+    for name, (build, keys, types) in AD_REPORTS.items():
+        new = build(read_partitions(spark, lake_root, [(t, d) for t in types for d in days]), as_of)
+        if jdbc_url:
+            upsert_jdbc(spark, new, jdbc_url, name, keys, new.schema)
+        else:
+            upsert_report_table(spark, new, f"{reports_root.rstrip('/')}/{name}", keys, days)
+
+
+def read_ad_reports(spark: SparkSession, reports_root: str) -> DataFrame:
+    """All rows of the four stored reports in one shape; columns that a report lacks are NULL."""
+    columns = {"application_id": "int", "site_id": "int", "placement_id": "int", "ad_id": "int",
+               "origin_code": "string", "traffic_date": "date", "impression_count": "long", "click_count": "long",
+               "record_type_id": "int"}
+    parts = []
+    for name in AD_REPORTS:
+        rows = spark.read.parquet(f"{reports_root.rstrip('/')}/{name}").withColumnRenamed(
+            "content_ad_placement_id", "placement_id")
+        parts.append(rows.select(F.lit(name).alias("report"), *[
+            (F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def daily_ad_traffic_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

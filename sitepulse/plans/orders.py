@@ -114,6 +114,25 @@ def order_summary(state: DataFrame) -> DataFrame:
     )
 
 
+def order_lake_revenue(lake: DataFrame, state: DataFrame) -> DataFrame:
+    """Paid orders and amounts read from the order lake, beside the same from the stored order states.
+
+    ``matches`` tells whether both agree for a site, application, day and
+    currency; a difference points to batches that only one of them holds.
+    """
+    keys = ["site_id", "application_id", "order_date", "currency"]
+    sides = []
+    for current, orders, amount in ((latest_order_state(lake), "paid_orders", "paid_amount"),
+                                    (state, "state_paid_orders", "state_paid_amount")):
+        paid = order_summary(current).where(F.col("paid_orders") > 0)
+        sides.append(paid.select(*keys, F.col("paid_orders").alias(orders), F.col("paid_amount").alias(amount)))
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*keys).agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) if c.endswith("orders") else F.max(c).alias(c)
+          for c in ("paid_orders", "paid_amount", "state_paid_orders", "state_paid_amount")])
+    return both.withColumn("matches", (F.col("paid_orders") == F.col("state_paid_orders"))
+                           & F.col("paid_amount").eqNullSafe(F.col("state_paid_amount")))
+
+
 def amount_quantiles(state: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile amount per UTC day and currency.
 

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.operators.metrics import TRAFFIC_METRICS, window_days
-from sitepulse.plans.traffic import recent_traffic
+from sitepulse.plans.traffic import daily_traffic, recent_traffic
 from sitepulse.schema import LANDED_SCHEMA
-from sitepulse.sinks.lake import organise, organise_ui_events, read_lake, recover, ui_partition_columns
+from sitepulse.sinks.lake import (
+    _Fs, organise, organise_ui_events, read_lake, read_ledger, recover, ui_partition_columns,
+)
 from sitepulse.sinks.report import upsert_partitioned
 from sitepulse.sources.lake import read_partitions
 from sitepulse.streaming.ingest import run_ingest_to_end
@@ -47,18 +49,39 @@ def late_event_refresh(spark: SparkSession, landed: DataFrame, batches: DataFram
     daily_traffic_summary(spark, lake_root, report_path, as_of)
 
 
+def refresh_touched_days(spark: SparkSession, landed: DataFrame, batches: DataFrame, lake_root: str,
+                         ledger_root: str, report_path: str) -> list[dt.date]:
+    """Organise new landing batches, then recompute every report day that their events belong to.
+
+    The ledger tells which batches are in the lake; a marker per organising
+    run tells which of them have reached the report. A run that stops before
+    its markers are written is repeated by the next one. Returns the days.
+    """
+    organise_ui_events(spark, landed, batches, lake_root, ledger_root)
+    fs, done_root = _Fs(spark, ledger_root), f"{ledger_root.rstrip('/')}/refreshed"
+    done = {d.split("=", 1)[1] for d in fs.list_dirs(done_root)}
+    runs = {d.split("=", 1)[1] for d in fs.list_dirs(f"{ledger_root.rstrip('/')}/committed") if "=" in d} - done
+    if not runs:
+        return []
+    new_batches = read_ledger(spark, ledger_root).where(F.col("run_id").isin(*runs)).select("batch_id")
+    events = landed.where(F.col("event").isin(*REPORT_TYPES) & F.col("timestamp").isNotNull())
+    days = sorted(r[0] for r in events.join(new_batches, "batch_id", "left_semi").select("timestamp").distinct().collect())
+    if days:
+        rows = read_partitions(spark, lake_root, [(t, d) for t in REPORT_TYPES for d in days])
+        upsert_partitioned(spark, daily_traffic(rows), report_path, touched=days, check_unique=False)
+    for run in runs:
+        fs.fs.mkdirs(fs.path(f"{done_root}/run={run}"))
+    return days
+
+
 def _progress_day(spark: SparkSession, progress_root: str) -> dt.date | None:
     """Last finished day: the greatest ``as_of=<day>`` marker folder."""
-    from sitepulse.sinks.lake import _Fs
-
     days = [d.split("=", 1)[1] for d in _Fs(spark, progress_root).list_dirs(progress_root)
             if d.startswith("as_of=")]
     return max((dt.date.fromisoformat(d) for d in days), default=None)
 
 
 def _mark_done(spark: SparkSession, progress_root: str, as_of: dt.date) -> None:
-    from sitepulse.sinks.lake import _Fs
-
     fs = _Fs(spark, progress_root)
     fs.fs.mkdirs(fs.path(f"{progress_root.rstrip('/')}/as_of={as_of.isoformat()}"))
 
@@ -95,7 +118,6 @@ def organise_stream_landing(spark: SparkSession, landing_root: str, lake_root: s
     Folder names are matched against the ledger first, so a run reads only
     the batches it has not loaded yet, however long the landing history is.
     """
-    from sitepulse.sinks.lake import read_ledger
     from sitepulse.sources.landing import committed_batch_dirs
 
     by_id = {}

@@ -130,6 +130,28 @@ def message_rate() -> LiveView:
     return LiveView(MESSAGE_RATE_SCHEMA, changes, merge)
 
 
+QUARANTINE_RATE_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("hour", T.TimestampType()),
+    T.StructField("messages", T.LongType()), T.StructField("quarantined", T.LongType()),
+    T.StructField("quarantine_rate", T.DoubleType()),
+])
+
+
+def quarantine_rate() -> LiveView:
+    """Records and the share of them that cannot be decoded, per topic and UTC hour of arrival."""
+    def merge(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy("topic", "hour").agg(*[F.sum(c).alias(c) for c in ("messages", "quarantined")])
+        return sums.withColumn("quarantine_rate", F.col("quarantined") / F.col("messages"))
+
+    def changes(decoded: DataFrame, batch_id: int, root: str) -> DataFrame:
+        return merge(decoded.select(
+            "topic", F.window("received_at", "1 hour")["start"].alias("hour"),
+            F.lit(1).cast("long").alias("messages"),
+            F.col("_decoded.reason").isNotNull().cast("long").alias("quarantined")))
+
+    return LiveView(QUARANTINE_RATE_SCHEMA, changes, merge)
+
+
 # --------------------------------------------------------------------------
 # First arrival per event id
 # --------------------------------------------------------------------------
