@@ -4,10 +4,12 @@ Every text becomes the set of its distinct runs of a few words. Two texts link
 when 100 * intersection >= percent * union, and linked texts form groups.
 
 1. Equal sets collapse to their smallest id, so exact copies cost nothing more.
-2. Sets meet in families: each set picks tokens at fixed random points of the
-   hash ring, several to a key, and sets with a common key belong together. The
-   number of keys follows from the similarity, so that two sets right at the
-   limit miss each other with a chance of ``MISS``; more similar ones, less.
+2. Sets meet in families: each set picks tokens, several to a key, and sets with
+   a common key belong together. Each pick is the least token under a hash
+   function of its own, so picks of two sets agree independently of each other,
+   however small the sets are. The number of keys follows from the similarity,
+   so that two sets right at the limit miss each other with a chance of
+   ``MISS``; more similar ones, less.
 3. Each family's texts go to one task, where a signature tree finds all links
    that connect them, comparing whole sets. A family of over ``part_size`` texts
    is cut into parts that share a few of its texts. Whatever stays outside the
@@ -33,14 +35,27 @@ TOKENS_PER_KEY = 7
 MISS = 1e-8
 ANCHORS = 20
 LINKS = "a long, b long"
+_BLOCK = 512
+
+
+def least_hashes(tokens: np.ndarray, flips: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The least hash of a non-empty set's tokens under each of many 32-bit hash functions."""
+    tokens = (tokens >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(flips), 2**32 - 1, np.uint32)
+    for at in range(0, len(tokens), _BLOCK):
+        hashes = tokens[at:at + _BLOCK, None] ^ flips
+        hashes *= factors
+        np.minimum(least, hashes.min(0), out=least)
+    return least
 
 
 def set_sketch(text: Column, words: int, percent: int) -> Column:
     """Size, digest and family keys of a text's n-gram set; digest and keys are null for an empty set."""
     count = 1 if percent >= 100 else math.ceil(math.log(MISS) / math.log1p(-((percent / 100) ** TOKENS_PER_KEY)))
     rng = np.random.default_rng(count)
-    points = np.sort(rng.integers(0, 2**64, count * TOKENS_PER_KEY, dtype=np.uint64))
-    places = rng.permutation(len(points)).reshape(count, TOKENS_PER_KEY)
+    picks = count * TOKENS_PER_KEY
+    flips = rng.integers(0, 2**32, picks, dtype=np.uint32)
+    factors = rng.integers(0, 2**32, picks, dtype=np.uint32) | np.uint32(1)
     salts = mix(np.arange(1, count + 1, dtype=np.uint64))
 
     @F.arrow_udf("n_shingles long, digest binary, keys array<long>")
@@ -53,10 +68,10 @@ def set_sketch(text: Column, words: int, percent: int) -> Column:
                 keys.append(None)
                 continue
             digests.append(hashlib.blake2b(tokens, digest_size=16).digest())
-            picked = tokens[np.searchsorted(tokens, points) % len(tokens)][places]
+            picked = least_hashes(tokens, flips, factors).reshape(TOKENS_PER_KEY, count)
             key = salts.copy()
-            for column in picked.T:
-                key = mix(key ^ column)
+            for row in picked:
+                key = mix(key ^ row)
             keys.append(key.view(np.int64))
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],

@@ -71,6 +71,14 @@ def test_near_duplicates_equal_brute_force(spark, part_size):
     assert [r.component_id for r in found] == _groups(len(texts), links)
 
 
+def test_short_near_duplicates_all_meet(spark):
+    rng = random.Random(7)
+    longer = [_words(rng, 10, 10**9) for _ in range(2000)]  # seven runs of four words, six without the last word
+    texts = [" ".join(words[:end]) for words in longer for end in (10, 9)]
+    found = near_duplicates(_docs(spark, texts), words=4, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_signature_tree_skips_no_link():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**64, 60, dtype=np.uint64)
