@@ -1,6 +1,6 @@
 """Licence scan: look up canonical digests of whole texts and of their lines.
 
-Texts are brought to a canonical form (case, punctuation, white space,
+Texts are brought to a canonical form (case, punctuation, white space, titles,
 copyright lines and equivalent spellings don't matter) and their digests joined
 with those of known licences. Everything runs as DataFrame functions.
 """
@@ -25,14 +25,31 @@ SPELLINGS = {
 }
 
 
-# Lines that hold only a copyright notice, and marks around words.
-_COPYRIGHT = r"(?:portions )?(?:copyright|\(c\)|©)"
+# Marks around words, also those that leave a copyright sign to be read.
 _MARKS = r"[^\p{L}\p{N}\n]*+"
+_MARKS_BEFORE_SIGN = r"[^\p{L}\p{N}\n(©]*+"
+# Anywhere in a text, a copyright line has a sign or a year, as terms also have lines that start with the word.
+_YEAR = r"[ \t\[<{(]*+(?:\d{4}|yyyy|year)"
+_COPYRIGHT = rf"(?:portions )?(?:copyright[ \t:]*+(?:\(c\)|©|{_YEAR})|©|\(c\)(?:[ \t]*+copyright|{_YEAR}))"
+# Lines above the terms: any copyright line, what follows it, and titles, which consist of these words alone.
+_TITLE_WORDS = (
+    r"the|mit|x11|expat|isc|\d?bsd|new|modified|revised|simplified|original|freebsd|zero|two|three|clause|zlib|libpng|apache"
+    r"|mozilla|gnu|lesser|affero|general|public|creative|commons|legal|code|cc0|universal|software|licen[cs]e|version"
+    r"|january|june|november|v?\d++(?:\.\d++)*+|https?://\S++")
+_HEAD_LINE = (
+    rf"(?:{_MARKS_BEFORE_SIGN}(?:portions )?(?:copyright(?![\p{{L}}\p{{N}}])|\(c\)|©)[^\n]*+"
+    rf"|{_MARKS}(?:all rights reserved{_MARKS}|(?:(?:{_TITLE_WORDS})(?![\p{{L}}\p{{N}}]){_MARKS})++)?)\n")
+
+
+def _trimmed(text: Column) -> Column:
+    """The text without white space around it, so that its last line is never taken for one above the terms."""
+    return F.btrim(text, F.lit(" \t\r\n"))
 
 
 def canonical_digest(text: Column) -> Column:
-    """Digest of a text's lower-case words without copyright lines, spellings made equal; null without words."""
-    plain = F.regexp_replace(F.lower(text), rf"(?m)^{_MARKS}{_COPYRIGHT}.*$", "")
+    """Digest of a text's lower-case words without titles and copyright lines, spellings made equal; null without words."""
+    plain = F.regexp_replace(F.lower(text), rf"(?m)^{_MARKS_BEFORE_SIGN}{_COPYRIGHT}[^\n]*+", "")
+    plain = F.regexp_replace(_trimmed(plain), rf"\A(?:{_HEAD_LINE})++", "")
     words = F.split(F.btrim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), " ")
     same = F.create_map(*(F.lit(word) for pair in SPELLINGS.items() for word in pair))
     text = F.array_join(F.transform(words, lambda word: F.coalesce(F.element_at(same, word), word)), " ")
@@ -68,10 +85,10 @@ def scan_licenses(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
     """
     known = known_licenses(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    skipped = rf"(?:{_MARKS}(?:{_COPYRIGHT}.*+)?\n)*+"
-    whole = texts.where(F.col("text").rlike(rf"(?iu)\A{skipped}{_MARKS}(?:{_openings()})\b"))
+    opening = rf"{_MARKS}(?:{_openings()})\b"
+    whole = texts.where(_trimmed(F.col("text")).rlike(rf"(?iu)\A(?:{opening}|(?:{_HEAD_LINE})++{opening})"))
     lines = texts.select("id", F.explode(F.split("text", "\n")).alias("text")).where(
-        F.col("text").rlike(rf"(?iu)\A{_MARKS}(?:{_openings()})\b"))
+        F.col("text").rlike(rf"(?iu)\A{opening}"))
     units = whole.withColumn("whole", F.lit(True)).unionAll(lines.withColumn("whole", F.lit(False)))
     found = units.select("id", "whole", canonical_digest(F.col("text")).alias("digest")).join(known, "digest")
     found = found.groupBy("id").agg(

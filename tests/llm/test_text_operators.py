@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -181,6 +182,19 @@ def test_licences_by_text_and_by_line(spark):
         ("MIT", []), (None, ["MIT"]), (None, []), (None, []), (None, [])]
 
 
+def test_licence_files_with_titles_and_copyright_lines(spark):
+    heads = {
+        "MIT License\n\nCopyright (c) 2020 Some One\n\n": "MIT", "The MIT License (MIT)\r\n\r\n(c) 2020 Some One\r\n": "MIT",
+        "# ISC License\n\n© Some One\n": "ISC", "Copyright 2020, Some One\nAll rights reserved.\n\n": "BSD-2-Clause",
+        "BSD 3-Clause License\n\nCopyright (c) 2020, Some One\nCopyright Others\nAll rights reserved.\n": "BSD-3-Clause",
+    }
+    # Other line widths than those of the known texts, so that other words start a line.
+    files = [head + textwrap.fill(" ".join(FULL_TEXTS[name].split()), 78) + "\n" for head, name in heads.items()]
+    notices = ["Copyright Some One\nAll rights reserved.\n", "All rights reserved.\n(c) 2020 Some One\n", "MIT License\n"]
+    found = scan_licenses(_docs(spark, files + notices)).orderBy("doc_id").collect()
+    assert [r.text_license for r in found] == [*heads.values(), *["LicenseRef-all-rights-reserved"] * 2, None]
+
+
 def test_models_separate_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
