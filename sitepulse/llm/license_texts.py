@@ -1,9 +1,14 @@
-"""Known licences: full texts of short ones, and the names used in one-line statements.
+"""Known licences: full texts and notices, and the names used in one-line statements.
 
-Identifiers are those of the SPDX licence list. Copyright lines are left out,
-as the scan ignores them.
+Identifiers are those of the SPDX licence list. Short texts stand here without
+copyright lines, as the scan ignores them. Long ones are files in
+``complete_licenses``, named by their identifier.
 """
 
+from importlib.resources import files
+
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 _MIT_TERMS = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -114,3 +119,15 @@ STATEMENTS = [
     "Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}.",
     "This project is licensed under {}.", "This software is released under {}.", "SPDX-License-Identifier: {}",
 ]
+
+
+def complete_texts() -> list[tuple[str, str]]:
+    """(license_id, text) of the long licences, also without the advice that follows the terms of some."""
+    found = []
+    for file in sorted(files("sitepulse.llm").joinpath("complete_licenses").iterdir(), key=lambda file: file.name):
+        license_id, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        found.append((license_id, text))
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            found += [(license_id, terms), (license_id, terms + end)]
+    return found

@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm.license_texts import FULL_TEXTS, NAMES, STATEMENTS
+from sitepulse.llm.license_texts import FULL_TEXTS, NAMES, STATEMENTS, complete_texts
 from sitepulse.llm.tables import read_table
 
 # Spellings that mean the same in a licence, as whole words of a canonical text.
@@ -58,7 +58,7 @@ def canonical_digest(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(digest, license_id) of every licence text and one-line statement known to the scan."""
-    texts = [*FULL_TEXTS.items(), *(
+    texts = [*FULL_TEXTS.items(), *complete_texts(), *(
         (license_id, statement.format(name)) for license_id, names in NAMES.items() for name in names
         for statement in STATEMENTS)]
     known = spark.range(1).select(F.inline(F.array(*(
@@ -67,8 +67,10 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 
 def _openings() -> str:
-    """Pattern for the first words of all known texts, in any spelling."""
-    first = {re.search(r"\w+", text)[0].lower() for text in [*FULL_TEXTS.values(), *STATEMENTS]}
+    """Pattern for the first words of all known texts below their titles, in any spelling."""
+    head = rf"\A(?:{_HEAD_LINE})*+".replace(r"\p{L}\p{N}", r"\w")
+    terms = [re.sub(head, "", text.strip().lower()) for _, text in complete_texts()]
+    first = {re.search(r"\w+", text)[0].lower() for text in [*FULL_TEXTS.values(), *STATEMENTS, *terms]}
     return "|".join(sorted(first | {old for old, new in SPELLINGS.items() if new in first}))
 
 

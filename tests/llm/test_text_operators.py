@@ -17,7 +17,7 @@ from sitepulse.llm.decontaminate import find_contamination
 from sitepulse.llm.html_text import extract_pages, minimum_cut
 from sitepulse.llm.language_id import fit_languages, language_spans
 from sitepulse.llm.licenses import scan_licenses
-from sitepulse.llm.license_texts import FULL_TEXTS
+from sitepulse.llm.license_texts import FULL_TEXTS, complete_texts
 from sitepulse.llm.line_dedup import remove_boilerplate
 from sitepulse.llm.neighbours import nearest_neighbours
 from sitepulse.llm.ngram_join import near_duplicates
@@ -195,6 +195,14 @@ def test_licence_files_with_titles_and_copyright_lines(spark):
     assert [r.text_license for r in found] == [*heads.values(), *["LicenseRef-all-rights-reserved"] * 2, None]
 
 
+def test_complete_texts_of_long_licences(spark):
+    known = complete_texts()
+    assert {name for name, _ in known} == {
+        "Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0"}
+    found = scan_licenses(_docs(spark, [text.replace("\n", "\r\n") for _, text in known])).orderBy("doc_id").collect()
+    assert [r.text_license for r in found] == [name for name, _ in known]
+
+
 def test_models_separate_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
