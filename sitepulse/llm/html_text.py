@@ -9,7 +9,7 @@ cut. The minimum cut then parts content from boilerplate.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -24,6 +24,7 @@ MAX_TRAINING_PAGES = 300
 EVIDENCE = 8.0
 NEXT_TO = 1.0
 SAME_PARENT = 1.0
+LONG_FORM = 500  # characters; a form with more text than this may hold the article itself
 
 _HIDDEN = {"script", "style", "template", "noscript", "title", "svg", "iframe", "object", "select", "button", "textarea"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -34,7 +35,7 @@ _BLOCK = {
     "ul",
 }
 _CONTENT = {"article", "main"}
-_BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog"}
+_BOILERPLATE = {"nav", "footer", "aside", "menu", "dialog"}
 # Words in class, id or role attributes that name what a page shows around its article.
 _NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent"
@@ -42,6 +43,8 @@ _NAMES = re.compile(
     r"|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 # These name boilerplate only outside an article, which may have a heading part of its own.
 _HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|copyright|top)(?:$|[\s_-])", re.I)
+# Names such as no-sidebar or with-sidebar tell of the layout around an element, not of what it shows.
+_LAYOUT = re.compile(r"(?<![^\s_-])(?:no|without|with|has|hide)[_-]+\S+", re.I)
 # Elements that end an open element of their own kind, as page authors leave out these end tags.
 _SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 
@@ -55,11 +58,16 @@ class Block(NamedTuple):
 
 
 class _BlockParser(HTMLParser):
-    """Collects a page's text blocks. Open elements carry (tag, evidence, number, hidden)."""
+    """Collects a page's text blocks and the forms around them. Open elements carry (tag, evidence, number, hidden).
+
+    Evidence is 2 in an article within a part named as boilerplate: it may be
+    the page's article, or a comment or teaser if there is another one.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        self.forms: list[int] = []
         self.open = [("", 0, 0, False)]
         self.elements = self.links = self.link_chars = 0
         self.parts: list[str] = []
@@ -71,6 +79,8 @@ class _BlockParser(HTMLParser):
             at = self.open.index((tag, evidence, number, _))
             parent = self.open[max(0, at - 1)][2] if tag not in ("", "div") else number
             self.blocks.append(Block(text, min(1.0, self.link_chars / len(text)), evidence, tag, parent))
+            around = next((e for e in reversed(self.open) if e[0] == "form" or e[0] in _CONTENT), self.open[0])
+            self.forms.append(around[2] if around[0] == "form" else 0)
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -89,12 +99,13 @@ class _BlockParser(HTMLParser):
                 self._close(kinds, {"ul", "ol", "dl", "table", "tbody", "thead", "tfoot", "select"} | (
                     {"tr"} if "td" in kinds else set()))
         _, evidence, _, hidden = self.open[-1]
-        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        named = "" if tag in ("html", "body") else _LAYOUT.sub("", " ".join(
+            value or "" for name, value in attrs if name in ("class", "id", "role")))
         header = tag == "header" or (named and _HEADER_NAMES.search(named))
         if tag in _BOILERPLATE or (header and evidence <= 0) or (named and _NAMES.search(named)):
             evidence = -1
-        elif tag in _CONTENT and evidence == 0:
-            evidence = 1
+        elif tag in _CONTENT and evidence <= 0:
+            evidence = 1 if tag == "main" or evidence == 0 else 2
         self.elements += 1
         self.links += tag == "a"
         self.open.append((tag, evidence, self.elements, hidden or tag in _HIDDEN))
@@ -132,7 +143,13 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    sizes = Counter()
+    for block, form in zip(parser.blocks, parser.forms):
+        sizes[form] += len(block.text)
+    certain = any(block.evidence == 1 for block in parser.blocks)
+    return [block._replace(evidence=-1 if form and sizes[form] <= LONG_FORM else (
+        -1 if certain else 1) if block.evidence == 2 else block.evidence)
+        for block, form in zip(parser.blocks, parser.forms)]
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:

@@ -14,7 +14,7 @@ from sitepulse.llm.bpe import VOCABULARY_FILE, Encoder, compile_lexicon, encode_
 from sitepulse.llm.chat import format_conversations, parse_turns, read_back, render_turn
 from sitepulse.llm.components import connected_components
 from sitepulse.llm.decontaminate import find_contamination
-from sitepulse.llm.html_text import extract_pages, minimum_cut
+from sitepulse.llm.html_text import extract_pages, main_text, minimum_cut
 from sitepulse.llm.language_id import fit_languages, language_spans
 from sitepulse.llm.licenses import scan_licenses
 from sitepulse.llm.license_texts import FULL_TEXTS, complete_texts
@@ -157,6 +157,20 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
         "Title & more\nFirst part of it\nSecond", "", ""]
 
 
+def test_articles_stay_inside_parts_named_like_boilerplate():
+    weights = np.array([-3.0, 0.6, -4.0, -1.0, 1.0, 1.0, 0.5])
+    story = "It rained all day, and the river rose. " * 20
+    article = f"<article><p>{story}</p></article>"
+    for page in (
+        f"<body class='no-sidebar'><p>{story}</p></body>", f"<body class=search>{article}</body>",
+        f"<div class='content with-sidebar'><p>{story}</p></div>", f"<div class=sidebar>{article}</div>",
+        f"<form><nav>Home</nav><p>{story}</p></form>", f"<form><div class=widget><main><p>{story}</p></main></div></form>",
+        f"{article}<div class=comments><article><p>Nice!</p></article></div><form>Your name</form>",
+    ):
+        assert main_text(page, weights) == story.strip(), page
+    assert main_text("<form><main><p>Short.</p></main></form>", weights) == "Short."
+
+
 def test_nearest_neighbours_find_most_of_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
@@ -218,6 +232,14 @@ def test_models_separate_held_out_documents(spark, data_dir):
     assert all(0 <= r[0] <= 1 for r in odd.select(quality_score(F.col("text"), weights)).collect())
 
 
+def test_quality_training_reads_documents_in_parallel(spark):
+    docs = spark.range(0, 400, 1, 4).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("task"), F.spark_partition_id()).alias("text"))
+    weights = fit_quality(docs, spark.range(400).selectExpr("id AS doc_id", "int(id >= 200) AS quality"))
+    scores = [r[0] for r in _docs(spark, ["task0", "task3"]).orderBy("doc_id").select(quality_score(F.col("text"), weights)).collect()]
+    assert scores[0] < 0.3 and scores[1] > 0.7
+
+
 def test_operators_take_empty_tables(spark):
     none = _docs(spark, ["x"]).where("false")
     assert near_duplicates(none).count() == remove_boilerplate(none).count() == scan_licenses(none).count() == 0
