@@ -105,7 +105,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id"
         found = train_weights(table["text"].combine_chunks(), table["label"].to_numpy())
         yield pa.RecordBatch.from_pydict({"weights": [found.tobytes()]})
 
-    trained = rows.select("text", "label", "turn").coalesce(1).mapInArrow(train, "weights binary")
+    # Only the chosen rows move to one task; documents are read and joined in parallel.
+    trained = rows.select("text", "label", "turn").repartition(1).mapInArrow(train, "weights binary")
     found = trained.first()
     return np.frombuffer(found.weights, np.float32) if found else np.zeros(SLOTS + 1, np.float32)
 
