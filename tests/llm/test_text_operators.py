@@ -105,6 +105,17 @@ def test_boilerplate_goes_and_articles_stay(spark):
     assert all(rows[32 + i].text == copies[i] for i in range(12))
 
 
+def test_boilerplate_goes_from_short_pages_under_long_menus(spark):
+    rng = random.Random(8)
+    menu = "\n".join(" ".join(_words(rng, 12)) for _ in range(10))
+    short = [f"{menu}\n{' '.join(_words(rng, 8))}" for _ in range(12)]
+    article = [_words(rng, 30) for _ in range(5)]
+    copies = ["\n".join(" ".join(line) for line in [*article[:4], [*article[4][:i], "changed", *article[4][i + 1:]]])
+              for i in range(12)]
+    rows = remove_boilerplate(_docs(spark, short + copies)).select("page.doc_id", "text").orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [text.split("\n")[-1] for text in short] + copies
+
+
 def test_contamination_equals_brute_force(spark):
     rng = random.Random(3)
     items = [" ".join(_words(rng, n)) for n in (30, 12, 4)] + ["", None]
