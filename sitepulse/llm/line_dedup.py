@@ -30,7 +30,7 @@ def boilerplate_lines(docs: DataFrame, *, site_column: str = "source", text_colu
     """Each site's boilerplate: (site, lines), with an array of line hashes.
 
     A line is boilerplate on a site if more than ``max_ratio`` of the site's
-    pages hold it, and at least ten pages do. Pages with equal lines count
+    pages hold it, and more than one page does. Pages with equal lines count
     once, and so do near copies among the pages that hold a line, so that a page
     served under many addresses doesn't make its own lines look like a template.
     Near copies are told from short pages under a long template by their other
@@ -45,7 +45,7 @@ def boilerplate_lines(docs: DataFrame, *, site_column: str = "source", text_colu
     totals = pages.groupBy("site").agg(F.count("*").alias("total"))
 
     def frequent(lines: DataFrame) -> DataFrame:
-        counts = lines.groupBy("site", "line").agg(F.count("*").alias("pages")).where("pages >= 10")
+        counts = lines.groupBy("site", "line").agg(F.count("*").alias("pages")).where("pages > 1")
         return counts.join(totals, "site").where(F.col("pages") > max_ratio * F.col("total")).groupBy("site").agg(
             F.collect_list("line").alias("lines"))
 

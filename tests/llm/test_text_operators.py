@@ -116,6 +116,12 @@ def test_boilerplate_goes_from_short_pages_under_long_menus(spark):
     assert [r.text for r in rows] == [text.split("\n")[-1] for text in short] + copies
 
 
+def test_boilerplate_goes_from_small_sites(spark):
+    own = [" ".join(_words(random.Random(seed), 20)) for seed in range(4)]
+    rows = remove_boilerplate(_docs(spark, [f"{text}\nFooter" for text in own])).orderBy("page.doc_id").collect()
+    assert [r.text for r in rows] == own
+
+
 def test_contamination_equals_brute_force(spark):
     rng = random.Random(3)
     items = [" ".join(_words(rng, n)) for n in (30, 12, 4)] + ["", None]
