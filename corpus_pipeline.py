@@ -41,10 +41,17 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of near duplicates only the document with the smallest id stays. Rows without an id all stay."""
-    kept = near_duplicates(docs.where("doc_id IS NOT NULL")).where("doc_id = component_id").select("doc_id")
-    return docs.join(written(kept, "kept_documents"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
-        docs.columns).unionAll(docs.where("doc_id IS NULL"))
+    """Of near duplicates only the document with the smallest id stays. Rows without an id all stay.
+
+    Rows that repeat an id with other texts are documents of their own; rows equal in id and text count as one.
+    """
+    keyed = docs.where("doc_id IS NOT NULL").select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("key"))
+    groups = near_duplicates(keyed.select("key", "doc.text"), id_column="key").select(
+        "key", "component_id").distinct()
+    kept = groups.join(keyed.select("key", "doc.doc_id"), "key").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
+    return keyed.join(written(kept, "kept_documents"), "key", "left_semi").dropDuplicates(["key"]).select(
+        "doc.*").unionAll(docs.where("doc_id IS NULL"))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

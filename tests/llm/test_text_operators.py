@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from sitepulse.llm.bpe import VOCABULARY_FILE, Encoder, compile_lexicon, encode_documents, load_vocabulary
 from sitepulse.llm.chat import format_conversations, parse_turns, read_back, render_turn
 from sitepulse.llm.components import connected_components
@@ -80,6 +81,15 @@ def test_short_near_duplicates_all_meet(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_repeated_ids_with_other_texts_all_stay(spark):
+    one, two, three = (" ".join(_words(random.Random(seed), 60)) for seed in range(3))
+    rows = [(1, one), (1, two), (1, two), (2, two + " more"), (3, three), (0, three + " more"), (None, one), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = keep_one_of_each_group(spark, docs, "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(
+        map(str, [(1, one), (1, two), (0, three + " more"), (None, one), (None, one)]))
+
+
 def test_signature_tree_skips_no_link():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**64, 60, dtype=np.uint64)
