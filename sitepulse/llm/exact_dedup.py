@@ -22,9 +22,16 @@ from pyspark.sql.streaming import StreamingQuery
 from sitepulse.llm.tables import read_table, written
 from sitepulse.session import new_work_dir, table_path
 from sitepulse.sinks.keyed import read_current, write_changes
+from sitepulse.streaming.ingest import start_with_state_partitions
 
+BYTES_PER_STATE_PARTITION = 4 << 30
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Otherwise each state partition reserves megabytes of disk beyond what it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # ``least_id`` is the bitwise complement of an id: the greatest one belongs to the smallest id.
 PLACE = T.StructType().add("n_chars", "integer").add("least_id", "long").add("file", "string").add("row", "long")
 GROUPS = T.StructType().add("digest", "string").add("group_size", "long").add("stays", PLACE)
@@ -51,26 +58,31 @@ def _newest(changes: DataFrame) -> DataFrame:
 
 
 def start_deduplication(docs: DataFrame, groups_root: str, checkpoint: str, *, id_column: str = "doc_id",
-                        text_column: str = "text", digest: Callable[[Column], Column] = sha256) -> StreamingQuery:
+                        text_column: str = "text", digest: Callable[[Column], Column] = sha256,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Group a stream of Parquet documents by text, process what is available, and stop.
 
     The next start with the same ``checkpoint`` goes on with the files added
     since. Each micro-batch writes the digests it touched below
     ``groups_root``; :func:`text_groups` reads them. A repeated micro-batch
-    overwrites its own changes, so a stop loses and repeats nothing.
+    overwrites its own changes, so a stop loses and repeats nothing. The first
+    start fixes the number of ``state_partitions``, each a database of its own
+    on some executor's disk; it defaults to the session's shuffle partitions.
     """
     spark = docs.sparkSession
     groups = _texts(docs, id_column, text_column, digest).groupBy("digest").agg(
         F.count("*").alias("group_size"), F.max("place").alias("stays"))
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, STATE_STORE)  # read when a query starts
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():  # read when a query starts
+        spark.conf.set(key, value)
     try:
-        return groups.writeStream.outputMode("update").foreachBatch(
+        stream = groups.writeStream.outputMode("update").foreachBatch(
             lambda changes, batch: write_changes(changes, batch, groups_root, _newest)
-        ).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        ).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+        return start_with_state_partitions(stream, state_partitions)
     finally:
-        spark.conf.set(setting, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def text_groups(spark: SparkSession, groups_root: str) -> DataFrame:
@@ -111,6 +123,8 @@ def exact_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     docs, work = read_table(spark, root, "documents"), new_work_dir(spark, "exact_duplicates")
     # As a pattern, the path may be a single file as well as a folder.
     stream = spark.readStream.schema(docs.schema).parquet(table_path(root, "{documents}"))
-    start_deduplication(stream, f"{work}/groups", f"{work}/checkpoint").awaitTermination()
+    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    start_deduplication(stream, f"{work}/groups", f"{work}/checkpoint",
+                        state_partitions=8 + size // BYTES_PER_STATE_PARTITION).awaitTermination()
     found = name_copies(docs, text_groups(spark, f"{work}/groups"))
     return found.withColumnsRenamed({"id": "doc_id", "digest": "text_sha256"})
