@@ -15,6 +15,10 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import sha256
+from itertools import chain, compress, islice
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +37,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _OTHER_SPACE = "".join(chr(code) for code in _WHITE_SPACE if code != ord(" "))
 SEGMENT = re.compile(f" [ {_OTHER_SPACE}]*+[^ {_OTHER_SPACE}]*+(?:[{_OTHER_SPACE}][ {_OTHER_SPACE}]*+[^ {_OTHER_SPACE}]*+)*+")
 MARK = "▁"  # stands for a space in pieces
-KNOWN_SEGMENTS = 200_000
+KNOWN_SEGMENTS = 400_000
 FREQUENT_PAIRS = 250_000
 TEXT_BYTES = 1 << 19
 
@@ -98,54 +102,92 @@ class Tokenizers:
             raise ValueError("the vocabulary has pieces that go on behind a word's end")
         self.piece_count, self.space = len(texts), self.pieces.piece_to_id(MARK)
         self.byte_lengths = found.lengths
-        self.piece_bytes = [bytes([int(text[3:5], 16)]) if self.pieces.is_byte(i) else text.replace(MARK, " ").encode()
-                            for i, text in enumerate(texts)]
-        self.piece_lengths = np.array(list(map(len, self.piece_bytes)), np.int64)
-
-    def encode(self, segments: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both tokenizers; no ids where the tokens' bytes are not the segment's own."""
-        a = self.bytes.encode_ordinary_batch(segments, num_threads=1)
-        b = self.pieces.encode([s[1:] for s in segments], num_threads=1)  # it adds the first space itself
-        for i, segment in enumerate(segments):
-            if segment == " ":
-                b[i] = [self.space]
-            if b"".join(map(self.piece_bytes.__getitem__, b[i])) != segment.encode():
-                a[i], b[i] = [], []
-        return a, b
+        spelled = [bytes([int(text[3:5], 16)]) if self.pieces.is_byte(i) else text.replace(MARK, " ").encode()
+                   for i, text in enumerate(texts)]
+        self.piece_lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        # Ids as text, each before a comma and before the end of its part of a group.
+        self.names = [f"{i}{end}" for count, ends in ((len(found.lengths), ",|"), (len(texts), ",;"))
+                      for end in ends for i in range(count)]
+        self.name_lengths = np.fromiter(map(len, self.names), np.int64, len(self.names))
+        self.piece_first, self.piece_bytes = np.cumsum(self.piece_lengths) - self.piece_lengths, np.frombuffer(b"".join(spelled), np.uint8)
+
+    def encode(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of both tokenizers with their segments' places: (a, segment of each a, b, segment of each b).
+
+        A segment has no ids where the tokens' bytes are not its own.
+        """
+        spelled = [segment.encode() for segment in segments]
+        sizes = np.fromiter(map(len, spelled), np.int64, len(segments))
+        starts, place = np.cumsum(sizes) - sizes, np.arange(len(segments))
+        # One text of many segments is cut where they begin, as any text is, unless white space comes before.
+        joined = [not segment[-1].isspace() for segment in segments]
+        alone = [self.bytes.encode_ordinary(segment) for segment in compress(segments, map(not_, joined))]
+        a = np.array(self.bytes.encode_ordinary("".join(compress(segments, joined))) + sum(alone, []), np.int64)
+        order = np.argsort(np.logical_not(joined), kind="stable")
+        of_a = order[np.searchsorted(np.cumsum(sizes[order]), np.cumsum(self.byte_lengths[a]))]
+        back = np.argsort(of_a, kind="stable")
+        a, of_a = a[back], of_a[back]
+
+        lists = self.pieces.encode([s[1:] for s in segments], num_threads=1)  # it adds the first space itself
+        lists = [[self.space] if segment == " " else found for segment, found in zip(segments, lists)]
+        counts = np.fromiter(map(len, lists), np.int64, len(lists))
+        b, of_b = np.fromiter(chain.from_iterable(lists), np.int64, int(counts.sum())), np.repeat(place, counts)
+        same = np.bincount(of_b, self.piece_lengths[b], len(segments)) == sizes
+        fitting = b[same[of_b]]
+        got, _ = gather(self.piece_bytes, self.piece_first[fitting], self.piece_lengths[fitting])
+        want, _ = gather(np.frombuffer(b"".join(spelled), np.uint8), starts[same], sizes[same])
+        same[np.repeat(place[same], sizes[same])[got != want]] = False
+        return a[same[of_a]], of_a[same[of_a]], b[same[of_b]], of_b[same[of_b]]
+
+
+@lru_cache(1)
+def load_tokenizers(byte_definition: str, piece_model: bytes) -> Tokenizers:
+    """The tokenizers of these files, kept for the next tasks of the same process."""
+    return Tokenizers(byte_definition, piece_model)
+
+
+class Numbers(dict):
+    """Numbers segments in the order in which they are first looked up."""
+
+    def __missing__(self, segment: str) -> int:
+        self[segment] = number = len(self)
+        return number
 
 
 class Segments:
     """Aligned segments by number: their token counts, links (as one number per id pair) and groups as text."""
 
-    def __init__(self, tokenizers: Tokenizers):
-        self.tokenizers = tokenizers
-        self.numbers: dict[str, int] = {}
+    def __init__(self, tokenizers: Tokenizers, with_groups: bool = True):
+        self.tokenizers, self.with_groups = tokenizers, with_groups
+        self.numbers = Numbers()
         self.groups: list[str] = []
         self.sizes = np.zeros((0, 3), np.int64)  # tokens of A, tokens of B, groups
         self.first, self.pairs = np.zeros(1, np.int64), np.zeros(0, np.int64)
 
     def learn(self, segments: list[str]) -> None:
-        a, b = self.tokenizers.encode(segments)
-        count_a, count_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a, b))
-        a, b = (np.fromiter((i for ids in lists for i in ids), np.int64) for lists in (a, b))
-        of_a, of_b = np.repeat(np.arange(len(segments)), count_a), np.repeat(np.arange(len(segments)), count_b)
+        a, of_a, b, of_b = self.tokenizers.encode(segments)
         links_a, links_b, common_a, common_b = align(
             np.cumsum(self.tokenizers.byte_lengths[a]), np.cumsum(self.tokenizers.piece_lengths[b]))
-        groups = np.bincount(of_a[common_a], minlength=len(segments))
-        links = np.bincount(of_a[links_a], minlength=len(segments))
-        self.sizes = np.concatenate([self.sizes, np.column_stack([count_a, count_b, groups])])
+        count = lambda places: np.bincount(places, minlength=len(segments))
+        self.sizes = np.concatenate([self.sizes, np.column_stack([count(of_a), count(of_b), count(of_a[common_a])])])
         self.pairs = np.concatenate([self.pairs, a[links_a] * self.tokenizers.piece_count + b[links_b]])
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(links)])
-
-        names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        cut_a, cut_b = [0, *(common_a + 1).tolist()], [0, *(common_b + 1).tolist()]
-        texts = [",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m])
-                 for i, j, k, m in zip(cut_a, cut_a[1:], cut_b, cut_b[1:])]
-        ends = np.concatenate([[0], np.cumsum(groups)]).tolist()
-        at = len(self.numbers)
-        for i, segment in enumerate(segments):
-            self.numbers[segment] = at + i
-            self.groups.append(";".join(texts[ends[i]:ends[i + 1]]))
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(count(of_a[links_a]))])
+        if self.with_groups:
+            self.groups += self._written(a, b, common_a, common_b, of_a[common_a], len(segments))
+
+    def _written(self, a: np.ndarray, b: np.ndarray, common_a: np.ndarray, common_b: np.ndarray,
+                 of_group: np.ndarray, count: int) -> list[str]:
+        """Each segment's groups as text: tokens of A, then those of B, group by group."""
+        in_a, in_b = (np.diff(common, prepend=-1) for common in (common_a, common_b))
+        names = np.empty(len(a) + len(b), np.int64)
+        size_a, size_b = len(self.tokenizers.byte_lengths), self.tokenizers.piece_count
+        last_a, last_b = np.isin(np.arange(len(a)), common_a), np.isin(np.arange(len(b)), common_b)
+        names[np.arange(len(a)) + np.repeat(np.cumsum(in_b) - in_b, in_a)] = a + size_a * last_a
+        names[np.arange(len(b)) + np.repeat(np.cumsum(in_a), in_b)] = b + size_b * last_b + 2 * size_a
+        text = "".join(map(self.tokenizers.names.__getitem__, names.tolist()))
+        tokens = np.cumsum(np.bincount(of_group, in_a + in_b, count).astype(np.int64))
+        ends = np.concatenate([[0], np.cumsum(self.tokenizers.name_lengths[names])])[np.concatenate([[0], tokens])].tolist()
+        return [text[start:max(start, end - 1)] for start, end in zip(ends, ends[1:])]
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Segment numbers of all texts, and where each text's segments begin, with the end of all.
@@ -154,11 +196,11 @@ class Segments:
         a tokenizer doesn't give back byte for byte.
         """
         found = [SEGMENT.findall(" " + text) if text else [] for text in texts.to_pylist()]
-        new = list(dict.fromkeys(s for segments in found for s in segments if s not in self.numbers))
-        if new:
-            self.learn(new)
         count = np.fromiter(map(len, found), np.int64, len(found))
-        numbers = np.fromiter((self.numbers[s] for segments in found for s in segments), np.int64, int(count.sum()))
+        known = len(self.numbers)
+        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(found)), np.int64, int(count.sum()))
+        if len(self.numbers) > known:
+            self.learn(list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1])
         text = np.repeat(np.arange(len(found)), count)
         failed = np.bincount(text[self.sizes[numbers, 0] == 0], minlength=len(found)) > 0
         return numbers[~failed[text]], np.concatenate([[0], np.cumsum(np.where(failed, 0, count))])
@@ -175,8 +217,8 @@ def count_pairs(texts: DataFrame, tokenizers_from: tuple[str, bytes], piece_coun
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = Tokenizers(*tokenizers_from)
-        segments, seen = Segments(tokenizers), np.zeros(0, np.int64)
+        tokenizers = load_tokenizers(*tokenizers_from)
+        segments, seen = Segments(tokenizers, with_groups=False), np.zeros(0, np.int64)
 
         def counted() -> pa.RecordBatch:
             often = np.flatnonzero(seen)
@@ -189,12 +231,12 @@ def count_pairs(texts: DataFrame, tokenizers_from: tuple[str, bytes], piece_coun
         for batch in batches:
             for piece in pieces(batch.column(0), TEXT_BYTES):
                 numbers, _ = segments.read(piece)
-                more = np.bincount(numbers, minlength=len(segments.groups))
+                more = np.bincount(numbers, minlength=len(segments.numbers))
                 more[:len(seen)] += seen
                 seen = more
                 if len(seen) > KNOWN_SEGMENTS:
                     yield counted()
-                    segments, seen = Segments(tokenizers), np.zeros(0, np.int64)
+                    segments, seen = Segments(tokenizers, with_groups=False), np.zeros(0, np.int64)
         yield counted()
 
     counts = written(texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pair_counts")
@@ -242,7 +284,7 @@ def align_tokens(docs: DataFrame, byte_definition: str, piece_model: bytes, *, i
 
     @F.arrow_udf("n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string, rare array<long>")
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizers = Tokenizers(*files)
+        tokenizers = load_tokenizers(*files)
         segments = Segments(tokenizers)
         sums = np.zeros((0, 3), np.int64)  # per segment: links, links with a best pair, counts of frequent pairs
         rare = np.zeros(0, bool)
@@ -254,10 +296,10 @@ def align_tokens(docs: DataFrame, byte_definition: str, piece_model: bytes, *, i
         for texts in batches:
             out = []
             for piece in pieces(texts, TEXT_BYTES):
-                if len(segments.groups) > KNOWN_SEGMENTS:
+                if len(segments.numbers) > KNOWN_SEGMENTS:
                     segments, sums, rare = Segments(tokenizers), sums[:0], rare[:0]
                 numbers, first = segments.read(piece)
-                links, sizes = segments.links(np.arange(len(sums), len(segments.groups)))
+                links, sizes = segments.links(np.arange(len(sums), len(segments.numbers)))
                 place = np.minimum(np.searchsorted(known, links), max(0, len(known) - 1))
                 found = known[place] == links if len(known) else np.zeros(len(links), bool)
                 n, best = (np.where(found, column[place], 0) if len(known) else found for column in (known_n, known_best))
@@ -268,7 +310,7 @@ def align_tokens(docs: DataFrame, byte_definition: str, piece_model: bytes, *, i
                 totals = per_text(np.column_stack([segments.sizes[numbers], sums[numbers]]), first)
                 names = list(map(segments.groups.__getitem__, numbers.tolist()))
                 ends = first.tolist()
-                groups = [";".join(names[i:j]) for i, j in zip(ends, ends[1:])]
+                groups = [sha256(";".join(names[i:j]).encode()).hexdigest() if j > i else "" for i, j in zip(ends, ends[1:])]
                 odd = np.flatnonzero(rare[numbers])
                 left, sizes = segments.links(numbers[odd])
                 unknown = ~np.isin(left, known)
@@ -280,10 +322,8 @@ def align_tokens(docs: DataFrame, byte_definition: str, piece_model: bytes, *, i
                     ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "rare"]))
             yield pa.concat_arrays(out)
 
-    groups = F.when(F.col("m.groups") == "", "").otherwise(F.sha2("m.groups", 256))
     matched = written(docs.select(id_column, match(text_column).alias("m")).select(
-        F.monotonically_increasing_id().alias("row"), id_column, F.col("m").dropFields("groups").alias("m"),
-        groups.alias("groups")), "matched_texts")
+        F.monotonically_increasing_id().alias("row"), id_column, "m"), "matched_texts")
     # Links with rare pairs: few, as they have fewer than ``least`` of the corpus each.
     others = matched.select("row", F.explode("m.rare").alias("pair")).groupBy("row", "pair").agg(
         F.count("*").alias("links")).join(counts.where(F.col("n") < least), "pair").groupBy("row").agg(
@@ -292,7 +332,7 @@ def align_tokens(docs: DataFrame, byte_definition: str, piece_model: bytes, *, i
     added = lambda name, more: (F.col(f"m.{name}") + F.coalesce(more, F.lit(0))).alias(name)
     return matched.join(others, "row", "left").select(
         id_column, "m.n_a", "m.n_b", "m.n_groups", "m.n_links", added("n_best", "more_best"),
-        added("count_sum", "more_count"), "groups")
+        added("count_sum", "more_count"), "m.groups")
 
 
 def token_alignment_job(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

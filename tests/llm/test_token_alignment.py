@@ -97,7 +97,7 @@ def test_links_of_any_two_lists(first, second):
 @given(text=st.text(st.sampled_from("ab .'s1é\n\t\r　\x1c東"), min_size=1, max_size=30))
 def test_segments_encode_like_whole_texts(both, text):
     segments = SEGMENT.findall(" " + text)
-    a, b = both.encode(segments)
+    a, _, b, _ = both.encode(segments)
     assert "".join(segments) == " " + text
-    assert sum(a, []) == both.bytes.encode_ordinary(" " + text)
-    assert sum(b, []) == both.pieces.encode(text)
+    assert a.tolist() == both.bytes.encode_ordinary(" " + text)
+    assert b.tolist() == both.pieces.encode(text)
