@@ -1,4 +1,4 @@
-"""Command-line entry points for scheduled runs: ingest, organise, summarise, backfill, compact.
+"""Command-line entry points for scheduled runs: ingest, organise, summaries, backfill, compact.
 
 Run with ``spark-submit`` (or ``python -m sitepulse``) on the cluster, for example::
 
@@ -55,6 +55,10 @@ def _parser() -> argparse.ArgumentParser:
     summ.add_argument("--as-of", default=None, help="YYYY-MM-DD (default: today in UTC)")
     summ.add_argument("--lookback-days", type=int, default=1)
 
+    orders = sub.add_parser("summarise-orders", help="bring the daily order report up to date with new landing folders")
+    orders.add_argument("--landing-dir", required=True, help="order landing folder of batch_id=<id> batches")
+    orders.add_argument("--report", required=True, help="folder of the report and the order states behind it")
+
     ads = sub.add_parser("summarise-ads", help="refresh the four ad and link reports for as_of and the day before")
     ads.add_argument("--lake", required=True)
     ads.add_argument("--reports", help="folder of the date-partitioned Parquet reports")
@@ -94,7 +98,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         from sitepulse.sinks import lake
 
         if args.landing_dir:
-            organise_stream_landing(spark, args.landing_dir, args.lake, args.ledger)
+            organise_stream_landing(spark, args.landing_dir, args.lake, args.ledger, args.stream)
         else:
             landed, batches = spark.read.parquet(args.landed), spark.read.parquet(args.batches)
             step = lake.organise_ui_events if args.stream == "ui" else lake.organise_orders
@@ -109,6 +113,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
                         args.jdbc_url, args.jdbc_table)
         else:
             summary.daily_traffic_summary(spark, args.lake, args.report, as_of, args.lookback_days)
+    elif args.command == "summarise-orders":
+        from sitepulse.plans.order_report import refresh_order_report
+
+        refresh_order_report(spark, args.landing_dir, args.report)
     elif args.command == "summarise-ads":
         from sitepulse.plans.ads import refresh_ad_reports
 

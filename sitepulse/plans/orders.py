@@ -20,6 +20,7 @@ from sitepulse.sources import tables
 from sitepulse.sources.landing import committed_batch_scan
 
 STATE_COLUMNS = ("site", "app", "uuid", "amount", "currency", "status")
+ORDER_REPORT_KEYS = ("site_id", "application_id", "order_date", "currency")
 ORDER_STATE_COLUMNS = ("order_id",) + STATE_COLUMNS + ("createdAt", "batch_id")
 
 
@@ -96,16 +97,21 @@ def normalised_currency():
     return F.upper(c)
 
 
+def order_groups(state: DataFrame) -> DataFrame:
+    """Each order's report group (site, application, UTC day and currency), status and amount."""
+    return state.select(
+        parse_int_id("site").alias("site_id"), parse_int_id("app").alias("application_id"),
+        utc_date("createdAt").alias("order_date"), normalised_currency().alias("currency"),
+        "status", "amount",
+    )
+
+
 def order_summary(state: DataFrame) -> DataFrame:
     """Orders, paid orders and paid amount per site, app, UTC day and currency."""
     paid = F.col("status") == F.lit("paid")
     return (
-        state.select(
-            parse_int_id("site").alias("site_id"), parse_int_id("app").alias("application_id"),
-            utc_date("createdAt").alias("order_date"), normalised_currency().alias("currency"),
-            "status", "amount",
-        )
-        .groupBy("site_id", "application_id", "order_date", "currency")
+        order_groups(state)
+        .groupBy(*ORDER_REPORT_KEYS)
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.count(F.when(paid, F.lit(1))).alias("paid_orders"),

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from sitepulse.operators.metrics import TRAFFIC_METRICS, window_days
 from sitepulse.plans.traffic import daily_traffic, recent_traffic
-from sitepulse.schema import LANDED_SCHEMA
+from sitepulse.schema import LANDED_SCHEMA, ORDER_SCHEMA
 from sitepulse.sinks.lake import (
-    _Fs, organise, organise_ui_events, read_lake, read_ledger, recover, ui_partition_columns,
+    _Fs, order_partition_columns, organise, organise_ui_events, read_lake, read_ledger, recover, ui_partition_columns,
 )
 from sitepulse.sinks.report import upsert_partitioned
 from sitepulse.sources.lake import read_partitions
+from sitepulse.sources.landing import marked_batches, read_batches
 from sitepulse.streaming.ingest import run_ingest_to_end
 
 REPORT_TYPES = tuple(m.event_type for m in TRAFFIC_METRICS)
@@ -112,29 +113,25 @@ def backfill(spark: SparkSession, lake_root: str, report_path: str, progress_roo
     return ran
 
 
-def organise_stream_landing(spark: SparkSession, landing_root: str, lake_root: str, ledger_root: str) -> list[str]:
-    """Move finished stream landing batches (``batch_id=<id>`` folders) into the lake.
+def organise_stream_landing(spark: SparkSession, landing_root: str, lake_root: str, ledger_root: str,
+                            stream: str = "ui") -> list[str]:
+    """Move marked landing folders (``batch_id=<id>``) of the 'ui' or 'orders' stream into its lake.
 
     Folder names are matched against the ledger first, so a run reads only
     the batches it has not loaded yet, however long the landing history is.
     """
-    from sitepulse.sources.landing import committed_batch_dirs
-
-    by_id = {}
-    for d in committed_batch_dirs(spark, landing_root):
-        name = d.rstrip("/").rsplit("/", 1)[-1]
-        if name.startswith("batch_id="):
-            by_id[int(name.split("=", 1)[1])] = d
+    schema, partitions = {"ui": (LANDED_SCHEMA, ui_partition_columns()),
+                          "orders": (ORDER_SCHEMA, order_partition_columns())}[stream]
+    by_id = marked_batches(spark, landing_root)
     if not by_id:
         return []
     listed = spark.createDataFrame([(i,) for i in by_id], "batch_id long")
-    new_ids = [r.batch_id for r in listed.join(read_ledger(spark, ledger_root), "batch_id", "left_anti").collect()]
+    new_ids = sorted(r.batch_id for r in listed.join(read_ledger(spark, ledger_root), "batch_id", "left_anti").collect())
     if not new_ids:
         return recover(spark, lake_root, ledger_root)
-    rows = (spark.read.option("basePath", landing_root).parquet(*[by_id[i] for i in sorted(new_ids)])
-            .select(*[F.col(f.name).cast(f.dataType) for f in LANDED_SCHEMA.fields]))
-    return organise(spark, rows, rows.select("batch_id").distinct(), lake_root, ledger_root,
-                    ui_partition_columns())
+    rows = read_batches(spark, landing_root, [by_id[i] for i in new_ids], schema)
+    ready = spark.createDataFrame([(i,) for i in new_ids], "batch_id long")
+    return organise(spark, rows, ready, lake_root, ledger_root, partitions)
 
 
 def end_to_end(spark: SparkSession, messages: DataFrame, landed: DataFrame, batches: DataFrame,

@@ -62,6 +62,22 @@ def committed_batch_dirs(spark: SparkSession, root: str) -> list[str]:
     return sorted(str(s.getPath().getParent().toString()) for s in statuses)
 
 
+def marked_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folders of a landing root that hold a ``_SUCCESS`` marker, by the batch id in their ``batch_id=<id>`` name."""
+    names = {d: d.rstrip("/").rsplit("/", 1)[-1] for d in committed_batch_dirs(spark, root)}
+    return {int(name.split("=", 1)[1]): d for d, name in names.items() if name.startswith("batch_id=")}
+
+
+def read_batches(spark: SparkSession, root: str, dirs: list[str], schema: T.StructType) -> DataFrame:
+    """Rows of the given ``batch_id=<id>`` folders of a landing root, with the batch id as a column.
+
+    A folder may hold more columns than ``schema``, or none of its rows.
+    """
+    if not dirs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*dirs).select(*schema.fieldNames())
+
+
 def read_committed_dirs(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Rows of every committed landing folder, with the given schema.
 
