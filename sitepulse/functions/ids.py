@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 # An id is an optional sign and ASCII digits once surrounding white space is trimmed.
 INT_ID_PATTERN = r"^[+-]?[0-9]+$"
-_EDGE_SPACE = r"^\s+|\s+$"
+_ASCII_SPACE = " \t\n\x0b\f\r"
 
 
 def strip_space(col: Column | str) -> Column:
     """Trim ASCII white space (spaces, tabs, line breaks) from both ends."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_SPACE, "")
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(_ASCII_SPACE))
 
 
 def parse_int_id(col: Column | str) -> Column:

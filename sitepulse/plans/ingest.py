@@ -8,7 +8,7 @@ ones carry the reason of the first failed check.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,18 +33,17 @@ def quarantine(records: DataFrame) -> DataFrame:
     return bad_records(with_decoded(records), keep=POSITION + ["received_at", "value"])
 
 
-def decode_lines(lines: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Decode a batch or stream of text lines: (events, bad lines).
+def decode_lines(lines: DataFrame, value_col: str = "value", keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Decode a batch or stream of text lines: (events, bad lines), both with the columns to ``keep``.
 
     Lines are trimmed; empty lines are skipped and are not bad. Each line is
     decoded like a stream record.
     """
-    trimmed = lines.select(strip_space(value_col).alias("value")).where(
+    trimmed = lines.select(*keep, strip_space(value_col).alias("value")).where(
         F.col("value").isNotNull() & (F.col("value") != F.lit(""))
     )
     decoded = with_decoded(trimmed)
-    events = explode_events(decoded).select(*EVENT_FIELDS)
-    return events, bad_records(decoded, keep=["value"])
+    return explode_events(decoded, keep).select(*EVENT_FIELDS, *keep), bad_records(decoded, keep=["value", *keep])
 
 
 def event_dates(records: DataFrame) -> DataFrame:
@@ -103,13 +102,6 @@ def kafka_value_decode_job(spark: SparkSession, root: str,
     return _records(spark, root, topics)
 
 
-def text_line_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Events decoded from the stored record values read as plain text lines."""
-    lines = tables.ui_messages(spark, root).where(F.col("value").isNotNull()).select("value")
-    events, _ = decode_lines(lines)
-    return events
-
-
 def event_date_utc_job(spark: SparkSession, root: str) -> DataFrame:
     """UTC event day of each element's timestamp text."""
     return event_dates(_records(spark, root))

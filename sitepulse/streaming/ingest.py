@@ -11,8 +11,8 @@ restarted query re-runs an unfinished one with the same id and the same
 records, overwriting that id's folders; nothing lands twice, even when a stop
 fell after the files were written but before the batch was marked done. Batch
 ids contain the checkpoint's own id, so several ingests can share a landing
-root. A position read again is dropped by comparing the micro-batch with the
-landed and quarantined positions in its offset range. No record is dropped for
+root. A position read again is dropped by comparing the micro-batch with those
+landed and quarantined batches whose offsets overlap its own. No record is dropped for
 arriving late, however far behind the newest one it is.
 """
 
@@ -28,7 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from sitepulse.functions.decode import bad_records, explode_events, with_decoded
 from sitepulse.schema import DEFAULT_TOPICS, POSITION_COLUMNS
 from sitepulse.sources.kafka import parse_topics
-from sitepulse.sources.landing import committed_batch_dirs
+from sitepulse.sources.landing import committed_batch_dirs, path_exists
+from sitepulse.streaming.positions import add_entries, index_stored_batches, overlapping_batches, topic_ranges
 
 POSITION = list(POSITION_COLUMNS)
 
@@ -66,8 +67,22 @@ def unseen_rows(batch: DataFrame, batch_id: int, roots: Iterable[str], keys: lis
 
 
 def new_positions(batch: DataFrame, batch_id: int, roots: Iterable[str]) -> DataFrame:
-    """Each position of a micro-batch once, without those already stored by other batches."""
-    return unseen_rows(batch, batch_id, roots, POSITION, "kafka_offset")
+    """Each position of a micro-batch once, without those that other finished batches under ``roots`` hold.
+
+    Only batches whose offsets of some topic partition overlap those of the
+    micro-batch are opened. The index of offsets lies under the first root.
+    """
+    spark, roots, batch = batch.sparkSession, list(roots), batch.dropDuplicates(POSITION)
+    index_stored_batches(spark, roots)
+    ranges = topic_ranges(batch)
+    others = overlapping_batches(spark, roots[0], ranges) - {batch_id}
+    add_entries(spark, roots[0], batch_id, ranges)
+    for root in roots:
+        folders = [f"{root.rstrip('/')}/batch_id={other}" for other in sorted(others)]
+        finished = [folder for folder in folders if path_exists(spark, f"{folder}/_SUCCESS")]
+        if finished:
+            batch = batch.join(spark.read.parquet(*finished).select(POSITION), POSITION, "left_anti")
+    return batch
 
 
 def land_micro_batch(batch: DataFrame, batch_id: int, landing_root: str, quarantine_root: str) -> None:
@@ -147,19 +162,22 @@ def run_ingest_to_end(spark: SparkSession, messages: DataFrame, landing_root: st
         raise RuntimeError(str(q.exception()))
 
 
-def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None):
-    """Text lines of the files dropped into ``folder``, as a stream with a ``value`` column."""
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(folder)
+def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                line_separator: str | None = None) -> DataFrame:
+    """Text lines of the files dropped into ``folder``, as a stream of ``value`` and the line's ``source_file``."""
+    options = {"maxFilesPerTrigger": max_files_per_trigger, "lineSep": line_separator}
+    reader = spark.readStream.options(**{name: value for name, value in options.items() if value})
+    return reader.text(folder).select("value", F.col("_metadata.file_path").alias("source_file"))
 
 
 def land_line_batch(batch: DataFrame, batch_id: int, landing_root: str, quarantine_root: str) -> None:
-    """Decode one micro-batch of text lines; events land, bad lines go to quarantine."""
+    """Decode one micro-batch of text lines; events land, bad lines go to quarantine.
+
+    Both keep the line's other columns, such as its source file.
+    """
     from sitepulse.plans.ingest import decode_lines
 
-    events, bad = decode_lines(batch)
+    events, bad = decode_lines(batch, keep=[name for name in batch.columns if name != "value"])
     if not events.isEmpty():
         events.write.mode("overwrite").parquet(f"{landing_root.rstrip('/')}/batch_id={batch_id}")
     if not bad.isEmpty():
@@ -168,10 +186,16 @@ def land_line_batch(batch: DataFrame, batch_id: int, landing_root: str, quaranti
 
 def start_line_ingest(lines: DataFrame, landing_root: str, quarantine_root: str, checkpoint: str,
                       processing_time: str | None = "5 minutes", available_now: bool = False) -> StreamingQuery:
-    """Ingest a stream of text lines (file or socket source), one landing batch per micro-batch."""
-    stream = lines.writeStream.foreachBatch(
-        lambda df, bid: land_line_batch(df, bid, landing_root, quarantine_root)
-    ).option("checkpointLocation", checkpoint)
+    """Ingest a stream of text lines (file or socket source), one landing batch per micro-batch.
+
+    Folders carry the checkpoint's own id, so several ingests, of lines or of
+    stream records, can share a landing root.
+    """
+    def writer(df: DataFrame, micro_batch: int) -> None:
+        batch_id = landing_batch_id(df.sparkSession, checkpoint, micro_batch)
+        land_line_batch(df, batch_id, landing_root, quarantine_root)
+
+    stream = lines.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if available_now:
         stream = stream.trigger(availableNow=True)
     elif processing_time:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import time
+
 import pytest
 
 from sitepulse.functions.decode import explode_events, with_decoded
@@ -73,7 +75,8 @@ def test_text_lines_match_plain_rules(spark, data_dir, folder):
         if not r.value.strip(" \t\n\r\x0b\x0c"):
             continue
         expected += ref.decode(r.value) or []
-    got = [tuple(r) for r in ingest.text_line_ingest_job(spark, root).collect()]
+    events, _ = ingest.decode_lines(tables.ui_messages(spark, root).select("value"))
+    got = [tuple(r) for r in events.collect()]
     assert compare_rows(got, expected) is None
 
 
@@ -142,3 +145,11 @@ def test_kafka_frame_shaping(spark):
     out = record_values(msgs, "ui-events").collect()
     assert len(out) == 1 and out[0].value == ' {"event": "MainEntry"} '
     assert "kafka_key" not in out[0].asDict()
+
+
+def test_a_million_spaces_inside_a_text_decode_quickly(spark):
+    text = '{"event": "MainEntry", "path": "a' + " " * 1_000_000 + 'b"}'
+    started = time.monotonic()
+    events, _ = ingest.decode_lines(spark.createDataFrame([(text,)], "value string"))
+    assert len(events.first().path) == 1_000_002
+    assert time.monotonic() - started < 20

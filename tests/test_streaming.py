@@ -187,6 +187,40 @@ def test_line_ingest_lands_events_and_quarantines_bad_lines(spark, scratch):
     assert compare_rows(got, expected) is None
     bad = spark.read.parquet(*committed_batch_dirs(spark, f"{scratch}/quarantine")).collect()
     assert sorted(r.value for r in bad) == sorted(['{"event": "Main', '{"count": "2"}'])
+    assert all(r.source_file.endswith("/part-1.txt") for r in bad)
+
+
+def test_two_line_ingests_share_a_landing_root(spark, scratch):
+    for name in ("a", "b"):
+        # Made-up lines: one event and one broken line for each ingest.
+        spark.createDataFrame([(f'{{"uuid": "{name}"}}',), (f'{{"broken {name}',)], "value string").coalesce(1).write.text(
+            f"{scratch}/{name}")
+        ingest.start_line_ingest(ingest.line_stream(spark, f"{scratch}/{name}"), f"{scratch}/landing",
+                                 f"{scratch}/quarantine", f"{scratch}/checkpoint-{name}", available_now=True).awaitTermination()
+    landed = spark.read.parquet(*committed_batch_dirs(spark, f"{scratch}/landing")).collect()
+    bad = spark.read.parquet(*committed_batch_dirs(spark, f"{scratch}/quarantine")).collect()
+    assert sorted(r.uuid for r in landed) == ["a", "b"]
+    assert sorted(r.value for r in bad) == ['{"broken a', '{"broken b']
+
+
+def test_a_micro_batch_opens_only_batches_of_its_own_offsets(spark, scratch):
+    roots = [f"{scratch}/landing", f"{scratch}/quarantine"]
+    position = "topic string, kafka_partition int, kafka_offset long"
+    held = {1: [("a", 0, 5), ("a", 1, 900)], 2: [("a", 0, 20), ("a", 0, 30)], 3: [("b/c", 0, 5)], 4: [("a", 0, 5_000_000)]}
+    for batch_id, rows in held.items():
+        frame = spark.createDataFrame(rows, position)
+        if batch_id > 2:  # the first two were stored before there was an index
+            ingest.new_positions(frame, batch_id, roots)
+        frame.coalesce(1).write.parquet(f"{roots[batch_id % 2]}/batch_id={batch_id}")
+
+    def opened(rows):
+        fresh = ingest.new_positions(spark.createDataFrame(rows, position), 9, roots)
+        return {int(f.split("batch_id=")[1].split("/")[0]) for f in fresh.inputFiles()}, sorted(map(tuple, fresh.collect()))
+
+    assert opened([("a", 0, 25), ("a", 0, 30)]) == ({2}, [("a", 0, 25)])
+    assert opened([("a", 1, 5)]) == (set(), [("a", 1, 5)])
+    assert opened([("b/c", 0, 5), ("b/c", 0, 5), ("b/c", 0, 6)]) == ({3}, [("b/c", 0, 6)])
+    assert opened([("a", 0, 1), ("a", 0, 6_000_000)])[0] == {1, 2, 4}
 
 
 def _feed(spark, scratch, view, batches):
