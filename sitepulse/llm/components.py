@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.tables import written
+from sitepulse.llm.tables import remove_written, written
+from sitepulse.session import new_work_dir
 
 
 def _to_smallest(edges: DataFrame, only_larger: bool) -> DataFrame:
@@ -36,14 +37,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rounds. Null ends and loops are ignored. No node's neighbours are ever
     gathered in one place.
     """
+    spark = edges.sparkSession
+    path = new_work_dir(spark, "edges")
     edges = written(
         edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-        "edges",
+        "edges", path,
     )
     measure = [F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
     before = edges.agg(*measure).first()
     while before[0]:
-        edges = written(_to_smallest(_to_smallest(edges, True), False), "edges")
+        last, path = path, new_work_dir(spark, "edges")
+        edges = written(_to_smallest(_to_smallest(edges, True), False), "edges", path)
+        remove_written(spark, last)
         after = edges.agg(*measure).first()
         if after == before:
             break

@@ -83,7 +83,8 @@ def set_sketch(text: Column, words: int, percent: int) -> Column:
 
 def _families(sets: DataFrame) -> DataFrame:
     """(id, family) of those sets that share a key with another one."""
-    keyed = sets.select("id", F.explode("keys").alias("key"))
+    # Dealt out by key once, for the grouping as well as for the join.
+    keyed = sets.select("id", F.explode("keys").alias("key")).repartition("key")
     shared = keyed.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
     edges = keyed.join(shared, "key").select(F.col("id").alias("a"), "b")
     found = connected_components(edges)
@@ -161,11 +162,10 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = written(
         texts.select("id", set_sketch(F.col("text"), words, percent).alias("s")).select("id", "s.*"), "set_sketches")
-    sets = sketches.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("id").alias("first_id"), F.first("keys").alias("keys"))
-    sets = written(sets.select(F.col("first_id").alias("id"), "digest", "keys"), "distinct_sets")
+    sets = written(sketches.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id")), "distinct_sets")
+    keyed = sketches.join(sets, ["digest", "id"], "left_semi")
 
-    members = _parts(written(_families(sets), "families"), part_size)
+    members = _parts(written(_families(keyed), "families"), part_size)
     links = written(_links(texts, members.select(
         "id", "family", F.explode("in_parts").alias("part"), F.col("id").alias("known")), words, percent), "links")
     large = members.where("parts > 1")
