@@ -50,7 +50,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
         "key", "component_id").distinct()
     kept = groups.join(keyed.select("key", "doc.doc_id"), "key").groupBy("component_id").agg(
         F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
-    return keyed.join(written(kept, "kept_documents"), "key", "left_semi").dropDuplicates(["key"]).select(
+    kept = keyed.join(written(kept, "kept_documents"), "key", "left_semi")
+    # Only rows that repeat a key are dealt out with their texts.
+    repeated = written(keyed.groupBy("key").count().where("count > 1").select("key"), "repeated_documents")
+    single = kept.join(repeated, "key", "left_anti")
+    return single.unionAll(kept.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select(
         "doc.*").unionAll(docs.where("doc_id IS NULL"))
 
 
