@@ -39,6 +39,10 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--state-partitions", type=int)
     ing.add_argument("--available-now", action="store_true", help="process what is available, then stop")
 
+    again = sub.add_parser("replay", help="land quarantined records that the decoder can read by now")
+    again.add_argument("--landing", required=True)
+    again.add_argument("--quarantine", required=True)
+
     org = sub.add_parser("organise", help="move committed landing batches into a partitioned lake")
     org.add_argument("--stream", choices=["ui", "orders"], default="ui")
     org.add_argument("--landed", help="landed rows (Parquet) carrying batch_id")
@@ -93,6 +97,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
             q = ingest.start_ingest(records, args.landing, args.quarantine, args.checkpoint, args.topics,
                                     available_now=args.available_now, state_partitions=args.state_partitions)
         q.awaitTermination()
+    elif args.command == "replay":
+        from sitepulse.streaming.replay import replay_quarantine
+
+        replay_quarantine(spark, args.quarantine, args.landing)
     elif args.command == "organise":
         from sitepulse.plans.summary import organise_stream_landing
         from sitepulse.sinks import lake

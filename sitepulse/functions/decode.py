@@ -63,15 +63,21 @@ def _extract(elem: Column, index: Column) -> Column:
     )
 
 
-def _classify(s: Column) -> Column:
+def _classify(s: Column, digit_strings: bool) -> Column:
     """Step 2 per element: the JSON type of the typed fields, and their values."""
     kinds = {n: F.schema_of_variant(s[f"{n}_v"]) for n in _TYPED}
+
+    def integer(name: str) -> Column:
+        value = F.when(kinds[name].isin(*_INTEGRAL_TYPES), F.try_variant_get(s[f"{name}_v"], "$", "int"))
+        text = F.try_variant_get(s[f"{name}_v"], "$", "string")
+        quoted = (kinds[name] == F.lit("STRING")) & text.rlike(r"\A-?[0-9]+\z")
+        return value.when(quoted, text.try_cast("int")) if digit_strings else value
+
     return F.struct(
         s["is_object"].alias("is_object"),
         *[s[n].alias(n) for n in EVENT_STRING_FIELDS],
         *[_is_absent_or_null(s[f"{n}_v"]).alias(f"{n}_absent") for n in _TYPED],
-        *[F.when(kinds[n].isin(*_INTEGRAL_TYPES), F.try_variant_get(s[f"{n}_v"], "$", "int")).alias(n)
-          for n in EVENT_INT_FIELDS],
+        *[integer(n).alias(n) for n in EVENT_INT_FIELDS],
         F.when(kinds["timestamp"] == F.lit("STRING"), F.try_variant_get(s["timestamp_v"], "$", "string"))
         .alias("timestamp_text"),
     )
@@ -133,16 +139,17 @@ def _with_elements(df: DataFrame, value_col: str) -> DataFrame:
     return shaped.drop("_t", "_f", "_v", "_c")
 
 
-def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
+def with_decoded(df: DataFrame, value_col: str = "value", digit_strings: bool = False) -> DataFrame:
     """Attach the decode result of ``value_col`` as column ``_decoded``.
 
     ``_decoded`` is struct<reason STRING, events ARRAY<STRUCT<17 fields,
     timestamp_text>>>; ``reason`` is NULL for a good record and ``events``
-    then holds its events in element order (empty for ``[]``).
+    then holds its events in element order (empty for ``[]``). With
+    ``digit_strings`` the integer fields also accept a JSON string of digits.
     """
     els = _with_elements(df, value_col)
     step1 = els.withColumn("_s", F.transform("_els", _extract)).drop("_els", "_quoted")
-    step2 = step1.withColumn("_s", F.transform("_s", _classify))
+    step2 = step1.withColumn("_s", F.transform("_s", lambda s: _classify(s, digit_strings)))
     step3 = step2.withColumn("_s", F.transform("_s", _finish))
     elem_reason = F.try_element_at(F.filter("_s", lambda e: e["reason"].isNotNull()), F.lit(1))["reason"]
     out = step3.withColumn(
