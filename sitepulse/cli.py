@@ -69,6 +69,13 @@ def _parser() -> argparse.ArgumentParser:
     ads.add_argument("--jdbc-url", help="SQL database holding the report tables")
     ads.add_argument("--as-of", default=None, help="YYYY-MM-DD (default: today in UTC)")
 
+    undo = sub.add_parser("rollback", help="take faulty landing batches out of the lake and repair the report")
+    undo.add_argument("--lake", required=True)
+    undo.add_argument("--report", required=True)
+    undo.add_argument("--log", required=True, help="folder that keeps the report keys of rolled back batches")
+    undo.add_argument("--first-batch", type=int, required=True)
+    undo.add_argument("--last-batch", type=int, required=True)
+
     back = sub.add_parser("backfill", help="run the summary for every lake day, resumably")
     back.add_argument("--lake", required=True)
     back.add_argument("--report", required=True)
@@ -130,6 +137,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
         as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.datetime.now(dt.timezone.utc).date()
         refresh_ad_reports(spark, args.lake, as_of, args.reports, args.jdbc_url)
+    elif args.command == "rollback":
+        from sitepulse.plans.rollback import roll_back_batches
+
+        roll_back_batches(spark, args.lake, args.report, args.log, args.first_batch, args.last_batch)
     elif args.command == "backfill":
         from sitepulse.plans import summary
 
