@@ -289,6 +289,13 @@ def align_tokens(docs: DataFrame, byte_definition: str, piece_model: bytes, *, i
         sums = np.zeros((0, 3), np.int64)  # per segment: links, links with a best pair, counts of frequent pairs
         rare = np.zeros(0, bool)
 
+        def look_up(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Places of the links' pairs among the known ones, and whether they are known at all."""
+            if not len(known):
+                return np.zeros(len(links), np.int64), np.zeros(len(links), bool)
+            place = np.minimum(np.searchsorted(known, links), len(known) - 1)
+            return place, known[place] == links
+
         def per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
             total = np.concatenate([np.zeros((1, values.shape[1]), np.int64), np.cumsum(values, 0)])
             return total[first[1:]] - total[first[:-1]]
@@ -300,8 +307,7 @@ def align_tokens(docs: DataFrame, byte_definition: str, piece_model: bytes, *, i
                     segments, sums, rare = Segments(tokenizers), sums[:0], rare[:0]
                 numbers, first = segments.read(piece)
                 links, sizes = segments.links(np.arange(len(sums), len(segments.numbers)))
-                place = np.minimum(np.searchsorted(known, links), max(0, len(known) - 1))
-                found = known[place] == links if len(known) else np.zeros(len(links), bool)
+                place, found = look_up(links)
                 n, best = (np.where(found, column[place], 0) if len(known) else found for column in (known_n, known_best))
                 sums = np.concatenate([sums, per_text(np.column_stack([np.ones(len(links), np.int64), best, n]),
                                                       np.concatenate([[0], np.cumsum(sizes)]))])
@@ -313,7 +319,7 @@ def align_tokens(docs: DataFrame, byte_definition: str, piece_model: bytes, *, i
                 groups = [sha256(";".join(names[i:j]).encode()).hexdigest() if j > i else "" for i, j in zip(ends, ends[1:])]
                 odd = np.flatnonzero(rare[numbers])
                 left, sizes = segments.links(numbers[odd])
-                unknown = ~np.isin(left, known)
+                unknown = ~look_up(left)[1]
                 per_odd = per_text(unknown[:, None], np.concatenate([[0], np.cumsum(sizes)]))[:, 0]
                 cuts = np.concatenate([[0], np.cumsum(per_odd)])[np.searchsorted(odd, first)]
                 out.append(pa.StructArray.from_arrays(
