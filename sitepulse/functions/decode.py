@@ -48,10 +48,10 @@ _TYPED = EVENT_INT_FIELDS + ("timestamp",)
 
 
 def _literal_text(elem: Column, index: Column, name: str) -> Column:
-    """A string field's text. Parsed numbers lose their zeros, so decimal ones come from the quoted copy."""
+    """A string field's text. Parsed numbers can lose zeros, digits or a sign, so these come from the quoted copy."""
     value = F.try_variant_get(elem, f"$.{name}", "string")
-    decimal = F.col("_quoted").isNotNull() & F.schema_of_variant(_field(elem, name)).rlike("^(DECIMAL|DOUBLE|FLOAT)")
-    return F.when(decimal, F.try_variant_get(F.get("_quoted", index), f"$.{name}", "string")).otherwise(value)
+    number = F.col("_quoted").isNotNull() & F.schema_of_variant(_field(elem, name)).rlike("^(DECIMAL|DOUBLE|FLOAT|[A-Z]*INT$)")
+    return F.when(number, F.try_variant_get(F.get("_quoted", index), f"$.{name}", "string")).otherwise(value)
 
 
 def _extract(elem: Column, index: Column) -> Column:
@@ -106,7 +106,7 @@ def _with_elements(df: DataFrame, value_col: str) -> DataFrame:
     """Adds ``_top`` (record-level reason), ``_els`` (array of element variants) and ``_quoted``.
 
     ``_quoted`` holds the elements with every number written as a string, for
-    the few records with a decimal number, else NULL.
+    the few records with a decimal number, a ``-0`` or one of over 38 digits, else NULL.
 
     Each step is its own projection, so the optimizer keeps one parse per
     record instead of inlining the parse into every expression that uses it.
@@ -126,7 +126,7 @@ def _with_elements(df: DataFrame, value_col: str) -> DataFrame:
         .when(F.col("_c") == F.lit("["), F.try_variant_get("_v", "$", "array<variant>")),
     ).withColumn(
         "_quoted",
-        F.when(F.col("_t").rlike(r"[:\[,]\s*-?\d+[.eE]"), F.try_variant_get(F.try_parse_json(F.concat(
+        F.when(F.col("_t").rlike(r"[:\[,]\s*(?:-?\d+[.eE]|-0|-?\d{39})"), F.try_variant_get(F.try_parse_json(F.concat(
             F.when(F.col("_c") == F.lit("{"), F.lit("[")).otherwise(F.lit("")),
             F.regexp_replace("_t", _NUMBER, '$1"$2"'),
             F.when(F.col("_c") == F.lit("{"), F.lit("]")).otherwise(F.lit("")))), "$", "array<variant>")),

@@ -153,3 +153,11 @@ def test_a_million_spaces_inside_a_text_decode_quickly(spark):
     events, _ = ingest.decode_lines(spark.createDataFrame([(text,)], "value string"))
     assert len(events.first().path) == 1_000_002
     assert time.monotonic() - started < 20
+
+
+@pytest.mark.parametrize("number", ["-0", "0", "-0.0", "1.50", "12345678901234567890123456789012345678901", "-12", "1e3"])
+def test_numbers_in_text_fields_keep_their_literal_text(spark, number):
+    # Made-up record.
+    record = f'{{"event": "a -0 b", "site": {number}, "app": [{number}], "page": 7}}'
+    row = explode_events(with_decoded(spark.createDataFrame([(record,)], "value string"))).first()
+    assert (row.site, row.event, row.page) == (number, "a -0 b", 7)
