@@ -50,9 +50,11 @@ def _parser() -> argparse.ArgumentParser:
     org.add_argument("--landing-dir", help="stream landing folder of batch_id=<id> batches")
     org.add_argument("--lake", required=True)
     org.add_argument("--ledger", required=True)
+    org.add_argument("--table", help="catalog table over the lake; needed once the lake has been compacted")
 
     summ = sub.add_parser("summarise", help="recompute as_of and the days before, upsert into the report")
     summ.add_argument("--lake", required=True)
+    summ.add_argument("--table", help="catalog table over the lake; needed once the lake has been compacted")
     summ.add_argument("--report", help="date-partitioned Parquet report")
     summ.add_argument("--jdbc-url", help="SQL database holding the report table")
     summ.add_argument("--jdbc-table", default="traffic_report")
@@ -113,21 +115,21 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         from sitepulse.sinks import lake
 
         if args.landing_dir:
-            organise_stream_landing(spark, args.landing_dir, args.lake, args.ledger, args.stream)
+            organise_stream_landing(spark, args.landing_dir, args.lake, args.ledger, args.stream, args.table)
         else:
             landed, batches = spark.read.parquet(args.landed), spark.read.parquet(args.batches)
             step = lake.organise_ui_events if args.stream == "ui" else lake.organise_orders
-            step(spark, landed, batches, args.lake, args.ledger)
+            step(spark, landed, batches, args.lake, args.ledger, args.table)
     elif args.command == "summarise":
         from sitepulse.plans import summary
         from sitepulse.sinks.report import upsert_jdbc
 
         as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.datetime.now(dt.timezone.utc).date()
         if args.jdbc_url:
-            upsert_jdbc(spark, summary.two_day_rows(spark, args.lake, as_of, args.lookback_days),
+            upsert_jdbc(spark, summary.two_day_rows(spark, args.lake, as_of, args.lookback_days, args.table),
                         args.jdbc_url, args.jdbc_table)
         else:
-            summary.daily_traffic_summary(spark, args.lake, args.report, as_of, args.lookback_days)
+            summary.daily_traffic_summary(spark, args.lake, args.report, as_of, args.lookback_days, args.table)
     elif args.command == "summarise-orders":
         from sitepulse.plans.order_report import refresh_order_report
 

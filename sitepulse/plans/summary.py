@@ -21,24 +21,29 @@ from sitepulse.sinks.lake import (
     _Fs, order_partition_columns, organise, organise_ui_events, read_lake, read_ledger, recover, ui_partition_columns,
 )
 from sitepulse.sinks.report import upsert_partitioned
-from sitepulse.sources.lake import read_partitions
+from sitepulse.sources.lake import read_partitions, read_table_partitions
 from sitepulse.sources.landing import marked_batches, read_batches
 from sitepulse.streaming.ingest import run_ingest_to_end
 
 REPORT_TYPES = tuple(m.event_type for m in TRAFFIC_METRICS)
 
 
-def two_day_rows(spark: SparkSession, lake_root: str, as_of: str | dt.date, lookback_days: int = 1) -> DataFrame:
-    """New report rows for ``as_of`` and the days before, from the lake partitions alone."""
+def two_day_rows(spark: SparkSession, lake_root: str, as_of: str | dt.date, lookback_days: int = 1,
+                 table: str | None = None) -> DataFrame:
+    """New report rows for ``as_of`` and the days before, from the lake partitions alone.
+
+    The partitions are those of the catalog ``table`` if one is named, else the folders of the lake.
+    """
     days = window_days(as_of, lookback_days)
-    events = read_partitions(spark, lake_root, [(t, d) for t in REPORT_TYPES for d in days])
+    pairs = [(t, d) for t in REPORT_TYPES for d in days]
+    events = read_table_partitions(spark, table, pairs) if table else read_partitions(spark, lake_root, pairs)
     return recent_traffic(events, days[-1], lookback_days)
 
 
 def daily_traffic_summary(spark: SparkSession, lake_root: str, report_path: str,
-                          as_of: str | dt.date, lookback_days: int = 1) -> None:
+                          as_of: str | dt.date, lookback_days: int = 1, table: str | None = None) -> None:
     """Recompute ``as_of`` and the day before and upsert them into the report."""
-    new = two_day_rows(spark, lake_root, as_of, lookback_days)
+    new = two_day_rows(spark, lake_root, as_of, lookback_days, table)
     upsert_partitioned(spark, new, report_path, touched=window_days(as_of, lookback_days),
                        check_unique=False)
 
@@ -114,7 +119,7 @@ def backfill(spark: SparkSession, lake_root: str, report_path: str, progress_roo
 
 
 def organise_stream_landing(spark: SparkSession, landing_root: str, lake_root: str, ledger_root: str,
-                            stream: str = "ui") -> list[str]:
+                            stream: str = "ui", table: str | None = None) -> list[str]:
     """Move marked landing folders (``batch_id=<id>``) of the 'ui' or 'orders' stream into its lake.
 
     Folder names are matched against the ledger first, so a run reads only
@@ -128,10 +133,10 @@ def organise_stream_landing(spark: SparkSession, landing_root: str, lake_root: s
     listed = spark.createDataFrame([(i,) for i in by_id], "batch_id long")
     new_ids = sorted(r.batch_id for r in listed.join(read_ledger(spark, ledger_root), "batch_id", "left_anti").collect())
     if not new_ids:
-        return recover(spark, lake_root, ledger_root)
+        return recover(spark, lake_root, ledger_root, table)
     rows = read_batches(spark, landing_root, [by_id[i] for i in new_ids], schema)
     ready = spark.createDataFrame([(i,) for i in new_ids], "batch_id long")
-    return organise(spark, rows, ready, lake_root, ledger_root, partitions)
+    return organise(spark, rows, ready, lake_root, ledger_root, partitions, table)
 
 
 def end_to_end(spark: SparkSession, messages: DataFrame, landed: DataFrame, batches: DataFrame,

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from sitepulse.functions.dates import utc_date
 from sitepulse.schema import LAKE_SCHEMA, ORDER_SCHEMA
+from sitepulse.sinks.lake_table import partition_locations
 from sitepulse.sources.landing import committed_batches, path_exists
 
 LEDGER_SCHEMA = T.StructType([
@@ -137,22 +138,25 @@ def stage_run(rows: DataFrame, batch_ids: DataFrame, lake_root: str, run_id: str
         .parquet(f"{lake_root.rstrip('/')}/_staging/{run_id}"))
 
 
-def publish_run(spark: SparkSession, lake_root: str, run_id: str) -> int:
+def publish_run(spark: SparkSession, lake_root: str, run_id: str, table: str | None = None) -> int:
     """Rename every staged file of a run into its lake partition; returns files moved.
 
     Files already moved by an earlier attempt are no longer in the stage, so
-    publishing again moves only the rest.
+    publishing again moves only the rest. With a catalog ``table`` over the
+    lake, files go to where the table has each partition now, which a
+    compaction may have changed, and new partitions are added to it.
     """
-    fs = _Fs(spark, lake_root)
-    stage = f"{lake_root.rstrip('/')}/_staging/{run_id}"
-    moved = 0
-    for rel in fs.data_files(stage):
-        folder, _, name = rel.rpartition("/")
-        target = f"{lake_root.rstrip('/')}/{folder}/{run_id}-{name}" if folder else \
-            f"{lake_root.rstrip('/')}/{run_id}-{name}"
-        fs.rename(f"{stage}/{rel}", target)
-        moved += 1
-    return moved
+    fs, root = _Fs(spark, lake_root), lake_root.rstrip("/")
+    stage = f"{root}/_staging/{run_id}"
+    files = [rel.rpartition("/") for rel in fs.data_files(stage)]
+    folders = {folder: f"{root}/{folder}" if folder else root for folder, _, _ in files}
+    if table:
+        folders = partition_locations(spark, table, folders)
+    for folder, slash, name in files:
+        fs.rename(f"{stage}/{folder}{slash}{name}", f"{folders[folder]}/{run_id}-{name}")
+    if table:
+        spark.catalog.refreshTable(table)
+    return len(files)
 
 
 def commit_run(spark: SparkSession, ledger_root: str, run_id: str) -> None:
@@ -161,7 +165,7 @@ def commit_run(spark: SparkSession, ledger_root: str, run_id: str) -> None:
     _write_ledger(planned, ledger_root, "committed", run_id)
 
 
-def recover(spark: SparkSession, lake_root: str, ledger_root: str) -> list[str]:
+def recover(spark: SparkSession, lake_root: str, ledger_root: str, table: str | None = None) -> list[str]:
     """Finish runs that staged their rows completely but did not commit."""
     fs = _Fs(spark, ledger_root)
     pending = {d.split("=", 1)[1] for d in fs.list_dirs(_ledger_dir(ledger_root, "pending")) if "=" in d}
@@ -172,38 +176,41 @@ def recover(spark: SparkSession, lake_root: str, ledger_root: str) -> list[str]:
     for run_id in sorted(pending - committed):
         stage = f"{lake_root.rstrip('/')}/_staging/{run_id}"
         if fs.exists(f"{stage}/_SUCCESS"):
-            publish_run(spark, lake_root, run_id)
+            publish_run(spark, lake_root, run_id, table)
             commit_run(spark, ledger_root, run_id)
             finished.append(run_id)
     return finished
 
 
 def organise(spark: SparkSession, rows: DataFrame, ready_ids: DataFrame, lake_root: str,
-             ledger_root: str, partitions: dict[str, Column]) -> list[str]:
-    """Load the rows of ready, not yet loaded batches into the lake; returns run ids committed."""
-    done = recover(spark, lake_root, ledger_root)
+             ledger_root: str, partitions: dict[str, Column], table: str | None = None) -> list[str]:
+    """Load the rows of ready, not yet loaded batches into the lake; returns run ids committed.
+
+    Name the catalog ``table`` of a lake that is compacted, see :func:`publish_run`.
+    """
+    done = recover(spark, lake_root, ledger_root, table)
     planned = plan_run(spark, ready_ids, ledger_root)
     if planned is None:
         return done
     run_id, batch_ids = planned
     stage_run(rows, batch_ids, lake_root, run_id, partitions)
-    publish_run(spark, lake_root, run_id)
+    publish_run(spark, lake_root, run_id, table)
     commit_run(spark, ledger_root, run_id)
     return done + [run_id]
 
 
 def organise_ui_events(spark: SparkSession, landed: DataFrame, batches: DataFrame,
-                       lake_root: str, ledger_root: str) -> list[str]:
+                       lake_root: str, ledger_root: str, table: str | None = None) -> list[str]:
     """Move committed 'ui' landing batches into the event lake (eventType/eventDate)."""
     return organise(spark, landed, committed_batches(batches, "ui"), lake_root, ledger_root,
-                    ui_partition_columns())
+                    ui_partition_columns(), table)
 
 
 def organise_orders(spark: SparkSession, landed: DataFrame, batches: DataFrame,
-                    lake_root: str, ledger_root: str) -> list[str]:
+                    lake_root: str, ledger_root: str, table: str | None = None) -> list[str]:
     """Move committed 'orders' landing batches into the order lake (orderDate)."""
     return organise(spark, landed, committed_batches(batches, "orders"), lake_root, ledger_root,
-                    order_partition_columns())
+                    order_partition_columns(), table)
 
 
 def write_lake(rows: DataFrame, lake_root: str, partitions: dict[str, Column] | None = None,

@@ -56,3 +56,9 @@ def read_partitions(spark: SparkSession, lake_root: str,
         spark.read.schema(LAKE_SCHEMA).option("basePath", lake_root).parquet(*paths)
         .select(*LANDED_SCHEMA.fieldNames())
     )
+
+
+def read_table_partitions(spark: SparkSession, table: str, pairs: Iterable[tuple[str, str | dt.date]]) -> DataFrame:
+    """Read named partitions of a lake's catalog table, wherever the catalog has them; missing ones add nothing."""
+    conds = [(F.col("eventType") == F.lit(t)) & (F.col("eventDate") == F.lit(_as_date(d))) for t, d in pairs]
+    return spark.table(table).where(reduce(lambda a, b: a | b, conds, F.lit(False))).select(*LANDED_SCHEMA.fieldNames())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sitepulse.schema import BATCH_SCHEMA, LANDED_SCHEMA, LAKE_SCHEMA, ORDER_SCHEMA, REPORT_SCHEMA
 from sitepulse.sinks import compaction, lake, report
 from sitepulse.sources import tables
+from sitepulse.sources.lake import read_table_partitions
 from sitepulse.sources.landing import committed_batch_dirs, committed_batches, read_committed_dirs
 from sitepulse.testing import compare_rows
 
@@ -68,9 +69,12 @@ def test_only_marked_landing_folders_are_read(spark, scratch):
 def test_compaction_keeps_rows_and_bounds_files(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     lake_root = f"{scratch}/lake"
-    lake.write_lake(tables.ui_lake(spark, root).repartition(6), lake_root)
+    rows = tables.ui_lake(spark, root).where(F.col("timestamp").isNull() | (F.col("timestamp") >= DAY - dt.timedelta(2)))
+    for _ in range(3):
+        lake.write_lake(rows, lake_root, mode="append")
     table = f"lake_{uuid.uuid4().hex[:8]}"
     compaction.register_lake_table(spark, table, lake_root)
+    assert max(r.files for r in compaction.partition_file_counts(spark, table).collect()) == 3
     before = spark.table(table).collect()
     compaction.compact_table(spark, table, lake_root, target_file_mb=1)
     after = spark.table(table).collect()
@@ -79,6 +83,30 @@ def test_compaction_keeps_rows_and_bounds_files(spark, data_dir, scratch):
     assert max(r.files for r in counts) == 1
 
 
+def test_rows_organised_after_a_compaction_stay_in_the_table(spark, scratch):
+    # Made-up events; one event name needs escaping in a folder name, one day is missing.
+    def events(batch):
+        rows = [(name, "1", "1", day, f"{batch}-{name}-{day}", batch) for name in ("MainEntry", "it's a/b=c", None) for day in (DAY, None)]
+        landed = spark.createDataFrame(rows, "event string, site string, app string, timestamp date, uuid string, batch_id long")
+        return landed.select(*[F.col(f.name) if f.name in landed.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                               for f in LANDED_SCHEMA])
+
+    lake_root, ledger, table = f"{scratch}/lake", f"{scratch}/ledger", f"lake_{uuid.uuid4().hex[:8]}"
+    lake.write_lake(events(1), lake_root)
+    lake.write_lake(events(2), lake_root, mode="append")
+    compaction.register_lake_table(spark, table, lake_root)
+    for batch in (3, 4):
+        assert compaction.compact_table(spark, table, lake_root)
+        registry = spark.createDataFrame([(batch, "ui", AT, True)], BATCH_SCHEMA)
+        new = events(batch).union(events(batch).where("event = 'MainEntry'").withColumn("event", F.lit(f"New{batch}")))
+        lake.organise_ui_events(spark, new, registry, lake_root, ledger, table)
+        assert spark.table(table).where(f"batch_id = {batch}").count() == 8
+    compaction.compact_table(spark, table, lake_root)
+    assert spark.table(table).count() == 6 * 4 + 2 * 2
+    assert max(r.files for r in compaction.partition_file_counts(spark, table).collect()) == 1
+    assert read_table_partitions(spark, table, [("MainEntry", DAY), ("None", DAY)]).count() == 4
+
+
 def test_jdbc_upsert_is_rerun_safe_and_keeps_values_as_data(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     report.create_jdbc_table(spark, url, "traffic_report")
