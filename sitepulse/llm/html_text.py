@@ -9,7 +9,7 @@ cut. The minimum cut then parts content from boilerplate.
 from __future__ import annotations
 
 import re
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -57,8 +57,19 @@ class Block(NamedTuple):
     parent: int
 
 
+class _Element(NamedTuple):
+    tag: str
+    evidence: int
+    number: int
+    hidden: bool
+    block: int  # place of the nearest block element among the open ones, itself included
+    form: int  # number of the form around it, 0 if there is none or an article lies between
+
+
 class _BlockParser(HTMLParser):
-    """Collects a page's text blocks and the forms around them. Open elements carry (tag, evidence, number, hidden).
+    """Collects a page's text blocks and the forms around them.
+
+    Every step looks up open elements by tag, so time doesn't grow with their depth.
 
     Evidence is 2 in an article within a part named as boilerplate: it may be
     the page's article, or a comment or teaser if there is another one.
@@ -68,28 +79,26 @@ class _BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.forms: list[int] = []
-        self.open = [("", 0, 0, False)]
+        self.open = [_Element("", 0, 0, False, 0, 0)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # where elements of each tag are among the open ones
         self.elements = self.links = self.link_chars = 0
         self.parts: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tag, evidence, number, _ = next(e for e in reversed(self.open) if e[0] in _BLOCK or not e[0])
-            at = self.open.index((tag, evidence, number, _))
-            parent = self.open[max(0, at - 1)][2] if tag not in ("", "div") else number
+            at = self.open[-1].block
+            tag, evidence, number = self.open[at][:3]
+            parent = self.open[max(0, at - 1)].number if tag not in ("", "div") else number
             self.blocks.append(Block(text, min(1.0, self.link_chars / len(text)), evidence, tag, parent))
-            around = next((e for e in reversed(self.open) if e[0] == "form" or e[0] in _CONTENT), self.open[0])
-            self.forms.append(around[2] if around[0] == "form" else 0)
+            self.forms.append(self.open[-1].form)
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCK:
             self.end_block()
-            if self.open[-1][0] != "p" and any(e[0] == "p" for e in self.open):
+            if self.places["p"]:
                 self._close({"p"}, _BLOCK - {"p"})
-            elif self.open[-1][0] == "p":
-                self.open.pop()
         elif tag in ("br", "td", "th"):
             self.parts.append(" ")
         if tag in _VOID:
@@ -98,7 +107,7 @@ class _BlockParser(HTMLParser):
             if tag in kinds:
                 self._close(kinds, {"ul", "ol", "dl", "table", "tbody", "thead", "tfoot", "select"} | (
                     {"tr"} if "td" in kinds else set()))
-        _, evidence, _, hidden = self.open[-1]
+        _, evidence, _, hidden, block, form = self.open[-1]
         named = "" if tag in ("html", "body") else _LAYOUT.sub("", " ".join(
             value or "" for name, value in attrs if name in ("class", "id", "role")))
         header = tag == "header" or (named and _HEADER_NAMES.search(named))
@@ -108,7 +117,10 @@ class _BlockParser(HTMLParser):
             evidence = 1 if tag == "main" or evidence == 0 else 2
         self.elements += 1
         self.links += tag == "a"
-        self.open.append((tag, evidence, self.elements, hidden or tag in _HIDDEN))
+        self.places[tag].append(len(self.open))
+        self.open.append(_Element(
+            tag, evidence, self.elements, hidden or tag in _HIDDEN, len(self.open) if tag in _BLOCK else block,
+            self.elements if tag == "form" else 0 if tag in _CONTENT else form))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -117,13 +129,17 @@ class _BlockParser(HTMLParser):
 
     def _close(self, tags: set[str], up_to: set[str]) -> None:
         """Close the nearest open element of ``tags`` unless one of ``up_to`` encloses it more closely."""
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] in tags:
-                self.links -= sum(e[0] == "a" for e in self.open[at:])
-                del self.open[at:]
-                return
-            if self.open[at][0] in up_to:
-                return
+        nearest = lambda names: max((self.places[name][-1] for name in names if self.places[name]), default=0)
+        at = nearest(tags)
+        if at and at > nearest(up_to):
+            for element in self.open[at:]:
+                self.places[element.tag].pop()
+                self.links -= element.tag == "a"
+            del self.open[at:]
+
+    def parse_marked_section(self, i, report=1):
+        """Marks such as ``<![if ...]>`` are comments up to the next ``>``, as in browsers."""
+        return self.parse_bogus_comment(i, 0)
 
     def handle_endtag(self, tag):
         if tag in _BLOCK:
