@@ -80,16 +80,17 @@ class LanguageModel:
         order = np.argsort(-lengths, kind="stable")
         first = words.first[:-1][order]
         active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
-        came_from = np.zeros(scores.shape, np.uint8)
+        number = np.min_scalar_type(scores.shape[1])
+        came_from = np.zeros(scores.shape, number)
         value = np.zeros((len(order), scores.shape[1]), np.float32)
-        own = np.arange(scores.shape[1], dtype=np.uint8)
+        own = np.arange(scores.shape[1], dtype=number)
         for t, n in enumerate(active.tolist()):
             at, old = first[:n] + t, value[:n]
             best = old.argmax(1)
             switched = (old[np.arange(n), best] - SWITCH_PENALTY)[:, None]
-            came_from[at] = np.where(old >= switched, own, best[:, None].astype(np.uint8))
+            came_from[at] = np.where(old >= switched, own, best[:, None].astype(number))
             value[:n] = np.maximum(old, switched) + scores[at]
-        labels = np.zeros(len(scores), np.uint8)
+        labels = np.zeros(len(scores), number)
         label = value.argmax(1)
         for t in range(len(active) - 1, -1, -1):
             at = first[:active[t]] + t
@@ -147,7 +148,7 @@ def language_spans(text: Column, model: LanguageModel) -> Column:
     def label(texts: pa.Array, has_letters: pa.Array) -> pa.Array:
         out, letters = [], iter(has_letters.to_pylist())
         names = model.languages
-        for piece in pieces(texts, 1 << 21):
+        for piece in pieces(texts, (1 << 25) // max(16, len(names))):  # memory grows with words times languages
             words = find_words(piece, ALPHANUMERIC)
             labels = model.label_words(words)
             sizes = words.ends - words.starts
@@ -156,7 +157,7 @@ def language_spans(text: Column, model: LanguageModel) -> Column:
                     out.append({"language": UNKNOWN, "score": 0.0, "spans": []})
                     continue
                 share = np.bincount(labels[low:high], sizes[low:high], len(names)) / sizes[low:high].sum()
-                starts = np.flatnonzero(np.diff(labels[low:high].astype(np.int16), prepend=-1))
+                starts = np.flatnonzero(np.diff(labels[low:high].astype(np.int64), prepend=-1))
                 counts = np.diff(starts, append=high - low).tolist()
                 out.append({"language": names[int(share.argmax())], "score": float(share.max()), "spans": [
                     {"word": a, "words": n, "language": names[labels[low + a]]}
