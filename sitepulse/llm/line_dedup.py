@@ -9,6 +9,14 @@ from sitepulse.llm.ngram_join import near_duplicates
 from sitepulse.llm.tables import read_table, written
 
 MAX_RATIO = 0.01
+CONFIDENCE = 1.96  # standard errors; a share counts as its 95% interval's lower end
+
+
+def _certain_share(part: Column, total: Column) -> Column:
+    """Lower end of the Wilson interval of ``part`` in ``total``: few pages alone don't show a high share."""
+    share, z2 = part / total, CONFIDENCE ** 2
+    spread = CONFIDENCE * F.sqrt(share * (1 - share) / total + z2 / (4 * total * total))
+    return (share + z2 / (2 * total) - spread) / (1 + z2 / total)
 
 
 def _line_key(line: Column) -> Column:
@@ -29,8 +37,9 @@ def boilerplate_lines(docs: DataFrame, *, site_column: str = "source", text_colu
                       max_ratio: float = MAX_RATIO) -> DataFrame:
     """Each site's boilerplate: (site, lines), with an array of line hashes.
 
-    A line is boilerplate on a site if more than ``max_ratio`` of the site's
-    pages hold it, and more than one page does. Pages with equal lines count
+    A line is boilerplate on a site if certainly more than ``max_ratio`` of the
+    site's pages hold it, and more than one page does. So a quotation on two of 60
+    pages stays, while a footer on all of four pages goes. Pages with equal lines count
     once, and so do near copies among the pages that hold a line, so that a page
     served under many addresses doesn't make its own lines look like a template.
     Near copies are told from short pages under a long template by their other
@@ -46,7 +55,7 @@ def boilerplate_lines(docs: DataFrame, *, site_column: str = "source", text_colu
 
     def frequent(lines: DataFrame) -> DataFrame:
         counts = lines.groupBy("site", "line").agg(F.count("*").alias("pages")).where("pages > 1")
-        return counts.join(totals, "site").where(F.col("pages") > max_ratio * F.col("total")).groupBy("site").agg(
+        return counts.join(totals, "site").where(_certain_share(F.col("pages"), F.col("total")) > max_ratio).groupBy("site").agg(
             F.collect_list("line").alias("lines"))
 
     repeated = written(frequent(pages.select("site", F.explode("keys").alias("line"))), "repeated_lines")

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import textwrap
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_group
+from sitepulse.llm import html_text
 from sitepulse.llm.bpe import VOCABULARY_FILE, Encoder, compile_lexicon, encode_documents, load_vocabulary
 from sitepulse.llm.chat import format_conversations, parse_turns, read_back, render_turn
 from sitepulse.llm.components import connected_components
@@ -170,6 +172,14 @@ def test_every_turn_survives_formatting(spark):
     assert back[1].n_turns == 2 and back[1].loss_chars == 6 and back[2].loss_chars == 0
 
 
+def test_a_quotation_on_two_pages_of_a_site_stays(spark):
+    rng = np.random.default_rng(4)
+    pages = [" ".join(f"w{n}" for n in rng.integers(0, 10**6, 30)) for _ in range(60)]
+    texts = [f"{text}\nAs the saying goes, well begun is half done." if i < 2 else text for i, text in enumerate(pages)]
+    found = remove_boilerplate(_docs(spark, texts)).orderBy("page.doc_id").collect()
+    assert [r.text for r in found] == texts
+
+
 def test_minimum_cut_follows_strong_neighbours():
     chain = [(i, i + 1, 1.0) for i in range(4)]
     assert minimum_cut([5.0, -0.5, 4.0, -6.0, -5.0], chain) == [True, True, True, False, False]
@@ -198,6 +208,25 @@ def test_articles_stay_inside_parts_named_like_boilerplate():
     assert main_text("<form><main><p>Short.</p></main></form>", weights) == "Short."
 
 
+def test_neighbours_decide_where_a_page_names_no_parts(monkeypatch):
+    weights = np.array([-3.0, 0.6, -4.0, -1.0, 1.0, 1.0, 0.5])
+    story = "<p>It rained all day, and the river rose, and the town slept.</p>"
+    page = f"<div><a href=/>Home</a></div><div><a href=/n>News</a></div><div>{story}<p>Yes</p>{story}</div>"
+    kept = main_text(page, weights)
+    assert "Yes" in kept and "Home" not in kept and "News" not in kept
+    monkeypatch.setattr(html_text, "minimum_cut", lambda gains, edges: [gain > 0 for gain in gains])
+    assert "Yes" not in main_text(page, weights)
+
+
+def test_odd_marks_and_deep_nesting_give_a_text():
+    for page, text in (("<p>a</p><![foo[x]]>b", "a\nb"), ("<p>a<![if IE]>b", "ab"), ("<![CDATA[x]]>c", "c")):
+        assert "\n".join(b.text for b in html_text.page_blocks(page)) == text
+    started = time.monotonic()
+    for page in ("<div>" * 100_000 + "x", "<div>x" * 100_000, "<i><div>" + "<b>" * 100_000 + "</i>" * 100_000 + "x"):
+        assert html_text.page_blocks(page)
+    assert time.monotonic() - started < 30
+
+
 def test_nearest_neighbours_find_most_of_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
@@ -274,3 +303,13 @@ def test_operators_take_empty_tables(spark):
     assert fit_languages(none.withColumn("lang", F.lit("en"))).languages == ["und"]
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_neighbours(vectors, F.lit(True)).count() == 0
+
+
+def test_many_languages_are_told_apart(spark):
+    # Made-up languages of five words each.
+    rng = np.random.default_rng(8)
+    words = [["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(5)] for _ in range(300)]
+    rows = [(i, " ".join(rng.permutation(words[i % 300])), f"l{i % 300:03}") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = docs.select("lang", language_spans(F.col("text"), fit_languages(docs))["language"].alias("found"))
+    assert found.where("lang = found").count() == 900
