@@ -33,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     src.add_argument("--record-files", help="folder of record files shaped like the message table")
     src.add_argument("--line-files", help="folder of text files, one JSON record per line")
     ing.add_argument("--topics", default="ui-events,ui-events-mobile")
+    ing.add_argument("--max-offsets", type=int, help="most Kafka records to read in one micro-batch")
     ing.add_argument("--landing", required=True)
     ing.add_argument("--quarantine", required=True)
     ing.add_argument("--checkpoint", required=True)
@@ -101,7 +102,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
             q = ingest.start_line_ingest(ingest.line_stream(spark, args.line_files), args.landing,
                                          args.quarantine, args.checkpoint, available_now=args.available_now)
         else:
-            records = (kafka_stream(spark, args.kafka, args.topics) if args.kafka
+            records = (kafka_stream(spark, args.kafka, args.topics, max_offsets=args.max_offsets) if args.kafka
                        else message_file_stream(spark, args.record_files))
             q = ingest.start_ingest(records, args.landing, args.quarantine, args.checkpoint, args.topics,
                                     available_now=args.available_now, state_partitions=args.state_partitions)

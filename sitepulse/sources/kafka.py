@@ -17,23 +17,28 @@ def parse_topics(topics: str | Iterable[str]) -> list[str]:
     return list(topics)
 
 
+def kafka_options(bootstrap_servers: str, topics: str | Iterable[str] = DEFAULT_TOPICS,
+                  starting_offsets: str = "earliest", max_offsets: int | None = None) -> dict[str, str]:
+    """Options of the Kafka source; ``max_offsets`` limits the records of one micro-batch over all topics."""
+    limit = {} if max_offsets is None else {"maxOffsetsPerTrigger": str(max_offsets)}
+    return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": ",".join(parse_topics(topics)),
+            "startingOffsets": starting_offsets} | limit
+
+
 def kafka_stream(spark: SparkSession, bootstrap_servers: str,
                  topics: str | Iterable[str] = DEFAULT_TOPICS,
-                 starting_offsets: str = "earliest") -> DataFrame:
+                 starting_offsets: str = "earliest", max_offsets: int | None = None) -> DataFrame:
     """Subscribe to the topics and shape records like :data:`MESSAGE_SCHEMA`.
 
+    A first run over a long topic history needs ``max_offsets``, or its first
+    micro-batch holds all of it.
+
     Needs the Spark Kafka connector on the class path. The record key is kept
     as ``kafka_key`` only so that the frame matches stored message tables;
     :func:`record_values` drops it.
     """
-    raw = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", ",".join(parse_topics(topics)))
-        .option("startingOffsets", starting_offsets)
-        .load()
-    )
-    return kafka_frame_to_messages(raw)
+    options = kafka_options(bootstrap_servers, topics, starting_offsets, max_offsets)
+    return kafka_frame_to_messages(spark.readStream.format("kafka").options(**options).load())
 
 
 def kafka_frame_to_messages(raw: DataFrame) -> DataFrame:

@@ -12,8 +12,19 @@ def report_keys(report: DataFrame, keys: tuple[str, ...] = REPORT_KEYS) -> DataF
     return report.select(*keys).distinct()
 
 
-def jdbc_report_keys(spark: SparkSession, url: str, table: str,
-                     keys: tuple[str, ...] = REPORT_KEYS, properties: dict | None = None) -> DataFrame:
+def read_jdbc_by_date(spark: SparkSession, url: str, table: str, date_column: str, tasks: int = 16,
+                      properties: dict | None = None) -> DataFrame:
+    """A SQL table read by up to ``tasks`` tasks, each over its own range of dates; NULL dates are included."""
+    reader = spark.read.format("jdbc").options(url=url, **(properties or {}))
+    bounds = reader.option("query", f"SELECT MIN({date_column}) AS low, MAX({date_column}) AS high FROM {table}").load().first()
+    reader = spark.read.format("jdbc").options(url=url, dbtable=table, **(properties or {}))
+    if bounds[0] is not None and bounds[0] < bounds[1]:
+        reader = reader.options(partitionColumn=date_column, lowerBound=bounds[0].isoformat(),
+                                upperBound=bounds[1].isoformat(), numPartitions=tasks)
+    return reader.load()
+
+
+def jdbc_report_keys(spark: SparkSession, url: str, table: str, keys: tuple[str, ...] = REPORT_KEYS,
+                     properties: dict | None = None, date_column: str = "traffic_date") -> DataFrame:
     """Distinct keys of a report kept in a SQL table; only the key columns are read."""
-    df = spark.read.jdbc(url, table, properties=properties or {})
-    return report_keys(df, keys)
+    return report_keys(read_jdbc_by_date(spark, url, table, date_column, properties=properties), keys)

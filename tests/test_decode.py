@@ -147,6 +147,15 @@ def test_kafka_frame_shaping(spark):
     assert "kafka_key" not in out[0].asDict()
 
 
+def test_kafka_micro_batches_can_be_limited():
+    from sitepulse.sources.kafka import kafka_options
+
+    assert kafka_options("broker:9092", "a, b", max_offsets=500) == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "a,b", "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500"}
+    assert "maxOffsetsPerTrigger" not in kafka_options("broker:9092")
+
+
 def test_a_million_spaces_inside_a_text_decode_quickly(spark):
     text = '{"event": "MainEntry", "path": "a' + " " * 1_000_000 + 'b"}'
     started = time.monotonic()

@@ -12,6 +12,7 @@ from sitepulse.sinks import compaction, lake, report
 from sitepulse.sources import tables
 from sitepulse.sources.lake import read_table_partitions
 from sitepulse.sources.landing import committed_batch_dirs, committed_batches, read_committed_dirs
+from sitepulse.sources.report import jdbc_report_keys, read_jdbc_by_date, report_keys
 from sitepulse.testing import compare_rows
 
 DAY = dt.date(2024, 3, 29)
@@ -127,6 +128,36 @@ def test_jdbc_upsert_is_rerun_safe_and_keeps_values_as_data(spark):
     assert compare_rows(got, expected) is None
 
 
+def test_jdbc_upsert_takes_long_texts_and_any_mix_of_missing_keys(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("page", T.StringType()), T.StructField("site", T.IntegerType()),
+                           T.StructField("day", T.DateType()), T.StructField("n", T.IntegerType())])
+    url = f"jdbc:derby:memory:l{uuid.uuid4().hex[:8]};create=true"
+    report.create_jdbc_table(spark, url, "pages", schema, types={"page": "VARCHAR(9000)"})
+    # Made-up rows; the first run stores them, the second replaces all but the last.
+    rows = [(page, site, day, 1) for page in ("x" * 8000, "b") for site in (None, 1) for day in (None, DAY, DAY - dt.timedelta(40))]
+    for n, some in ((1, rows), (2, rows[:-1])):
+        new = spark.createDataFrame(some, schema).withColumn("n", F.lit(n))
+        report.upsert_jdbc(spark, new, url, "pages", keys=("page", "site", "day"), schema=schema)
+    got = [tuple(r) for r in report.read_jdbc(spark, url, "pages").collect()]
+    assert compare_rows(got, [r[:3] + (2,) for r in rows[:-1]] + rows[-1:]) is None
+
+
+def test_jdbc_report_keys_are_read_by_several_tasks(spark):
+    url = f"jdbc:derby:memory:k{uuid.uuid4().hex[:8]};create=true"
+    report.create_jdbc_table(spark, url, "traffic_report")
+    assert jdbc_report_keys(spark, url, "traffic_report").count() == 0
+    # Made-up report rows over 40 days, and two without a day.
+    days = [DAY - dt.timedelta(n) for n in range(40)] + [None, None]
+    stored = spark.createDataFrame([(3, 20, 1, day, n, 1, 1, 1, 1) for n, day in enumerate(days)], REPORT_SCHEMA)
+    stored.write.jdbc(url, "traffic_report", mode="append")
+    assert read_jdbc_by_date(spark, url, "traffic_report", "traffic_date", tasks=5).rdd.getNumPartitions() == 5
+    got = [tuple(r) for r in jdbc_report_keys(spark, url, "traffic_report").collect()]
+    assert compare_rows(got, [tuple(r) for r in report_keys(stored).collect()]) is None
+    assert len(got) == 41
+
+
 def test_jdbc_values_with_quotes_travel_as_data(spark):
     from pyspark.sql import types as T
 
