@@ -53,11 +53,11 @@ def unseen_rows(batch: DataFrame, batch_id: int, roots: Iterable[str], keys: lis
     Only stored keys within the micro-batch's range of ``range_key`` are read.
     """
     spark = batch.sparkSession
-    batch = batch.dropDuplicates(keys)
     stored = {root: committed_batch_dirs(spark, root) for root in roots}
     if not any(stored.values()):
-        return batch
+        return batch.dropDuplicates(keys)
     low, high = batch.agg(F.min(range_key), F.max(range_key)).first()
+    batch = batch.dropDuplicates(keys)
     for root, dirs in stored.items():
         if low is not None and dirs:
             others = spark.read.option("basePath", root).parquet(*dirs).where(

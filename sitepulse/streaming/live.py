@@ -233,12 +233,13 @@ def start_view(messages: DataFrame, view: LiveView, table_root: str, checkpoint:
 
     def update(batch: DataFrame, micro_batch: int) -> None:
         batch_id = landing_batch_id(batch.sparkSession, checkpoint, micro_batch)
-        records = new_positions(batch, batch_id, [f"{root}/positions"]).persist()
+        # Kept decoded: a view may pass over its records several times, and decoding is the larger part of the work.
+        decoded = with_decoded(new_positions(batch, batch_id, [f"{root}/positions"])).drop("value").persist()
         try:
-            records.select(POSITION).write.mode("overwrite").parquet(f"{root}/positions/batch_id={batch_id}")
-            write_changes(view.changes(with_decoded(records), batch_id, root), batch_id, root, view.merge, fold_every)
+            decoded.select(POSITION).write.mode("overwrite").parquet(f"{root}/positions/batch_id={batch_id}")
+            write_changes(view.changes(decoded, batch_id, root), batch_id, root, view.merge, fold_every)
         finally:
-            records.unpersist()
+            decoded.unpersist()
 
     stream = topic_records(messages, topics).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime=processing_time)

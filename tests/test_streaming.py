@@ -283,3 +283,27 @@ def test_activity_sessions_join_late_arrivals(spark, scratch):
     assert got == [(1, at(8, 0), at(8, 0), 1), (1, at(10, 0), at(10, 20), 5), (1, at(12, 0), at(12, 0), 1)]
     got = _feed(spark, f"{scratch}/second", live.activity_sessions(), records)
     assert got == [(1, at(8, 0), at(8, 0), 1), (1, at(10, 0), at(12, 0), 9)]
+
+
+def test_a_live_report_decodes_each_record_once(spark, scratch, monkeypatch):
+    decoded, decode = spark.sparkContext.accumulator(0), live.with_decoded
+
+    def counting(records):
+        def seen(value):
+            decoded.add(1)
+            return value
+
+        return decode(records.withColumn("value", F.udf(seen)("value").alias("value")))
+
+    monkeypatch.setattr(live, "with_decoded", counting)
+    at, src, view = dt.datetime(2024, 3, 29, 12), f"{scratch}/src", live.live_traffic()
+    for batch in range(2):
+        # Made-up records with one event of each kind of counting.
+        rows = [("ui-events", 0, 10 * batch + i, at, None,
+                 f'{{"event": "{event}", "timestamp": "2024-03-29", "site": "1", "app": "1", "count": 1, "uuid": "{batch}{i}"}}')
+                for i, event in enumerate(["MainEntry", "SiteEntry", "Registration"])]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        live.run_view_to_end(message_file_stream(spark, src, 1), view, f"{scratch}/table", f"{scratch}/ck", shuffle_partitions=2)
+    row = live.read_view(spark, view, f"{scratch}/table").first()
+    assert (row.session_count, row.tab_session_count, row.registration_count) == (2, 2, 2)
+    assert decoded.value == 6
