@@ -25,6 +25,9 @@ from sitepulse.schema import LAKE_SCHEMA
 from sitepulse.sinks.lake_table import partition_spec, sql_literal
 from sitepulse.sinks.partitions import partition_path
 
+# Stored bytes that a task rewrites on average; as shuffled rows they are several times larger.
+BYTES_PER_TASK = 16 * 1024 * 1024
+
 
 def register_lake_table(spark: SparkSession, table: str, lake_root: str,
                         partition_cols: Sequence[str] = ("eventType", "eventDate")) -> None:
@@ -69,22 +72,25 @@ def compact_table(spark: SparkSession, table: str, location: str, target_file_mb
     lake = spark.table(table)
     # One row per partition: the catalog already lists every partition on the
     # driver, so this list is bounded by metadata the driver holds anyway.
-    fragmented = {}
+    fragmented, size = {}, 0
     for r in _partition_files(lake, cols).collect():
         want = max(1, math.ceil(r["_bytes"] / target))
         if r["_now"] > want:
             fragmented[tuple(r[c] for c in cols)] = (want, r["_names"])
+            size += r["_bytes"]
     if not fragmented:
         return ""
     schema = ", ".join(f"_p_{c} {lake.schema[c].dataType.simpleString()}" for c in cols) + ", _files long"
     plan = spark.createDataFrame([(*values, want) for values, (want, _) in fragmented.items()], schema)
     touched = reduce(lambda a, b: a & b, [_within(c, {values[i] for values in fragmented}) for i, c in enumerate(cols)])
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col("_p_" + c)) for c in cols])
-    tagged = lake.where(touched).join(plan, cond).withColumn(
+    # Broadcast, as a join by partition would first send each partition's rows to one task.
+    tagged = lake.where(touched).join(F.broadcast(plan), cond).withColumn(
         "_bucket", F.pmod(F.monotonically_increasing_id(), F.col("_files")))
     out = f"{location.rstrip('/')}/_compacted/{uuid.uuid4().hex[:16]}"
     data_cols = [c for c in lake.columns if c not in cols]
-    (tagged.repartition(*cols, "_bucket").select(*data_cols, *cols)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / BYTES_PER_TASK))
+    (tagged.repartition(tasks, *cols, "_bucket").select(*data_cols, *cols)
         .write.partitionBy(*cols).parquet(out))
     spark.catalog.refreshTable(table)
     for r in _partition_files(spark.table(table).where(touched), cols).collect():

@@ -258,3 +258,23 @@ def test_a_stop_while_partitions_are_replaced_loses_nothing(spark, scratch, monk
     got = sorted((r.site_id, r.traffic_date.day, r.session_count)
                  for r in report.read_partitioned(spark, path).collect())
     assert got == [(1, 1, 5), (1, 2, 5), (2, 1, 1), (2, 2, 1)]
+
+
+def test_compaction_deals_partitions_out_whatever_the_session_setting(spark, scratch):
+    schema = "event string, timestamp date, uuid string, batch_id long"
+    rows = spark.createDataFrame([("MainEntry", DAY - dt.timedelta(i), str(i), 1) for i in range(20)], schema)
+    full = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in LAKE_SCHEMA.fields if f.name not in ("eventType", "eventDate")])
+    for _ in range(2):
+        lake.write_lake(full, f"{scratch}/lake", mode="append")
+    table = f"lake_{uuid.uuid4().hex[:8]}"
+    compaction.register_lake_table(spark, table, f"{scratch}/lake")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        out = compaction.compact_table(spark, table, f"{scratch}/lake")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    files = [path.rsplit("/", 1)[-1] for path in spark.read.parquet(out).inputFiles()]
+    assert len(files) == 20 and len({name.split("-")[1] for name in files}) > 1
+    assert spark.table(table).count() == 40
