@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sitepulse.llm.tables import remove_written, written
 from sitepulse.session import new_work_dir
 
+EDGES_PER_FILE = 500_000
+
 
 def _to_smallest(edges: DataFrame, only_larger: bool) -> DataFrame:
     """Link neighbours of each node to the smallest node among it and its neighbours.
@@ -47,7 +49,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = edges.agg(*measure).first()
     while before[0]:
         last, path = path, new_work_dir(spark, "edges")
-        edges = written(_to_smallest(_to_smallest(edges, True), False), "edges", path)
+        # Few edges are left after the first rounds: a file for each shuffle partition would cost more than the round.
+        files = max(spark.sparkContext.defaultParallelism, before[0] // EDGES_PER_FILE)
+        edges = written(_to_smallest(_to_smallest(edges, True), False).coalesce(files), "edges", path)
         remove_written(spark, last)
         after = edges.agg(*measure).first()
         if after == before:

@@ -107,6 +107,21 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in connected_components(edges).collect()} == {(i, 0) for i in range(1, 60)}
 
 
+def test_components_of_a_small_graph_take_few_files(spark):
+    edges = spark.range(1, 400).selectExpr("id AS a", "id - id % 4 AS b")
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = connected_components(edges)
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert {tuple(r) for r in found.collect()} == {(i, i - i % 4) for i in range(400) if i % 4}
+    assert len(found.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_boilerplate_goes_and_articles_stay(spark):
     pages = [f"Menu\nunique line {i}, with words of its own\nFooter" for i in range(30)] + [None, ""]
     copies = ["A popular page, served\nunder many addresses." + " " * i for i in range(12)]
